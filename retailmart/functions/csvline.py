@@ -82,7 +82,7 @@ ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_int(text: Column, kind: str = "bigint") -> Column:
     """The integer value of a text, or null when it is not an integer of that type."""
     t = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(t.rlike(INTEGER_RE), F.try_cast(t, kind))
+    return F.when(t.rlike(INTEGER_RE), t.try_cast(kind))
 
 
 def is_bad_int(text: Column, kind: str = "bigint") -> Column:
@@ -93,7 +93,7 @@ def is_bad_int(text: Column, kind: str = "bigint") -> Column:
 def parse_iso_date(text: Column) -> Column:
     """The date of a ``yyyy-MM-dd`` text, or null when it is not a real day."""
     t = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(t.rlike(ISO_DATE_RE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_RE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def money_parts(text: Column, pattern: str = DECIMAL_RE) -> tuple[Column, Column, Column]:
@@ -105,7 +105,7 @@ def money_parts(text: Column, pattern: str = DECIMAL_RE) -> tuple[Column, Column
     """
     t = F.btrim(text, F.lit(WHITESPACE))
     well_formed = t.rlike(pattern)
-    exact = F.try_cast(t, "decimal(38,18)")
+    exact = t.try_cast("decimal(38,18)")
     rounded = F.round(exact, 2)
     fits = exact.isNotNull() & (F.abs(rounded) < F.lit(100000000))
     is_bad = text.isNotNull() & ~well_formed

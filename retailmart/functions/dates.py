@@ -38,6 +38,11 @@ def date_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def key_date(key: int) -> dt.date:
+    """The day of a yyyyMMdd integer key."""
+    return dt.date(key // 10000, key // 100 % 100, key % 100)
+
+
 def date_key_col(col: Column) -> Column:
     """The yyyyMMdd integer key of a date column."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")

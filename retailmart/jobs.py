@@ -9,10 +9,16 @@ defaults. Library functions with full parameter lists live in the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import analytics
-from .schema import read_star
+from .functions.dates import date_key, key_date
+from .functions.ids import scratch_path, table_name
+from .operators import analytics, checks, load, repairs
+from .plans import warehouse
+from .schema import STAGED_TABLES, read_star, read_table
+from .sources import staged
 
 
 # ------------------------------------------------------- star business queries
@@ -116,3 +122,193 @@ def category_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekend_sales_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.weekend_sales_share(read_star(spark, folder))
+
+
+# ------------------------------------------------------------ quality checks
+
+
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_keys(read_star(spark, folder))
+
+
+def check_widths(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_widths(read_star(spark, folder))
+
+
+def check_total_identity(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_total_identity(read_table(spark, folder, "fact_orders"))
+
+
+def find_repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.find_repeated_orders(read_table(spark, folder, "fact_orders"))
+
+
+def find_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.find_duplicate_customers(read_table(spark, folder, "dim_customer"))
+
+
+# ------------------------------------------------------------------ repairs
+
+
+def reset_opening_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.reset_opening_dates(read_table(spark, folder, "dim_store"))
+
+
+def mark_recent_stores(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.mark_recent_stores(read_table(spark, folder, "dim_store"))
+
+
+def enforce_minimum_age(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.enforce_minimum_age(read_table(spark, folder, "dim_customer"))
+
+
+def repair_pre_opening_orders(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return repairs.repair_pre_opening_orders(star.fact_orders, star.dim_store, star.dim_date)
+
+
+def apply_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Repairs in order, written to a fresh folder under the checkpoint folder."""
+    return warehouse.apply_repairs(read_star(spark, folder), scratch_path(spark, "repairs"))
+
+
+# ------------------------------------------------------- landed raw files
+
+
+def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return staged.read_staged(spark, folder, name)
+
+
+def scan_staged_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.scan_staged_bursts(_staged(spark, folder, "staged_burst_lines"))
+
+
+def staged_project(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.staged_project(_staged(spark, folder, "staged_customer_lines"))
+
+
+def staged_count(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.staged_count(_staged(spark, folder, "staged_customer_lines"))
+
+
+def staged_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.staged_filter(_staged(spark, folder, "staged_customer_lines"))
+
+
+def staged_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.staged_tier_counts(
+        _staged(spark, folder, "staged_customer_lines"),
+        _staged(spark, folder, "staged_loyalty_lines"),
+    )
+
+
+def staged_customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.staged_customer_tiers(
+        _staged(spark, folder, "staged_customer_lines"),
+        _staged(spark, folder, "staged_loyalty_lines"),
+    )
+
+
+def list_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.list_staged_files(
+        {name: _staged(spark, folder, name) for name in STAGED_TABLES}
+    )
+
+
+def late_burst_files(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.late_burst_files(_staged(spark, folder, "staged_burst_lines"))
+
+
+def burst_store_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.burst_store_mismatch(_staged(spark, folder, "staged_burst_lines"))
+
+
+def staged_burst_store_day_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return load.staged_burst_store_day_sales(_staged(spark, folder, "staged_burst_lines"))
+
+
+def staged_new_customers_above_id(spark: SparkSession, folder: str) -> DataFrame:
+    return load.staged_new_customers_above_id(_staged(spark, folder, "staged_customer_lines"))
+
+
+# -------------------------------------------------------------------- loads
+
+
+def split_burst_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return load.split_burst_rejects(_staged(spark, folder, "staged_burst_lines"))
+
+
+def split_customer_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return load.split_customer_rejects(_staged(spark, folder, "staged_customer_lines"))
+
+
+def load_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_store_bursts(
+        _staged(spark, folder, "staged_burst_lines"), read_table(spark, folder, "fact_orders")
+    ).rows
+
+
+def load_customer_file(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_customer_file(
+        _staged(spark, folder, "staged_customer_lines"), read_table(spark, folder, "dim_customer")
+    ).rows
+
+
+def load_store_file(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_store_file(
+        _staged(spark, folder, "staged_store_lines"), read_table(spark, folder, "dim_store")
+    ).rows
+
+
+def load_product_file(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_product_file(
+        _staged(spark, folder, "staged_product_lines"), read_table(spark, folder, "dim_product")
+    ).rows
+
+
+def load_loyalty_file(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_loyalty_file(_staged(spark, folder, "staged_loyalty_lines")).rows
+
+
+def region_category_sales_with_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    bursts = load.accepted_bursts(_staged(spark, folder, "staged_burst_lines"))
+    return analytics.region_category_sales_with_orders(star, bursts)
+
+
+# ------------------------------------------------------- warehouse publish
+
+
+def materialize_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star into a fresh database located under the checkpoint folder."""
+    name = table_name("retail_star")
+    return warehouse.materialize_star(
+        read_star(spark, folder), name, replace=True, location=scratch_path(spark, name)
+    )
+
+
+def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.export_star_csv(read_star(spark, folder), scratch_path(spark, "star-csv"))
+
+
+def export_store_day_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The last week of orders as per-store, per-day CSV outputs."""
+    star = read_star(spark, folder)
+    last = star.fact_orders.join(
+        star.dim_date.select("date_id"), "date_id", "left_semi"
+    ).agg({"date_id": "max"}).first()[0]
+    if last is None:
+        return warehouse.export_store_day_files(star, 0, -1, scratch_path(spark, "store-days"))
+    first = date_key(key_date(last) - dt.timedelta(days=6))
+    return warehouse.export_store_day_files(star, first, last, scratch_path(spark, "store-days"))
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    name = table_name("retail_refresh")
+    return warehouse.refresh_warehouse(
+        read_star(spark, folder),
+        {n: _staged(spark, folder, n) for n in STAGED_TABLES},
+        name,
+        scratch_path(spark, "quarantine"),
+        location=scratch_path(spark, name),
+    ).tables

@@ -481,6 +481,23 @@ def region_category_sales(
     return region_category_rollup(orders, star)
 
 
+def region_category_sales_with_orders(
+    star: Star,
+    extra_orders: DataFrame,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    months: int | None = 12,
+) -> DataFrame:
+    """Region and category sales over the fact plus extra order rows.
+
+    ``extra_orders`` needs ``date_id``, ``store_id``, ``product_id`` and
+    ``total_amount``, for example the accepted lines of landed order files,
+    giving the answer the warehouse will show once they are loaded.
+    """
+    cols = ["date_id", "store_id", "product_id", "total_amount"]
+    combined = star.fact_orders.select(*cols).unionByName(extra_orders.select(*cols))
+    return region_category_sales(star.replace(fact_orders=combined), as_of, months)
+
+
 def region_category_rollup(orders: DataFrame, star: Star) -> DataFrame:
     """Group order rows (store, product, total) by store region and product category."""
     pairs = orders.groupBy("store_id", "product_id").agg(F.sum("total_amount").alias("s"))

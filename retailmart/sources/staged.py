@@ -77,7 +77,7 @@ def burst_store_id(file_name: Column) -> Column:
     """Store id ``n`` from a file name ``Store_<n>_<yyyyMMdd>.csv``."""
     return F.when(
         file_name.rlike(BURST_NAME_RE),
-        F.try_cast(F.regexp_extract(file_name, BURST_NAME_RE, 1), "bigint"),
+        F.regexp_extract(file_name, BURST_NAME_RE, 1).try_cast("bigint"),
     )
 
 
@@ -85,7 +85,7 @@ def burst_file_date(file_name: Column) -> Column:
     """The day ``yyyyMMdd`` named in ``Store_<n>_<yyyyMMdd>.csv``."""
     return F.when(
         file_name.rlike(BURST_NAME_RE),
-        F.try_to_date(F.regexp_extract(file_name, BURST_NAME_RE, 2), F.lit("yyyyMMdd")),
+        F.try_to_date(F.regexp_extract(file_name, BURST_NAME_RE, 2), "yyyyMMdd"),
     )
 
 
