@@ -19,6 +19,7 @@ from .operators import analytics, checks, load, repairs
 from .plans import warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
+from .streaming import merge
 
 
 # ------------------------------------------------------- star business queries
@@ -312,3 +313,12 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         scratch_path(spark, "quarantine"),
         location=scratch_path(spark, name),
     ).tables
+
+
+def merge_relanded_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """First landings loaded as a stream takes them, then later landings merged in."""
+    lines = _staged(spark, folder, "staged_burst_lines")
+    fact = read_table(spark, folder, "fact_orders")
+    first = load.load_store_bursts(lines, fact, landing="earliest").lineage
+    merged = merge.merge_relanded_bursts(first, lines, fact)
+    return merged.drop("landed_at")

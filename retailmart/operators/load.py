@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..functions import csvline
 from ..functions.ids import consecutive_ids
 from ..schema import FACT_COLUMNS
-from ..sources.staged import burst_store_id, data_lines, latest_landing
+from ..sources.staged import burst_store_id, data_lines, earliest_landing, latest_landing
 
 
 @dataclass(frozen=True)
@@ -157,9 +157,14 @@ def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame) -> DataFrame:
-    """The lines a load reads: latest landing per file, header and blank lines out."""
-    return data_lines(latest_landing(lines), blank="trim")
+def load_lines(lines: DataFrame, landing: str = "latest") -> DataFrame:
+    """The lines a load reads: one landing per file, header and blank lines out.
+
+    ``landing="latest"`` is the batch load's rule; ``"earliest"`` is what a
+    stream that never rereads a file name takes.
+    """
+    pick = latest_landing if landing == "latest" else earliest_landing
+    return data_lines(pick(lines), blank="trim")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -202,6 +207,7 @@ class LoadResult:
     rows: DataFrame
     rejects: DataFrame
     report: DataFrame
+    lineage: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- bursts
@@ -234,13 +240,17 @@ def split_burst_rejects(lines: DataFrame) -> DataFrame:
     return rejects(parse_bursts(load_lines(lines)))
 
 
-def load_store_bursts(lines: DataFrame, fact: DataFrame) -> LoadResult:
-    """Turn landed per-store files into new fact rows with new order ids."""
-    parsed = parse_bursts(load_lines(lines))
+def load_store_bursts(lines: DataFrame, fact: DataFrame, landing: str = "latest") -> LoadResult:
+    """Turn landed per-store files into new fact rows with new order ids.
+
+    Rows keep ``file_name``, ``line_no`` (and, in ``lineage``, ``landed_at``)
+    so that a later landing of the same file can replace them.
+    """
+    parsed = parse_bursts(load_lines(lines, landing))
     good = accepted(parsed).select(*BURST_COLUMNS, "landed_at")
     rows = consecutive_ids(good, LOAD_ORDER, next_id(fact, "order_id"), "order_id")
-    rows = rows.select("file_name", "line_no", *FACT_COLUMNS)
-    return LoadResult(rows, rejects(parsed), load_report(parsed))
+    lineage = rows.select("file_name", "line_no", "landed_at", *FACT_COLUMNS)
+    return LoadResult(lineage.drop("landed_at"), rejects(parsed), load_report(parsed), lineage)
 
 
 def staged_burst_store_day_sales(lines: DataFrame) -> DataFrame:
