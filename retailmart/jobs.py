@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .functions.dates import date_key, key_date
+from .functions.dates import DEFAULT_AS_OF, date_key, key_date
 from .functions.ids import scratch_path, table_name
-from .operators import analytics, checks, load, repairs
+from .operators import analytics, checks, generate, load, repairs
 from .plans import warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
@@ -322,3 +323,52 @@ def merge_relanded_bursts(spark: SparkSession, folder: str) -> DataFrame:
     first = load.load_store_bursts(lines, fact, landing="earliest").lineage
     merged = merge.merge_relanded_bursts(first, lines, fact)
     return merged.drop("landed_at")
+
+
+# ---------------------------------------------------------------- generation
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar rebuilt over the stored calendar's own first and last day."""
+    days = read_table(spark, folder, "dim_date")
+    row = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return generate.build_dim_date(spark, row["lo"], row["hi"])
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """As many invented customers as the customer table holds."""
+    customers = read_table(spark, folder, "dim_customer")
+    return generate.generate_customers(customers, customers.count(), DEFAULT_AS_OF)
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """As many invented products as the product table holds, over its five main brands."""
+    products = read_table(spark, folder, "dim_product")
+    brands = [
+        r["brand"]
+        for r in products.filter(F.col("brand").isNotNull())
+        .groupBy("brand").count()
+        .orderBy(F.col("count").desc(), F.col("brand"))
+        .limit(5)
+        .collect()
+    ]
+    return generate.generate_products(products, products.count(), brands)
+
+
+def generate_stores(spark: SparkSession, folder: str) -> DataFrame:
+    stores = read_table(spark, folder, "dim_store")
+    return generate.generate_stores(stores, stores.count())
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many invented orders as the fact holds, over the fact's own key ranges."""
+    fact = read_table(spark, folder, "fact_orders")
+    return generate.generate_orders(read_table(spark, folder, "dim_date"), fact.count())
+
+
+def generate_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return generate.generate_store_bursts(read_table(spark, folder, "dim_date"), "2024-07-28")
+
+
+def derive_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return generate.derive_order_amounts(read_table(spark, folder, "fact_orders"))
