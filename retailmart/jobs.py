@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .functions.dates import DEFAULT_AS_OF, date_key, key_date
 from .functions.ids import scratch_path, table_name
-from .operators import analytics, checks, generate, load, repairs
+from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs
 from .plans import warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
@@ -372,3 +372,34 @@ def generate_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 def derive_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return generate.derive_order_amounts(read_table(spark, folder, "fact_orders"))
+
+
+# ------------------------------------------------- sketches and customer models
+
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_store_month(read_star(spark, folder))
+
+
+def approx_total_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_total_quantiles_by_region(read_star(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(read_table(spark, folder, "fact_orders"))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm_scores(read_star(spark, folder))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments_kmeans(read_star(spark, folder))
+
+
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.churn_risk_scores(read_star(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(read_star(spark, folder))
