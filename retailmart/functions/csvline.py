@@ -34,21 +34,17 @@ def is_blank(text: Column) -> Column:
     return F.length(F.btrim(text, F.lit(WHITESPACE))) == 0
 
 
-def raw_fields(text: Column) -> Column:
-    """The comma-separated fields of a line as written, quotes still on.
-
-    Lines without a quote take the fast path of a plain split.
-    """
-    return F.when(
-        F.instr(text, '"') > 0, F.regexp_extract_all(text, F.lit(_FIELD_RE), 1)
-    ).otherwise(F.split(text, ",", -1))
+# A comma with the white space around it, for splitting padded lines.
+_PADDED_COMMA = "[ \t\n\r\f\u000b]*,[ \t\n\r\f\u000b]*"
 
 
 def fields(text: Column, trim: bool = False) -> Column:
-    """Array of unquoted fields; empty fields become null.
+    """Array of fields, unquoted; read them with :func:`field`.
 
     With ``trim`` the white space around each field is removed before the
-    quotes, as loads that ignore padding require.
+    quotes. Lines without a double quote (nearly all of them) are split by a
+    plain split expression; only lines holding a quote run the per-field
+    unquoting lambda.
     """
 
     def one(x: Column) -> Column:
@@ -57,15 +53,21 @@ def fields(text: Column, trim: bool = False) -> Column:
         body = F.replace(
             F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"')
         )
-        u = F.when(quoted, body).otherwise(v)
-        return F.when(F.length(u) == 0, F.lit(None).cast("string")).otherwise(u)
+        return F.when(quoted, body).otherwise(v)
 
-    return F.transform(raw_fields(text), one)
+    if trim:
+        plain = F.split(F.btrim(text, F.lit(WHITESPACE)), _PADDED_COMMA, -1)
+    else:
+        plain = F.split(text, ",", -1)
+    quoted_line = F.transform(
+        F.regexp_extract_all(text, F.lit(_FIELD_RE), 1), one
+    )
+    return F.when(F.instr(text, '"') > 0, quoted_line).otherwise(plain)
 
 
 def field(arr: Column, position: int) -> Column:
-    """Field at a 1-based position; null when the line is shorter."""
-    return F.get(arr, position - 1)
+    """Field at a 1-based position; null when the line is shorter or the field empty."""
+    return F.nullif(F.get(arr, position - 1), F.lit(""))
 
 
 # An integer as text: optional sign and digits.
@@ -80,9 +82,12 @@ ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_int(text: Column, kind: str = "bigint") -> Column:
-    """The integer value of a text, or null when it is not an integer of that type."""
-    t = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(t.rlike(INTEGER_RE), t.try_cast(kind))
+    """The integer value of a text, or null when it is not an integer of that type.
+
+    Spark's checked cast accepts exactly an optional sign and digits (after
+    trimming) and returns null on overflow.
+    """
+    return F.btrim(text, F.lit(WHITESPACE)).try_cast(kind)
 
 
 def is_bad_int(text: Column, kind: str = "bigint") -> Column:
@@ -104,8 +109,13 @@ def money_parts(text: Column, pattern: str = DECIMAL_RE) -> tuple[Column, Column
     rounded to cents does not fit ``decimal(10,2)``.
     """
     t = F.btrim(text, F.lit(WHITESPACE))
-    well_formed = t.rlike(pattern)
     exact = t.try_cast("decimal(38,18)")
+    if pattern == DECIMAL_RE:
+        # Every text the checked cast reads is a finite decimal; the pattern
+        # is only needed to tell a malformed text from one too large to read.
+        well_formed = exact.isNotNull() | t.rlike(pattern)
+    else:
+        well_formed = t.rlike(pattern)
     rounded = F.round(exact, 2)
     fits = exact.isNotNull() & (F.abs(rounded) < F.lit(100000000))
     is_bad = text.isNotNull() & ~well_formed

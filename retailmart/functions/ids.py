@@ -6,8 +6,10 @@ would move every row into one task, so instead:
 
 1. range-partition the rows on the order columns and sort inside each
    partition (Spark samples the keys, so a hot file is split by line number);
-2. tag each row with its partition and its position inside it, and
-   checkpoint, so the partitioning cannot change between the two passes;
+2. tag each row with its partition and its position inside it, and write
+   the tagged rows once as Parquet under the shared checkpoint folder, so the
+   tags cannot change between the two passes and a lost executor only
+   re-reads files;
 3. count rows per partition (one row per partition, a proven small bound),
    turn the counts into start offsets on the driver, and broadcast them back.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,13 +67,19 @@ def consecutive_ids(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Range partitioning first samples its input and then reads it again;
+    # keep the input so it is computed once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_id_part", F.spark_partition_id())
         .withColumn("_id_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    stored = scratch_path(spark, "ids")
+    tagged.write.parquet(stored)
+    df.unpersist()
+    ranged = spark.read.parquet(stored)
     counts = ranged.groupBy("_id_part").count().collect()
     shift_rows = []
     running = start

@@ -7,7 +7,7 @@ queries and loads can run without touching the original file system.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -114,24 +114,43 @@ STORE_COLUMNS = tuple(f.name for f in DIM_STORE.fields)
 PRODUCT_COLUMNS = tuple(f.name for f in DIM_PRODUCT.fields)
 
 
-@dataclass(frozen=True)
 class Star:
-    """The six warehouse tables as DataFrames."""
+    """The six warehouse tables as DataFrames.
 
-    dim_date: DataFrame
-    dim_loyalty_program: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_store: DataFrame
-    fact_orders: DataFrame
+    Tables can be given directly or loaded on first use by ``loader(name)``,
+    so a query only opens the tables it touches.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(STAR_TABLES)
+        if unknown:
+            raise TypeError(f"unknown star tables {sorted(unknown)}")
+        if loader is None and set(tables) != set(STAR_TABLES):
+            raise TypeError("give all six tables or a loader")
+        self._loader = loader
+        self._tables = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._loader is None or name not in STAR_TABLES:
+                raise KeyError(name)
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    dim_date = property(lambda self: self.table("dim_date"))
+    dim_loyalty_program = property(lambda self: self.table("dim_loyalty_program"))
+    dim_customer = property(lambda self: self.table("dim_customer"))
+    dim_product = property(lambda self: self.table("dim_product"))
+    dim_store = property(lambda self: self.table("dim_store"))
+    fact_orders = property(lambda self: self.table("fact_orders"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_TABLES}
+        return {name: self.table(name) for name in STAR_TABLES}
 
     def replace(self, **tables: DataFrame) -> "Star":
-        merged = self.tables()
+        merged = dict(self._tables)
         merged.update(tables)
-        return Star(**merged)
+        return Star(self._loader, **merged)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -161,9 +180,9 @@ def calendar(df: DataFrame) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """Load the six star tables of a warehouse folder.
+    """The six star tables of a warehouse folder, each opened on first use.
 
     The calendar is returned as stored; queries normalise it with
     :func:`calendar` where they need numeric months.
     """
-    return Star(**{name: read_table(spark, folder, name) for name in STAR_TABLES})
+    return Star(lambda name: read_table(spark, folder, name))

@@ -36,8 +36,13 @@ def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def without_copies(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, landed_at, line_no)``; copies are the same line."""
-    return lines.dropDuplicates(["file_name", "landed_at", "line_no"])
+    """One row per ``(file_name, landed_at, line_no)``.
+
+    Rows agreeing on those three are copies of one line, so a plain
+    ``distinct`` removes them; it hash-aggregates on the whole row, where
+    keeping one row per key would need a slower sort-based aggregate.
+    """
+    return lines.distinct()
 
 
 def _pick_landing(lines: DataFrame, latest: bool) -> DataFrame:

@@ -53,11 +53,15 @@ def test_field_splitting_on_made_up_lines(spark):
         '"' + "long text " * 3000 + '",end',
     ]
     df = spark.createDataFrame([(s,) for s in lines], "text string")
-    got = [r[0] for r in df.select(csvline.fields(F.col("text"), trim=True)).collect()]
-    expect = [ref.fields(s, trim=True) for s in lines]
-    assert got == expect
-    got = [r[0] for r in df.select(csvline.fields(F.col("text"))).collect()]
-    assert got == [ref.fields(s, trim=False) for s in lines]
+    for trim in (True, False):
+        arr = df.select(csvline.fields(F.col("text"), trim=trim).alias("a"))
+        got = [
+            [v if v != "" else None for v in r[0]]
+            for r in arr.collect()
+        ]
+        assert got == [ref.fields(s, trim=trim) for s in lines]
+        first = [r[0] for r in arr.select(csvline.field(F.col("a"), 1)).collect()]
+        assert first == [ref.fields(s, trim=trim)[0] for s in lines]
 
 
 def test_scan_staged_bursts(spark, folder):
