@@ -12,7 +12,7 @@ column: no Python worker, no per-row UDF. Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field per match: a leading separator (or the line start), then either a
@@ -65,6 +65,18 @@ def fields(text: Column, trim: bool = False) -> Column:
     return F.when(F.instr(text, '"') > 0, quoted_line).otherwise(plain)
 
 
+def with_fields(df: DataFrame, text: Column, trim: bool = False, name: str = "_f") -> DataFrame:
+    """Add the field array of ``text`` as column ``name``, computed once per row.
+
+    The array comes out of a one-element generator. Filters on values derived
+    from it (for example "line accepted") are then evaluated above the
+    generator; were it a plain projection, predicate pushdown would copy the
+    whole split into every reference inside the filter and split each line
+    many times over.
+    """
+    return df.select("*", F.inline(F.array(F.struct(fields(text, trim).alias(name)))))
+
+
 def field(arr: Column, position: int) -> Column:
     """Field at a 1-based position; null when the line is shorter or the field empty."""
     return F.nullif(F.get(arr, position - 1), F.lit(""))

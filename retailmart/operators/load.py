@@ -118,8 +118,7 @@ def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
 
     Adds ``reason`` (null for accepted lines) and one typed column per field.
     """
-    arr = csvline.fields(F.col("text"), trim=spec.trim)
-    df = lines.withColumn("_f", arr).withColumn("_n", F.size("_f"))
+    df = csvline.with_fields(lines, F.col("text"), trim=spec.trim).withColumn("_n", F.size("_f"))
     bad: list[Column] = []
     over: list[Column] = []
     long: list[Column] = []

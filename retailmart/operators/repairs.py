@@ -56,13 +56,13 @@ def enforce_minimum_age(
     date moved to a non-leap year becomes 28 February.
     """
     cutoff = add_years(to_date(as_of), -years)
-    under = F.col("date_of_birth").isNotNull() & (F.col("date_of_birth") > F.lit(cutoff))
-    return customers.withColumn(
-        "date_of_birth",
-        F.when(under, F.add_months("date_of_birth", -12 * years)).otherwise(
-            F.col("date_of_birth")
-        ),
-    ).withColumn("was_under_age", under)
+    dob = customers["date_of_birth"]
+    under = dob.isNotNull() & (dob > F.lit(cutoff))
+    moved = F.when(under, F.add_months(dob, -12 * years)).otherwise(dob)
+    return customers.select(
+        *[moved.alias(c) if c == "date_of_birth" else customers[c] for c in customers.columns],
+        under.alias("was_under_age"),
+    )
 
 
 def repair_pre_opening_orders(

@@ -100,8 +100,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def _positional(df: DataFrame, positions: Sequence[int], trim: bool = False) -> DataFrame:
-    arr = csvline.fields(F.col("text"), trim=trim)
-    return df.withColumn("_fields", arr).select(
+    return csvline.with_fields(df, F.col("text"), trim=trim, name="_fields").select(
         "file_name",
         "line_no",
         "landed_at",
@@ -140,10 +139,8 @@ def staged_filter(lines: DataFrame, after: str = "2000-01-01") -> DataFrame:
 
 
 def _customer_loyalty_keys(customers: DataFrame, loyalty: DataFrame):
-    c = data_lines(customers, blank="empty").withColumn(
-        "_f", csvline.fields(F.col("text"))
-    )
-    l = data_lines(loyalty, blank="empty").withColumn("_f", csvline.fields(F.col("text")))
+    c = csvline.with_fields(data_lines(customers, blank="empty"), F.col("text"))
+    l = csvline.with_fields(data_lines(loyalty, blank="empty"), F.col("text"))
     return c, l
 
 
