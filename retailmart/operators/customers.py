@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, add_months, to_date
-from ..functions.ids import consecutive_ids
+from ..functions.ids import consecutive_ids, scratch_path
 from ..schema import SUM_MONEY, Star, calendar
 
 
@@ -101,19 +101,42 @@ def customer_segments_kmeans(
 CHURN_FEATURES = ["recency_days", "frequency", "spend", "recent_orders", "tenure_days", "avg_order"]
 
 
-def churn_features(star: Star, cutoff: dt.date) -> DataFrame:
-    """Behaviour of every customer before ``cutoff`` (zeros for customers without orders)."""
-    days = F.broadcast(
-        calendar(star.dim_date).filter(F.col("date") < F.lit(cutoff)).select("date_id", "date")
+def monthly_activity(star: Star) -> DataFrame:
+    """Orders, spend and first and last order day per customer and calendar month.
+
+    The fact is scanned once; features for any month-start cutoff are sums
+    over this much smaller table.
+    """
+    days = F.broadcast(calendar(star.dim_date).select("date_id", "date"))
+    return (
+        star.fact_orders.filter(F.col("customer_id").isNotNull())
+        .join(days, "date_id")
+        .groupBy("customer_id", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("total_amount").alias("s"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+        )
     )
+
+
+def churn_features(star: Star, cutoff: dt.date, activity: DataFrame | None = None) -> DataFrame:
+    """Behaviour of every customer before the month-start ``cutoff``.
+
+    Customers without orders get zeros and a long recency.
+    """
+    activity = activity if activity is not None else monthly_activity(star)
     recent_start = add_months(cutoff, -3)
-    orders = star.fact_orders.filter(F.col("customer_id").isNotNull()).join(days, "date_id")
-    agg = orders.groupBy("customer_id").agg(
-        F.datediff(F.lit(cutoff), F.max("date")).cast("double").alias("recency_days"),
-        F.count(F.lit(1)).cast("double").alias("frequency"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("spend"),
-        F.sum((F.col("date") >= F.lit(recent_start)).cast("int")).cast("double").alias("recent_orders"),
-        F.datediff(F.lit(cutoff), F.min("date")).cast("double").alias("tenure_days"),
+    past = activity.filter(F.col("month_start") < F.lit(cutoff))
+    agg = past.groupBy("customer_id").agg(
+        F.datediff(F.lit(cutoff), F.max("last_day")).cast("double").alias("recency_days"),
+        F.sum("n").cast("double").alias("frequency"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("double").alias("spend"),
+        F.sum(F.when(F.col("month_start") >= F.lit(recent_start), F.col("n")).otherwise(0))
+        .cast("double")
+        .alias("recent_orders"),
+        F.datediff(F.lit(cutoff), F.min("first_day")).cast("double").alias("tenure_days"),
     )
     base = star.dim_customer.select("customer_id").distinct().join(agg, "customer_id", "left")
     never = F.lit(10000.0)
@@ -146,10 +169,16 @@ def ordered_in(star: Star, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def churn_training_set(star: Star, cutoff: dt.date) -> DataFrame:
+def churn_training_set(star: Star, cutoff: dt.date, activity: DataFrame | None = None) -> DataFrame:
     """Features before ``cutoff`` with label 1.0 when no order follows within a month."""
-    feats = churn_features(star, cutoff)
-    nxt = ordered_in(star, cutoff, add_months(cutoff, 1))
+    activity = activity if activity is not None else monthly_activity(star)
+    feats = churn_features(star, cutoff, activity)
+    nxt = (
+        activity.filter(F.col("month_start") == F.lit(cutoff))
+        .select("customer_id")
+        .distinct()
+        .withColumn("ordered", F.lit(1.0))
+    )
     return feats.join(nxt, "customer_id", "left").withColumn(
         "label", F.when(F.col("ordered").isNull(), 1.0).otherwise(0.0)
     ).drop("ordered")
@@ -171,18 +200,29 @@ def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: i
     ``cutoff``: for each, features up to that month's start and whether the
     customer then ordered within the month. It then scores every customer's
     behaviour up to ``cutoff``. The default cutoff is the start of the month
-    after the last order, so the score looks one month past the data.
+    after the last order, so the score looks one month past the data. All
+    features come from one monthly reduction of the fact, written once under
+    the checkpoint folder.
     """
     cutoff = cutoff or last_month_start(star)
+    cutoff = dt.date(cutoff.year, cutoff.month, 1)
+    spark = star.fact_orders.sparkSession
+    stored = scratch_path(spark, "monthly-activity")
+    monthly_activity(star).write.parquet(stored)
+    activity = spark.read.parquet(stored)
     train = None
     for i in range(1, train_months + 1):
-        part = churn_training_set(star, add_months(cutoff, -i))
+        part = churn_training_set(star, add_months(cutoff, -i), activity)
         train = part if train is None else train.unionByName(part)
+    # The optimiser passes over the training rows many times; store them once.
+    train_path = scratch_path(spark, "churn-train")
+    train.write.parquet(train_path)
+    train = spark.read.parquet(train_path)
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
-    scored = model.transform(churn_features(star, cutoff))
+    scored = model.transform(churn_features(star, cutoff, activity))
     return scored.select(
         "customer_id",
         vector_to_array("probability")[1].alias("churn_risk"),

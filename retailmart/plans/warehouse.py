@@ -131,7 +131,7 @@ def materialize_star(
     tables["fact_orders"] = _sorted_fact(star.fact_orders)
     for name in STAR_TABLES:
         full = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             if not replace:
                 raise ValueError(f"table {database}.{name} exists and replace is off")
             spark.sql(f"DROP TABLE {full}")
