@@ -155,6 +155,9 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # Spark trims text on write by default; values must survive unchanged.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }

@@ -55,7 +55,14 @@ def extract_table(
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
     """Write an extract as CSV with a header line and no index column."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
