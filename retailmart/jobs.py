@@ -403,3 +403,14 @@ def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.monthly_sales_forecast(read_star(spark, folder))
+
+
+# ------------------------------------------------------------ further reports
+
+
+def load_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_file_report({n: _staged(spark, folder, n) for n in STAGED_TABLES})
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_purchase_rate(read_star(spark, folder))

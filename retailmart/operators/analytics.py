@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, key_bounds, lookback_start, to_date
@@ -582,3 +582,29 @@ def unmatched_sales_by_year(star: Star) -> DataFrame:
         "null_customer",
         "unmatched_sales",
     )
+
+
+def repeat_purchase_rate(star: Star, within_days: int = 30) -> DataFrame:
+    """Per calendar month, the share of customer order-days followed by another order soon.
+
+    An order-day is a customer with at least one order on a calendar day; it
+    repeats when the same customer orders again on a later day at most
+    ``within_days`` after it. Orders are first reduced to distinct customer
+    days, so each customer's window holds at most one row per calendar day,
+    however many orders a busy customer places.
+    """
+    days = dated_orders(star, day_columns=("date",)).filter(F.col("customer_id").isNotNull())
+    customer_days = days.select("customer_id", "date").distinct()
+    nxt = F.lead("date").over(Window.partitionBy("customer_id").orderBy("date"))
+    flagged = customer_days.withColumn(
+        "repeat", (F.datediff(nxt, F.col("date")) <= within_days).cast("int")
+    )
+    return (
+        flagged.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("order_days"),
+            F.coalesce(F.sum("repeat"), F.lit(0)).cast("bigint").alias("repeat_days"),
+        )
+        .withColumn("repeat_rate", F.col("repeat_days").cast("double") / F.col("order_days"))
+        .orderBy("year", "month")
+    )

@@ -333,3 +333,37 @@ def write_load(result: LoadResult, target: str, quarantine: str, columns: list[s
     """Append accepted rows (``columns``) to a table folder and rejects to a quarantine."""
     result.rows.select(*columns).write.mode("append").parquet(target)
     result.rejects.write.mode("append").parquet(quarantine)
+
+
+STAGE_SPECS = {
+    "bursts": ("staged_burst_lines", BURST_SPEC),
+    "customers": ("staged_customer_lines", CUSTOMER_SPEC),
+    "stores": ("staged_store_lines", STORE_SPEC),
+    "products": ("staged_product_lines", PRODUCT_SPEC),
+    "loyalty": ("staged_loyalty_lines", LOYALTY_SPEC),
+}
+
+
+def load_file_report(staged: dict[str, DataFrame]) -> DataFrame:
+    """Per landed file of every stage (latest landing): data lines, accepted, rejects by reason.
+
+    This is what an operator checks after a nightly load; files holding only
+    a header appear with zeros.
+    """
+    parts = []
+    for stage, (table, spec) in STAGE_SPECS.items():
+        if table not in staged:
+            continue
+        latest = latest_landing(staged[table])
+        files = latest.select("file_name", "landed_at").distinct()
+        report = load_report(parse_lines(data_lines(latest, blank="trim"), spec))
+        counts = ("data_lines", "accepted", "field_count", "bad_value", "overflow", "too_long")
+        parts.append(
+            files.join(report, ["file_name", "landed_at"], "left").select(
+                F.lit(stage).alias("stage"),
+                "file_name",
+                "landed_at",
+                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
