@@ -251,19 +251,26 @@ def generate_orders(
     spark = dim_date.sparkSession
     start, end = to_date(start), to_date(end)
     key = F.col("order_id")
-    days = F.broadcast(
+    # Calendar days in range, numbered in date order, so every drawn number is
+    # a real calendar day even if the calendar has gaps. The list is bounded
+    # by the calendar's length, so it is broadcast.
+    in_range = (
         calendar(dim_date)
         .filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-        .select(F.col("date").alias("_day"), "date_id")
+        .select("date", "date_id")
     )
-    span = (end - start).days - 1
+    numbered = consecutive_ids(in_range, ["date"], 1, "_day")
+    k = numbered.count()
+    if k == 0:
+        raise ValueError("no calendar day in the range")
+    days = numbered.select("_day", "date_id")
     df = spark.range(1, n + 1).select(F.col("id").alias("order_id")).withColumn(
-        "_day", F.date_add(F.lit(start), draw(seed, "day", key, 0, span).cast("int"))
+        "_day", draw(seed, "day", key, 1, k)
     )
     amount = draw(seed, "amount", key, 100, 1000).cast("decimal(10,2)")
     d, s, total = _money(F.col("order_amount"), seed, key)
     return (
-        df.join(days, "_day")
+        df.join(F.broadcast(days), "_day")
         .select(
             "order_id",
             F.col("date_id").cast("int"),

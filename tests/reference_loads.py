@@ -191,3 +191,34 @@ def burst_load(rows: list[dict], start: int):
         out.append((r["file_name"], r["line_no"], start + i, v[0], v[1], store_of(r["file_name"]),
                     v[3], v[4], v[5], v[6], v[7], v[8]))
     return out, bad
+
+
+def judge(text: str, kinds: list[tuple[str, int | None]], trim: bool):
+    """Generic rule: field count, then bad values, then overflow, then too long."""
+    f = fields(text, trim=trim)
+    if len(f) != len(kinds):
+        return "field_count", None
+    vals, bad, over, long = [], False, False, False
+    for v, (kind, width) in zip(f, kinds):
+        if kind in ("int", "bigint"):
+            x, b = as_int(v, kind)
+            bad |= b
+        elif kind == "date":
+            x, b = as_date(v)
+            bad |= b
+        elif kind in ("money", "price"):
+            x, b, o = as_money(v, plain=(kind == "price"))
+            bad |= b
+            over |= o
+        else:
+            x = v
+            if width is not None and v is not None and len(v) > width:
+                long = True
+        vals.append(x)
+    if bad:
+        return "bad_value", None
+    if over:
+        return "overflow", None
+    if long:
+        return "too_long", None
+    return None, vals

@@ -172,3 +172,31 @@ def test_new_customer_ids_are_dense(spark, sf01):
     df = jobs.load_customer_file(spark, sf01)
     ids = sorted(r[0] for r in df.select("customer_id").collect())
     assert ids == list(range(ids[0], ids[0] + len(ids)))
+
+
+STORE_KINDS = [("text", 100), ("text", 50), ("date", None), ("text", 255), ("text", 50),
+               ("text", 50), ("text", 50), ("text", 100)]
+PRODUCT_KINDS = [("text", 100), ("text", 50), ("text", 50), ("price", None)]
+LOYALTY_KINDS = [("bigint", None), ("text", None), ("text", None), ("bigint", None)]
+
+
+@pytest.mark.parametrize("job,table,dim,key,kinds", [
+    ("load_store_file", "staged_store_lines", "dim_store", "store_id", STORE_KINDS),
+    ("load_product_file", "staged_product_lines", "dim_product", "product_id", PRODUCT_KINDS),
+    ("load_loyalty_file", "staged_loyalty_lines", None, None, LOYALTY_KINDS),
+])
+def test_dimension_loads(spark, folder, job, table, dim, key, kinds):
+    rows = ref.read_lines(folder, table)
+    good = []
+    for r in ref.load_data_lines(rows):
+        reason, vals = ref.judge(r["text"], kinds, trim=False)
+        if reason is None:
+            good.append((r, vals))
+    good.sort(key=lambda x: (x[0]["landed_at"], x[0]["file_name"], x[0]["line_no"]))
+    if dim is None:
+        expect = [(r["file_name"], r["line_no"], *v) for r, v in good]
+    else:
+        ids = pq.read_table(f"{folder}/{dim}.parquet", columns=[key]).to_pylist()
+        start = max(x[key] for x in ids) + 1
+        expect = [(r["file_name"], r["line_no"], start + i, *v) for i, (r, v) in enumerate(good)]
+    assert _norm(_collect(getattr(jobs, job)(spark, folder))) == _norm(expect)
