@@ -77,14 +77,47 @@ def lookup(values: DataFrame, column: str) -> tuple[DataFrame, int]:
     return numbered, k
 
 
+def lookups(values: DataFrame, columns: list[str]) -> dict[str, tuple[DataFrame, int]]:
+    """:func:`lookup` for several columns at once, numbered in a single pass.
+
+    The distinct values of all columns are stacked as ``(column, value)`` and
+    ranked together; each column's numbers are then shifted to start at 1.
+    """
+    stacked = values.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("value")) for c in columns])
+        ).alias("p")
+    ).select("p.col", "p.value")
+    distinct = stacked.filter(F.col("value").isNotNull() & (F.length("value") > 0)).distinct()
+    ranked = consecutive_ids(distinct, ["col", "value"], 0, "_rank")
+    spans = {
+        r["col"]: (int(r["lo"]), int(r["n"]))
+        for r in ranked.groupBy("col").agg(F.min("_rank").alias("lo"), F.count(F.lit(1)).alias("n")).collect()
+    }
+    out = {}
+    for c in columns:
+        lo, n = spans.get(c, (0, 0))
+        table = ranked.filter(F.col("col") == c).select(
+            "value", (F.col("_rank") - F.lit(lo) + 1).alias("idx")
+        )
+        out[c] = (table, n)
+    return out
+
+
+# Lookups with at most this many entries are broadcast; their exact size is
+# counted before the join, so the bound is checked, and larger lists are
+# joined by shuffle instead.
+BROADCAST_LOOKUP_MAX = 1_000_000
+
+
 def _attach(df: DataFrame, table: DataFrame, k: int, seed: int, salt: str, key: str, name: str) -> DataFrame:
     if k == 0:
         raise ValueError(f"lookup for {name} is empty")
-    idx = draw(seed, salt, F.col(key), 1, k).cast("int")
-    return df.withColumn(f"_i_{name}", idx).join(
-        table.select(F.col("idx").alias(f"_i_{name}"), F.col("value").alias(name)),
-        f"_i_{name}",
-    ).drop(f"_i_{name}")
+    idx = draw(seed, salt, F.col(key), 1, k)
+    side = table.select(F.col("idx").cast("bigint").alias(f"_i_{name}"), F.col("value").alias(name))
+    if k <= BROADCAST_LOOKUP_MAX:
+        side = F.broadcast(side)
+    return df.withColumn(f"_i_{name}", idx).join(side, f"_i_{name}").drop(f"_i_{name}")
 
 
 def _no_comma(col: Column) -> Column:
@@ -109,8 +142,8 @@ def generate_customers(
     span = (youngest - oldest).days
     key = F.col("customer_id")
     df = spark.range(1, n + 1).select(F.col("id").alias("customer_id"))
-    for col in ("first_name", "last_name", "city", "state", "country"):
-        table, k = lookup(customers, col)
+    cols = ["first_name", "last_name", "city", "state", "country"]
+    for col, (table, k) in lookups(customers, cols).items():
         df = _attach(df, table, k, seed, col, "customer_id", col)
     street = F.concat_ws(
         " ",
@@ -159,8 +192,7 @@ def generate_products(
     spark = products.sparkSession
     key = F.col("product_id")
     df = spark.range(1, n + 1).select(F.col("id").alias("product_id"))
-    for col in ("product_name", "category"):
-        table, k = lookup(products, col)
+    for col, (table, k) in lookups(products, ["product_name", "category"]).items():
         df = _attach(df, table, k, seed, col, "product_id", col)
     return df.select(
         "product_id",
@@ -187,8 +219,7 @@ def generate_stores(
     lo, hi = to_date(opened_from), to_date(opened_to)
     key = F.col("store_id")
     df = spark.range(1, n + 1).select(F.col("id").alias("store_id"))
-    for col in ("city", "state"):
-        table, k = lookup(stores, col)
+    for col, (table, k) in lookups(stores, ["city", "state"]).items():
         df = _attach(df, table, k, seed, col, "store_id", col)
     address = F.concat_ws(
         " ",
