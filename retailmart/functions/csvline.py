@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field per match: a leading separator (or the line start), then either a
-# quoted field followed by a separator or the line end, or a run of
-# non-commas. Possessive quantifiers keep long quoted text from recursing.
-_FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# One field per match, on the line with a comma put in front: a separator,
+# then either a quoted field followed by a separator or the line end, or a
+# run of non-commas. Every match consumes its separator, so an empty first
+# field is never a zero-length match (which would make the matcher skip the
+# next comma). Possessive quantifiers keep long quoted text from recursing.
+_FIELD_RE = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 # Characters trimmed when "white space around a field is ignored".
 WHITESPACE = " \t\n\r\f\u000b"
@@ -60,7 +62,7 @@ def fields(text: Column, trim: bool = False) -> Column:
     else:
         plain = F.split(text, ",", -1)
     quoted_line = F.transform(
-        F.regexp_extract_all(text, F.lit(_FIELD_RE), 1), one
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_RE), 1), one
     )
     return F.when(F.instr(text, '"') > 0, quoted_line).otherwise(plain)
 
