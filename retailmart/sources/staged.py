@@ -30,6 +30,65 @@ STAGE_OF_TABLE = {
 }
 
 
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each file (``file_name``, ``landed_at``, ``content``).
+
+    Lines are numbered from 1. A final line break leaves an empty last line,
+    which every reader here skips as blank.
+    """
+    lines = files.select(
+        "file_name",
+        "landed_at",
+        F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"),
+    )
+    return lines.select(
+        "file_name",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line",
+        "landed_at",
+    )
+
+
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every file under a landing folder into staged lines.
+
+    Each file is read whole (so line numbers are exact) and split into lines;
+    ``landed_at`` is the file's modification time. The result has the staged
+    tables' columns and feeds every query and load in this library.
+    """
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("value").alias("content"),
+        )
+    )
+    return split_file_lines(files)
+
+
+def list_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a landing folder with their size and modification time.
+
+    Only file metadata is read; the binary-file source does not load contents
+    that are not selected.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(
+            F.col("path"),
+            F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+            F.col("length").alias("byte_count"),
+            F.col("modificationTime").alias("landed_at"),
+        )
+    )
+
+
 def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a staged-lines table; repeated copies of one line are kept once."""
     return without_copies(read_table(spark, folder, name))
@@ -117,9 +176,15 @@ def scan_staged_bursts(lines: DataFrame) -> DataFrame:
     return _positional(data_lines(lines, blank="empty"), range(1, 10))
 
 
-def staged_project(lines: DataFrame, positions: Sequence[int] = (1, 2, 4)) -> DataFrame:
-    """Chosen 1-based fields of every data line of a file set, as text."""
-    return _positional(data_lines(lines, blank="empty"), positions)
+def staged_project(
+    lines: DataFrame, positions: Sequence[int] = (1, 2, 4), limit: int | None = None
+) -> DataFrame:
+    """Chosen 1-based fields of every data line of a file set, as text.
+
+    With ``limit`` only that many lines are returned, as a preview.
+    """
+    out = _positional(data_lines(lines, blank="empty"), positions)
+    return out.limit(limit) if limit is not None else out
 
 
 def staged_count(lines: DataFrame, position: int = 1) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.ids import consecutive_ids
 from ..operators import load
 from ..schema import FACT_COLUMNS
-from ..sources.staged import burst_file_date, data_lines
+from ..sources.staged import burst_file_date, data_lines, split_file_lines
 
 BATCH = "batch_id"
 LANDING_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSSX"
@@ -75,18 +75,7 @@ def landed_files(
 
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of each landed file, numbered from 1."""
-    lines = files.select(
-        "file_name",
-        "landed_at",
-        F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"),
-    )
-    # A final line break leaves an empty last line, which loads skip as blank.
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-        "landed_at",
-    )
+    return split_file_lines(files)
 
 
 def _read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
