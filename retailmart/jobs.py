@@ -414,3 +414,11 @@ def load_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repeat_purchase_rate(read_star(spark, folder))
+
+
+def store_opening_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_opening_cohort_sales(read_star(spark, folder))
+
+
+def discount_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.discount_rate_drift(read_star(spark, folder))

@@ -608,3 +608,66 @@ def repeat_purchase_rate(star: Star, within_days: int = 30) -> DataFrame:
         .withColumn("repeat_rate", F.col("repeat_days").cast("double") / F.col("order_days"))
         .orderBy("year", "month")
     )
+
+
+def store_opening_cohort_sales(star: Star) -> DataFrame:
+    """Sales by store opening year and calendar months since opening.
+
+    Months since opening is the difference of calendar months between the
+    order day and the opening day (negative before opening), so cohorts of
+    stores opened in the same year line up month by month. Orders of stores
+    with no opening date, unknown stores and non-calendar days drop out.
+    """
+    per_day = star.fact_orders.groupBy("store_id", "date_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s")
+    )
+    days = F.broadcast(calendar(star.dim_date).select("date_id", "date"))
+    stores = star.dim_store.select("store_id", "store_opening_date").filter(
+        F.col("store_opening_date").isNotNull()
+    )
+    opened = F.col("store_opening_date")
+    months = (F.year("date") * 12 + F.month("date")) - (F.year(opened) * 12 + F.month(opened))
+    return (
+        per_day.join(days, "date_id")
+        .join(stores, "store_id")
+        .groupBy(
+            F.year(opened).cast("int").alias("opening_year"),
+            months.cast("int").alias("months_since_opening"),
+        )
+        .agg(
+            F.countDistinct("store_id").cast("bigint").alias("stores"),
+            F.sum("n").cast("bigint").alias("order_count"),
+            _resum("s", "total_sales"),
+        )
+    )
+
+
+def discount_rate_drift(star: Star) -> DataFrame:
+    """Per store and calendar month, the discount rate and its change from the store's previous month.
+
+    The rate is total discount over total order amount of the month (null when
+    the amount is null or zero); the previous month is the store's latest
+    earlier month with orders. Orders are reduced to one row per store and
+    month before the per-store window, so a window holds one row per month.
+    """
+    per_day = star.fact_orders.groupBy("store_id", "date_id").agg(
+        F.sum("discount_amount").alias("d"), F.sum("order_amount").alias("a")
+    )
+    days = F.broadcast(calendar(star.dim_date).select("date_id", "year", "month"))
+    monthly = (
+        per_day.join(days, "date_id")
+        .groupBy("store_id", "year", "month")
+        .agg(F.sum("d").alias("d"), F.sum("a").alias("a"))
+        .withColumn(
+            "discount_rate",
+            F.when(F.col("a") != 0, F.col("d").cast("double") / F.col("a").cast("double")),
+        )
+    )
+    prev = F.lag("discount_rate").over(Window.partitionBy("store_id").orderBy("year", "month"))
+    return monthly.select(
+        "store_id",
+        "year",
+        "month",
+        "discount_rate",
+        prev.alias("previous_rate"),
+    ).withColumn("rate_change", F.col("discount_rate") - F.col("previous_rate"))

@@ -32,3 +32,12 @@ def test_load_file_report_agrees_with_loads(spark, odd):
     bursts_rejected = jobs.split_burst_rejects(spark, odd).count()
     b = by_stage["bursts"]
     assert b.field_count + b.bad_value + b.overflow + b.too_long == bursts_rejected
+
+
+def test_cohort_and_drift_match_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        con = duck_connection(folder)
+        assert_matches(jobs.store_opening_cohort_sales(spark, folder), con,
+                       analytics_sql.STORE_OPENING_COHORT_SALES_SQL)
+        assert_matches(jobs.discount_rate_drift(spark, folder), con,
+                       analytics_sql.DISCOUNT_RATE_DRIFT_SQL)
