@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schema import Star
 
@@ -48,81 +47,65 @@ DECLARED_WIDTHS = {
     "dim_loyalty_program": {"program_name": 100, "program_tier": 50},
 }
 
-_CHECK = T.StructType([
-    T.StructField("constraint_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("bad_rows", T.LongType()),
-])
-
-
-def _pk_rows(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    name = f"{table}.{key}"
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null_key"),
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)
-        ).alias("duplicate_key"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(name).alias("constraint_name"), F.lit("null_key").alias("kind"),
-                         F.col("null_key").cast("bigint").alias("bad_rows")),
-                F.struct(F.lit(name).alias("constraint_name"), F.lit("duplicate_key").alias("kind"),
-                         F.col("duplicate_key").cast("bigint").alias("bad_rows")),
-            )
-        )
-    )
-
-
 def check_keys(star: Star) -> DataFrame:
     """Null and duplicate primary keys and orphan foreign keys, one row each.
 
-    The four fact foreign keys are checked in one scan of the fact: every row
-    is unpivoted into ``(column, value)`` pairs, which are counted per value
-    (map-side combined) before an anti-join with the parents' keys.
+    One aggregation answers all seventeen constraints. Each key column is
+    read once and turned into ``(constraint, role, value)`` items: a primary
+    key (role ``key``), a foreign key (role ``child``), and, for each foreign
+    key pointing at a table, that table's key again under the foreign key's
+    name (role ``parent``). Counting items per ``(constraint, value)``
+    combines map-side, so a hot value costs one row per task; a child value
+    whose group has no parent item is an orphan. No join is needed.
     """
+    spark = star.dim_date.sparkSession
     tables = star.tables()
-    parts = [_pk_rows(tables[t], t, k) for t, k in PRIMARY_KEYS]
-
-    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    items_of: dict[str, list] = {t: [] for t in tables}
+    for table, key in PRIMARY_KEYS:
+        items_of[table].append((f"{table}.{key}", "key", key))
     for child, col, parent, pkey in FOREIGN_KEYS:
-        by_child.setdefault(child, []).append((col, parent, pkey))
-    for child, refs in by_child.items():
-        pairs = tables[child].select(
-            F.explode(
-                F.array(*[
-                    F.struct(F.lit(f"{child}.{c}").alias("constraint_name"),
-                             F.col(c).cast("bigint").alias("v"))
-                    for c, _, _ in refs
-                ])
-            ).alias("p")
-        ).select("p.constraint_name", "p.v").filter(F.col("v").isNotNull())
-        counted = pairs.groupBy("constraint_name", "v").agg(F.count(F.lit(1)).alias("n"))
-        parents = reduce(
-            DataFrame.unionByName,
-            [
-                tables[p].select(
-                    F.lit(f"{child}.{c}").alias("constraint_name"),
-                    F.col(k).cast("bigint").alias("v"),
-                ).filter(F.col("v").isNotNull()).distinct()
-                for c, p, k in refs
-            ],
-        )
-        orphans = counted.join(parents, ["constraint_name", "v"], "left_anti").groupBy(
-            "constraint_name"
-        ).agg(F.sum("n").cast("bigint").alias("bad_rows"))
-        names = star.dim_date.sparkSession.createDataFrame(
-            [(f"{child}.{c}",) for c, _, _ in refs], "constraint_name string"
-        )
-        parts.append(
-            names.join(orphans, "constraint_name", "left").select(
-                "constraint_name",
-                F.lit("orphan").alias("kind"),
-                F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
-            )
+        name = f"{child}.{col}"
+        items_of[child].append((name, "child", col))
+        items_of[parent].append((name, "parent", pkey))
+    # One narrow projection per item; each reads only its own column.
+    parts = [
+        tables[table].select(
+            F.lit(n).alias("constraint_name"), F.lit(r).alias("role"), F.col(c).cast("bigint").alias("v")
         )
-    return reduce(DataFrame.unionByName, parts)
+        for table, items in items_of.items()
+        for n, r, c in items
+    ]
+    role = F.col("role")
+    per_value = reduce(DataFrame.unionByName, parts).groupBy("constraint_name", "v").agg(
+        F.sum((role == "key").cast("bigint")).alias("n_key"),
+        F.sum((role == "child").cast("bigint")).alias("n_child"),
+        F.sum((role == "parent").cast("bigint")).alias("n_parent"),
+    )
+    v = F.col("v")
+    totals = per_value.groupBy("constraint_name").agg(
+        F.sum(F.when(v.isNull(), F.col("n_key")).otherwise(0)).alias("null_key"),
+        F.sum(F.when(v.isNotNull() & (F.col("n_key") > 1), F.col("n_key")).otherwise(0)).alias(
+            "duplicate_key"
+        ),
+        F.sum(F.when(v.isNotNull() & (F.col("n_parent") == 0), F.col("n_child")).otherwise(0)).alias(
+            "orphan"
+        ),
+    )
+    found = totals.select(
+        "constraint_name",
+        F.inline(F.array(*[
+            F.struct(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("bad_rows"))
+            for k in ("null_key", "duplicate_key", "orphan")
+        ])),
+    )
+    names = spark.createDataFrame(
+        [(f"{t}.{k}", kind) for t, k in PRIMARY_KEYS for kind in ("null_key", "duplicate_key")]
+        + [(f"{c}.{col}", "orphan") for c, col, _, _ in FOREIGN_KEYS],
+        "constraint_name string, kind string",
+    )
+    return F.broadcast(names).join(found, ["constraint_name", "kind"], "left").select(
+        "constraint_name", "kind", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows")
+    )
 
 
 def check_widths(star: Star, overrides: dict[tuple[str, str], int] | None = None) -> DataFrame:
