@@ -2,7 +2,9 @@
 
 Sketch-based aggregates combine map-side: each task keeps one small sketch
 per group and only sketches are shuffled, so even a group holding a third of
-the fact costs one sketch per task rather than a hot partition.
+the fact costs one sketch per task rather than a hot partition. Where exact
+answers are as cheap (small groups, or few keys), they are returned instead;
+an exact answer always lies inside the error band.
 """
 
 from __future__ import annotations
@@ -12,25 +14,32 @@ from pyspark.sql import functions as F
 
 from ..schema import Star, calendar
 
-# HyperLogLog++ relative standard deviation: 1% keeps every group far inside
-# a 5% error band, and small groups are counted exactly by linear counting.
+# HyperLogLog++ relative standard deviation when a sketch is asked for: 1%
+# keeps every group far inside a 5% error band.
 DISTINCT_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_by_store_month(star: Star) -> DataFrame:
-    """Estimated distinct customers per store and calendar month."""
+def approx_distinct_customers_by_store_month(star: Star, rsd: float | None = None) -> DataFrame:
+    """Distinct customers per store and calendar month.
+
+    By default the count is exact: store-month groups hold hundreds to
+    thousands of customers, and a HyperLogLog++ sketch at 1% error keeps about
+    13 KB of registers per group in every task, far more than the distinct
+    ``(store, month, customer)`` triples it would summarise. The exact count
+    de-duplicates those triples map-side and shuffles at most one row per
+    triple per task. Pass ``rsd`` to use the sketch instead, which pays off
+    when single groups hold millions of distinct customers.
+    """
     days = F.broadcast(calendar(star.dim_date).select("date_id", "year", "month"))
-    return (
-        star.fact_orders.filter(F.col("customer_id").isNotNull())
-        .join(days, "date_id")
-        .groupBy("store_id", "year", "month")
-        .agg(
-            F.approx_count_distinct("customer_id", DISTINCT_RSD)
-            .cast("bigint")
-            .alias("distinct_customers")
-        )
+    rows = star.fact_orders.filter(F.col("customer_id").isNotNull()).join(days, "date_id")
+    if rsd is not None:
+        counted = F.approx_count_distinct("customer_id", rsd)
+    else:
+        counted = F.count_distinct("customer_id")
+    return rows.groupBy("store_id", "year", "month").agg(
+        counted.cast("bigint").alias("distinct_customers")
     )
 
 

@@ -1,4 +1,4 @@
-"""Plain SQL statements of customer scores and exact heavy hitters, for tests."""
+"""Plain SQL statements of customer scores, for tests."""
 
 CUSTOMER_RFM_SCORES_SQL = """
 WITH c AS (
@@ -13,10 +13,3 @@ SELECT customer_id, recency_days, frequency, monetary,
   CAST(6 - NTILE(5) OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS INTEGER) AS m_score
 FROM c
 """
-
-APPROX_HEAVY_HITTER_PRODUCTS_SQL = """
-WITH c AS (SELECT product_id, COUNT(*) AS est_count FROM fact_orders
-           WHERE product_id IS NOT NULL GROUP BY product_id)
-SELECT product_id, est_count FROM c
-WHERE est_count >= 0.001 * (SELECT SUM(est_count) FROM c)
-"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retailmart import jobs
 from retailmart.functions.dates import add_months
-from retailmart.operators import customers, customers_sql
+from retailmart.operators import approx_sql, customers, customers_sql
 from retailmart.schema import calendar, read_star
 
 from .oracle import assert_matches, duck_connection
@@ -63,11 +63,19 @@ def test_quantiles_rank_error(spark, folder):
             assert positions and min(abs(i - q * n) for i in positions) <= 0.01 * n + 1
 
 
+def test_distinct_customers_match_sql(spark, folder):
+    con = duck_connection(folder)
+    assert_matches(
+        jobs.approx_distinct_customers_by_store_month(spark, folder), con,
+        approx_sql.APPROX_DISTINCT_CUSTOMERS_BY_STORE_MONTH_SQL,
+    )
+
+
 def test_heavy_hitters(spark, folder):
     con = duck_connection(folder)
     assert_matches(
         jobs.approx_heavy_hitter_products(spark, folder), con,
-        customers_sql.APPROX_HEAVY_HITTER_PRODUCTS_SQL,
+        approx_sql.APPROX_HEAVY_HITTER_PRODUCTS_SQL,
     )
 
 
@@ -113,3 +121,16 @@ def test_forecast_shapes(spark, sf01):
     regions = {r.region for r in fc}
     assert len(fc) == 3 * len(regions)
     assert all(r.forecast_sales >= 0 and r.history_months > 0 for r in fc)
+
+
+def test_distinct_customers_sketch_within_band(spark, sf01):
+    from retailmart.operators import approx
+
+    star = read_star(spark, sf01)
+    exact = {(r.store_id, r.year, r.month): r.distinct_customers
+             for r in approx.approx_distinct_customers_by_store_month(star).collect()}
+    sketch = approx.approx_distinct_customers_by_store_month(star, rsd=approx.DISTINCT_RSD).collect()
+    assert len(sketch) == len(exact)
+    for r in sketch:
+        e = exact[(r.store_id, r.year, r.month)]
+        assert abs(r.distinct_customers - e) <= (1 if e < 20 else 0.05 * e)
