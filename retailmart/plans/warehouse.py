@@ -163,6 +163,35 @@ CSV_OPTIONS = {
 }
 
 
+def export_csv(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    mode: str = "errorifexists",
+) -> int:
+    """Write a DataFrame as CSV with a header line and no index column.
+
+    With ``partition_by`` each distinct value combination gets its own output
+    folder, and only the folders being written are replaced
+    (``mode="overwrite"`` with dynamic partition overwrite). The partition
+    columns are written from copies, so every file keeps all of the
+    DataFrame's own columns. Returns the number of rows written.
+    """
+    obs = Observation()
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer_df = out
+    names = []
+    for c in partition_by:
+        name = f"{c}_part"
+        writer_df = writer_df.withColumn(name, F.col(c))
+        names.append(name)
+    writer = writer_df.write.mode(mode).options(**CSV_OPTIONS)
+    if names:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*names)
+    writer.csv(path)
+    return int(obs.get.get("rows") or 0)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`export_star_csv` with its schema."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
@@ -175,13 +204,10 @@ def export_star_csv(star: Star, out_folder: str) -> DataFrame:
     doubled; nulls are empty fields. Returns the rows written per table.
     """
     spark = star.dim_date.sparkSession
-    counts = []
-    for name, df in star.tables().items():
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(
-            **CSV_OPTIONS
-        ).csv(f"{out_folder.rstrip('/')}/{name}")
-        counts.append((name, int(obs.get.get("rows") or 0)))
+    counts = [
+        (name, export_csv(df, f"{out_folder.rstrip('/')}/{name}"))
+        for name, df in star.tables().items()
+    ]
     return spark.createDataFrame(counts, _COUNTS)
 
 

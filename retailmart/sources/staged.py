@@ -176,6 +176,16 @@ def scan_staged_bursts(lines: DataFrame) -> DataFrame:
     return _positional(data_lines(lines, blank="empty"), range(1, 10))
 
 
+def scan_landing(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """Every CSV file under a landing folder as positional text fields ``c1..cn``.
+
+    Schema-on-read: no types, no load. The header line and empty lines are
+    left out; quoted fields are unquoted.
+    """
+    lines = read_landed_lines(spark, path)
+    return _positional(data_lines(lines, blank="empty"), range(1, n_fields + 1))
+
+
 def staged_project(
     lines: DataFrame, positions: Sequence[int] = (1, 2, 4), limit: int | None = None
 ) -> DataFrame:

@@ -46,3 +46,12 @@ def test_landing_folder_round_trip(spark):
     preview = staged.staged_project(got, positions=(1, 2), limit=1)
     assert preview.count() == 1 and preview.columns[-2:] == ["c1", "c2"]
     assert got.filter(F.col("line_no") == 1).count() == 2
+
+
+def test_scan_landing(spark):
+    # Made-up customer lines for the test.
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    with open(os.path.join(root, "customers_001_20240801.csv"), "w", encoding="utf-8") as fh:
+        fh.write("FirstName,LastName,DateOfBirth\nAda,\"Lo, Vel\",1990-01-02\n\nBo,,\n")
+    rows = staged.scan_landing(spark, root, 3).orderBy("line_no").collect()
+    assert [(r.c1, r.c2, r.c3) for r in rows] == [("Ada", "Lo, Vel", "1990-01-02"), ("Bo", None, None)]

@@ -148,3 +148,14 @@ def test_refresh_twice_gives_same_tables(spark, sf001, scratch):
     second = warehouse.refresh_warehouse(star, staged, db, q, location=os.path.join(scratch, db))
     assert {r.table_name: r.row_count for r in second.tables.collect()} == counts
     assert sorted(spark.table(f"{db}.fact_orders").collect()) == sorted(fact_before)
+
+
+def test_export_csv_partitions_keep_fields(spark, sf001):
+    star = read_star(spark, sf001)
+    out = tempfile.mkdtemp(prefix="run-export-")
+    some = star.dim_store.select("store_id", "store_type", "region")
+    n = warehouse.export_csv(some, out, partition_by=("store_type",), mode="overwrite")
+    assert n == some.count()
+    back = spark.read.option("header", "true").csv(out).drop("store_type_part")
+    assert sorted(back.columns) == sorted(some.columns)
+    assert back.count() == n
