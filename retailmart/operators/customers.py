@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +65,29 @@ def customer_rfm_scores(star: Star, as_of: str | dt.date = DEFAULT_AS_OF) -> Dat
     )
 
 
+def _scaled(cols: list[str], scaler_model) -> list[Column]:
+    """Standardised feature columns from a fitted scaler (0 where a feature is constant)."""
+    mean = scaler_model.mean.toArray().tolist()
+    std = scaler_model.std.toArray().tolist()
+    return [
+        ((F.col(c).cast("double") - F.lit(m)) / F.lit(sd)) if sd != 0 else F.lit(0.0)
+        for c, m, sd in zip(cols, mean, std)
+    ]
+
+
+def _nearest(scaled: list[Column], centres: list[list[float]]) -> Column:
+    """Index of the nearest centre (squared distance, first index on ties)."""
+    dist = [
+        sum(((x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(scaled, centre)), F.lit(0.0))
+        for centre in centres
+    ]
+    best = F.least(*dist) if len(dist) > 1 else dist[0]
+    pick = F.lit(None).cast("int")
+    for i in reversed(range(len(dist))):
+        pick = F.when(dist[i] == best, F.lit(i)).otherwise(pick)
+    return pick
+
+
 def customer_segments_kmeans(
     star: Star, as_of: str | dt.date = DEFAULT_AS_OF, k: int = 4, seed: int = 42
 ) -> DataFrame:
@@ -73,6 +95,8 @@ def customer_segments_kmeans(
 
     Iterates until the centres move less than the tolerance. Segments are
     numbered by their mean spend, largest first, so numbering is stable.
+    Customers are assigned with the fitted scaling and centres written as
+    column expressions, so scoring runs in generated JVM code.
     """
     feats = rfm_features(star, as_of).select(
         "customer_id",
@@ -80,11 +104,14 @@ def customer_segments_kmeans(
         "frequency",
         F.coalesce(F.col("monetary"), F.lit(0)).cast("double").alias("spend"),
     )
-    assembler = VectorAssembler(inputCols=["recency_days", "frequency", "spend"], outputCol="raw")
+    cols = ["recency_days", "frequency", "spend"]
+    assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
-    scored = model.transform(feats)
+    scaled = _scaled(cols, model.stages[1])
+    centres = [c.tolist() for c in model.stages[2].clusterCenters()]
+    scored = feats.withColumn("cluster", _nearest(scaled, centres))
     order = (
         scored.groupBy("cluster").agg(F.avg("spend").alias("_s")).orderBy(F.col("_s").desc()).collect()
     )
@@ -222,10 +249,18 @@ def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: i
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
-    scored = model.transform(churn_features(star, cutoff, activity))
+    # Score with the fitted scaling and coefficients as column expressions.
+    fitted = model.stages[2]
+    coef = fitted.coefficients.toArray().tolist()
+    margin = F.lit(float(fitted.intercept))
+    for x, w in zip(_scaled(CHURN_FEATURES, model.stages[1]), coef):
+        margin = margin + x * F.lit(float(w))
+    scored = churn_features(star, cutoff, activity).withColumn(
+        "churn_risk", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    )
     return scored.select(
         "customer_id",
-        vector_to_array("probability")[1].alias("churn_risk"),
+        "churn_risk",
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("spend").cast(SUM_MONEY).alias("monetary"),
