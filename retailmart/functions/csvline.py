@@ -104,11 +104,6 @@ def parse_int(text: Column, kind: str = "bigint") -> Column:
     return F.btrim(text, F.lit(WHITESPACE)).try_cast(kind)
 
 
-def is_bad_int(text: Column, kind: str = "bigint") -> Column:
-    """True for a non-null text that is not an integer fitting ``kind``."""
-    return text.isNotNull() & parse_int(text, kind).isNull()
-
-
 def parse_iso_date(text: Column) -> Column:
     """The date of a ``yyyy-MM-dd`` text, or null when it is not a real day."""
     t = F.btrim(text, F.lit(WHITESPACE))

@@ -9,7 +9,6 @@ and needs no single cursor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def key_range(spark: SparkSession, url: str, table: str, key: str, properties: dict) -> tuple[int, int]:
@@ -63,8 +62,3 @@ def write_extract_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """Databases often return upper-case names; the warehouse uses lower case."""
-    return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])

@@ -159,3 +159,27 @@ def test_export_csv_partitions_keep_fields(spark, sf001):
     back = spark.read.option("header", "true").csv(out).drop("store_type_part")
     assert sorted(back.columns) == sorted(some.columns)
     assert back.count() == n
+
+
+def test_write_load_appends_and_quarantines(spark, odd):
+    from retailmart.schema import FACT_COLUMNS
+    from retailmart.sources.jdbc import write_extract_csv
+
+    lines = read_staged(spark, odd, "staged_burst_lines")
+    fact = read_star(spark, odd).fact_orders
+    result = load.load_store_bursts(lines, fact)
+    out = tempfile.mkdtemp(prefix="run-load-")
+    target, quarantine = os.path.join(out, "fact"), os.path.join(out, "quarantine")
+    fact.write.parquet(target)
+    load.write_load(result, target, quarantine, list(FACT_COLUMNS))
+    grown = spark.read.parquet(target)
+    assert grown.count() == fact.count() + result.rows.count()
+    assert grown.select("order_id").distinct().count() == grown.count()
+    assert spark.read.parquet(quarantine).count() == result.rejects.count()
+    report = result.report.agg(F.sum("data_lines"), F.sum("accepted")).first()
+    assert report[1] == result.rows.count()
+    extract = os.path.join(out, "loyalty_csv")
+    programs = read_star(spark, odd).dim_loyalty_program
+    write_extract_csv(programs, extract)
+    back = spark.read.option("header", "true").schema(programs.schema).csv(extract)
+    assert _same(back, programs)
