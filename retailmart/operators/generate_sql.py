@@ -22,3 +22,62 @@ SELECT date_id, date, CAST(day_of_week AS INTEGER) AS day_of_week, CAST(month AS
   quarter, year, is_weekend
 FROM dim_date
 """
+
+# A draw in lo..hi is lo + h % (hi - lo + 1), h the first eight hex digits of
+# md5('<seed>:<salt>:<key>'); rates are drawn in basis points.
+GENERATE_ORDERS_SQL = """
+WITH days AS (
+  SELECT date_id, ROW_NUMBER() OVER (ORDER BY date) AS idx
+  FROM dim_date WHERE date >= DATE '2014-01-01' AND date < DATE '2024-07-20'),
+k AS (SELECT COUNT(*) AS k FROM days),
+ids AS (SELECT CAST(ROW_NUMBER() OVER () AS BIGINT) AS order_id FROM fact_orders),
+h AS (
+  SELECT order_id,
+    1 + ('0x' || substr(md5('42:day:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT k FROM k) AS day_idx,
+    1 + ('0x' || substr(md5('42:product:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 1000 AS product_id,
+    1 + ('0x' || substr(md5('42:store:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 100 AS store_id,
+    1 + ('0x' || substr(md5('42:customer:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 1000 AS customer_id,
+    1 + ('0x' || substr(md5('42:quantity:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 20 AS quantity_ordered,
+    CAST(100 + ('0x' || substr(md5('42:amount:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 901 AS DECIMAL(10,2))
+      AS order_amount,
+    CAST((200 + ('0x' || substr(md5('42:discount:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 1300) / 10000.0
+      AS DECIMAL(6,4)) AS dr,
+    CAST((500 + ('0x' || substr(md5('42:shipping:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT % 1000) / 10000.0
+      AS DECIMAL(6,4)) AS sr
+  FROM ids),
+m AS (
+  SELECT h.*, d.date_id, CAST(ROUND(order_amount * dr, 2) AS DECIMAL(10,2)) AS disc,
+    CAST(ROUND(order_amount * sr, 2) AS DECIMAL(10,2)) AS ship
+  FROM h JOIN days d ON d.idx = h.day_idx)
+SELECT order_id, CAST(date_id AS INTEGER) AS date_id, product_id, store_id, customer_id, quantity_ordered,
+  order_amount, disc AS discount_amount, ship AS shipping_cost,
+  CAST(order_amount - disc - ship AS DECIMAL(10,2)) AS total_amount
+FROM m
+"""
+
+GENERATE_STORE_BURSTS_SQL = """
+WITH stores AS (
+  SELECT s.range AS store_id,
+    100 + ('0x' || substr(md5('42:burst_size:' || CAST(s.range AS VARCHAR)), 1, 8))::BIGINT % 900 AS n
+  FROM range(1, 101) s),
+rows AS (
+  SELECT store_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS line_no FROM stores),
+h AS (
+  SELECT store_id, line_no, CAST(store_id AS VARCHAR) || '-' || CAST(line_no AS VARCHAR) AS k FROM rows),
+v AS (
+  SELECT store_id, line_no,
+    1 + ('0x' || substr(md5('42:burst_product:' || k), 1, 8))::BIGINT % 1000 AS product_id,
+    1 + ('0x' || substr(md5('42:burst_customer:' || k), 1, 8))::BIGINT % 1000 AS customer_id,
+    1 + ('0x' || substr(md5('42:burst_quantity:' || k), 1, 8))::BIGINT % 20 AS quantity_ordered,
+    CAST(100 + ('0x' || substr(md5('42:burst_amount:' || k), 1, 8))::BIGINT % 900 AS DECIMAL(10,2)) AS order_amount,
+    CAST((200 + ('0x' || substr(md5('42:discount:' || k), 1, 8))::BIGINT % 1300) / 10000.0 AS DECIMAL(6,4)) AS dr,
+    CAST((500 + ('0x' || substr(md5('42:shipping:' || k), 1, 8))::BIGINT % 1000) / 10000.0 AS DECIMAL(6,4)) AS sr
+  FROM h),
+m AS (
+  SELECT v.*, CAST(ROUND(order_amount * dr, 2) AS DECIMAL(10,2)) AS disc,
+    CAST(ROUND(order_amount * sr, 2) AS DECIMAL(10,2)) AS ship FROM v)
+SELECT store_id, line_no, (SELECT date_id FROM dim_date WHERE date = DATE '2024-07-28') AS date_id,
+  product_id, customer_id, quantity_ordered, order_amount, disc AS discount_amount, ship AS shipping_cost,
+  CAST(order_amount - disc - ship AS DECIMAL(10,2)) AS total_amount
+FROM m
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("repair_pre_opening_orders", repairs_sql.REPAIR_PRE_OPENING_ORDERS_SQL),
     ("derive_order_amounts", generate_sql.DERIVE_ORDER_AMOUNTS_SQL),
     ("build_dim_date", generate_sql.BUILD_DIM_DATE_SQL),
+    ("generate_orders", generate_sql.GENERATE_ORDERS_SQL),
+    ("generate_store_bursts", generate_sql.GENERATE_STORE_BURSTS_SQL),
     ("list_staged_files", staged_sql.LIST_STAGED_FILES_SQL),
     ("late_burst_files", staged_sql.LATE_BURST_FILES_SQL),
 ]
