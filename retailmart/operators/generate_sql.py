@@ -81,3 +81,31 @@ SELECT store_id, line_no, (SELECT date_id FROM dim_date WHERE date = DATE '2024-
   CAST(order_amount - disc - ship AS DECIMAL(10,2)) AS total_amount
 FROM m
 """
+
+GENERATE_PRODUCTS_SQL = """
+WITH names AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT product_name AS value FROM dim_product
+        WHERE product_name IS NOT NULL AND length(product_name) > 0)),
+cats AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT category AS value FROM dim_product WHERE category IS NOT NULL AND length(category) > 0)),
+brands AS (
+  SELECT brand, ROW_NUMBER() OVER (ORDER BY n DESC, brand) AS idx
+  FROM (SELECT brand, COUNT(*) AS n FROM dim_product WHERE brand IS NOT NULL GROUP BY brand)
+  QUALIFY idx <= 5),
+ids AS (SELECT CAST(ROW_NUMBER() OVER () AS BIGINT) AS product_id FROM dim_product),
+h AS (
+  SELECT product_id,
+    1 + ('0x' || substr(md5('42:product_name:' || CAST(product_id AS VARCHAR)), 1, 8))::BIGINT
+        % (SELECT COUNT(*) FROM names) AS name_idx,
+    1 + ('0x' || substr(md5('42:category:' || CAST(product_id AS VARCHAR)), 1, 8))::BIGINT
+        % (SELECT COUNT(*) FROM cats) AS cat_idx,
+    1 + ('0x' || substr(md5('42:brand:' || CAST(product_id AS VARCHAR)), 1, 8))::BIGINT
+        % (SELECT COUNT(*) FROM brands) AS brand_idx,
+    CAST(100 + ('0x' || substr(md5('42:price:' || CAST(product_id AS VARCHAR)), 1, 8))::BIGINT % 901
+         AS DECIMAL(10,2)) AS unit_price
+  FROM ids)
+SELECT h.product_id, n.value AS product_name, c.value AS category, b.brand, h.unit_price
+FROM h JOIN names n ON n.idx = h.name_idx JOIN cats c ON c.idx = h.cat_idx JOIN brands b ON b.idx = h.brand_idx
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("build_dim_date", generate_sql.BUILD_DIM_DATE_SQL),
     ("generate_orders", generate_sql.GENERATE_ORDERS_SQL),
     ("generate_store_bursts", generate_sql.GENERATE_STORE_BURSTS_SQL),
+    ("generate_products", generate_sql.GENERATE_PRODUCTS_SQL),
     ("list_staged_files", staged_sql.LIST_STAGED_FILES_SQL),
     ("late_burst_files", staged_sql.LATE_BURST_FILES_SQL),
 ]
