@@ -11,6 +11,7 @@ broadcasts when the list is small and shuffles when it is not.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -359,12 +360,14 @@ def write_store_burst_files(bursts: DataFrame, out_folder: str, day: str | dt.da
     """Write one CSV per store, ``Store_<n>_<yyyyMMdd>.csv``, with the landing header.
 
     Each store's rows, led by a header row, go to one task and so to one part
-    file in the store's folder; the driver then renames each part file to the
-    store's file name, a metadata operation that moves no data.
+    file in a staging folder of this run; the driver then renames each part
+    file to the store's file name, a metadata operation that moves no data,
+    and removes the staging folder it made. An existing file of the same name
+    is never replaced.
     """
     spark = bursts.sparkSession
     stamp = to_date(day).strftime("%Y%m%d")
-    staging = f"{out_folder.rstrip('/')}/_staging_{stamp}"
+    staging = f"{out_folder.rstrip('/')}/_staging_{stamp}_{uuid.uuid4().hex[:8]}"
     fields = (
         "date_id", "product_id", "store_id", "customer_id", "quantity_ordered",
         "order_amount", "discount_amount", "shipping_cost", "total_amount",
@@ -382,7 +385,7 @@ def write_store_burst_files(bursts: DataFrame, out_folder: str, day: str | dt.da
         .repartition("_store")
         .sortWithinPartitions("_store", "_line")
         .select("_store", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("_store")
         .text(staging)
     )
@@ -402,7 +405,7 @@ def write_store_burst_files(bursts: DataFrame, out_folder: str, day: str | dt.da
             raise RuntimeError(f"expected one part file in {name}, found {len(parts)}")
         target = path(f"{out_folder.rstrip('/')}/Store_{name.split('=', 1)[1]}_{stamp}.csv")
         if fs.exists(target):
-            fs.delete(target, False)
+            raise FileExistsError(f"{target} already exists; write a day's files to a new folder")
         fs.rename(parts[0], target)
         written.append(target.toString())
     fs.delete(root, True)

@@ -8,6 +8,7 @@ the write itself, so reporting costs no second pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -275,7 +276,8 @@ def refresh_warehouse(
     1. Each file set's latest landings are loaded by its own rules; customers,
        stores, products and orders get consecutive ids after the largest id.
        The loyalty table is rebuilt from the accepted loyalty extract.
-    2. Rejected lines of every file set go to ``<quarantine_folder>/<set>``.
+    2. Rejected lines of every file set go to
+       ``<quarantine_folder>/run=<time>-<id>/<set>``, a new folder per run.
     3. Repairs run in order on the grown tables: reset store openings, move
        stores 91..100, repair pre-opening orders, raise under-age birth dates.
     4. The six tables are written to ``database``, replacing earlier ones.
@@ -291,14 +293,15 @@ def refresh_warehouse(
     burst = load.load_store_bursts(staged["staged_burst_lines"], star.fact_orders)
     loyal = load.load_loyalty_file(staged["staged_loyalty_lines"])
 
-    q = quarantine_folder.rstrip("/")
+    # Each run quarantines into its own new folder; earlier runs' rejects stay.
+    q = f"{quarantine_folder.rstrip('/')}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     steps = []
     for label, res in (
         ("customers", cust), ("stores", stor), ("products", prod),
         ("bursts", burst), ("loyalty", loyal),
     ):
         obs = Observation()
-        res.rejects.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        res.rejects.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
             f"{q}/{label}"
         )
         steps.append([label, int(obs.get.get("n") or 0)])

@@ -52,10 +52,10 @@ def extract_table(
     )
 
 
-def write_extract_csv(df: DataFrame, path: str) -> None:
+def write_extract_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an extract as CSV with a header line and no index column."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
