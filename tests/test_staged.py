@@ -200,3 +200,63 @@ def test_dimension_loads(spark, folder, job, table, dim, key, kinds):
         start = max(x[key] for x in ids) + 1
         expect = [(r["file_name"], r["line_no"], start + i, *v) for i, (r, v) in enumerate(good)]
     assert _norm(_collect(getattr(jobs, job)(spark, folder))) == _norm(expect)
+
+
+def test_staged_customer_tiers(spark, folder):
+    cust, loy = [], []
+    for name, out in (("staged_customer_lines", cust), ("staged_loyalty_lines", loy)):
+        for r in ref.read_lines(folder, name):
+            t = ref.strip_cr(r["line"])
+            if r["line_no"] > 1 and t != "":
+                out.append((r, ref.fields(t, trim=False)))
+    expect = []
+    for r, f in cust:
+        k = f[11] if len(f) >= 12 else None
+        for lr, lf in loy:
+            if k is not None and lf and lf[0] == k:
+                expect.append((r["file_name"], r["line_no"], _micros(r["landed_at"]), f[0],
+                               lf[2] if len(lf) >= 3 else None, lr["file_name"], _micros(lr["landed_at"])))
+    assert _norm(_collect(jobs.staged_customer_tiers(spark, folder))) == _norm(expect)
+
+
+def test_new_customers_numbered_in_file_order(spark, folder):
+    from retailmart.operators import load
+    from retailmart.sources.staged import read_staged
+
+    rows = ref.read_lines(folder, "staged_customer_lines")
+    good = []
+    for r in ref.load_data_lines(rows):
+        reason, _ = ref.customer_judge(r["text"])
+        if reason is None:
+            good.append(r)
+    good.sort(key=lambda r: (r["landed_at"], r["file_name"], r["line_no"]))
+    min_id = 5
+    expect = []
+    for i, r in enumerate(good, start=1):
+        if i > min_id:
+            f = ref.fields(r["text"], trim=False)
+            expect.append((i, f[0], f[1], f[3], f[4], f[5]))
+    lines = read_staged(spark, folder, "staged_customer_lines")
+    got = _collect(load.staged_new_customers_above_id(lines, min_id=min_id))
+    assert _norm(got) == _norm(expect)
+
+
+def test_region_category_sales_with_bursts(spark, folder):
+    import duckdb
+
+    rows = ref.read_lines(folder, "staged_burst_lines")
+    good, _ = ref.burst_load(rows, 1)
+    con = duckdb.connect()
+    for t in ("fact_orders", "dim_date", "dim_store", "dim_product"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute("CREATE TABLE burst (date_id INTEGER, product_id BIGINT, store_id BIGINT, total_amount DECIMAL(10,2))")
+    con.executemany("INSERT INTO burst VALUES (?, ?, ?, ?)", [(g[3], g[4], g[5], g[11]) for g in good])
+    expect = con.sql("""
+        WITH o AS (SELECT date_id, product_id, store_id, total_amount FROM fact_orders
+                   UNION ALL SELECT date_id, product_id, store_id, total_amount FROM burst)
+        SELECT s.region, p.category, CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS total_sales
+        FROM o JOIN dim_date d ON o.date_id = d.date_id JOIN dim_store s ON o.store_id = s.store_id
+        JOIN dim_product p ON o.product_id = p.product_id
+        WHERE d.date >= DATE '2023-11-17' GROUP BY 1, 2""").fetchall()
+    got = _collect(jobs.region_category_sales_with_bursts(spark, folder))
+    assert _norm(got) == _norm([tuple(r) for r in expect])
