@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ids import broadcast_if_small, materialize_counted
 from ..schema import Star
 
 PRIMARY_KEYS = (
@@ -166,7 +167,9 @@ def find_repeated_orders(fact: DataFrame) -> DataFrame:
 
     Groups of alike rows (null equal to null) are found by aggregation, which
     combines map-side, so even one group holding a third of the fact never
-    lands in one task; only groups of two or more rows join back.
+    lands in one task; only groups of two or more rows join back, by
+    broadcast when their counted number is small and by a skew-aware shuffle
+    join otherwise.
     """
     groups = (
         fact.groupBy(*ORDER_CONTENT)
@@ -174,7 +177,10 @@ def find_repeated_orders(fact: DataFrame) -> DataFrame:
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
-    g = groups.alias("g")
+    # Groups with repeats are usually few: counted once, they are broadcast
+    # so the fact is not shuffled a second time; many groups join by shuffle.
+    groups, n_groups = materialize_counted(groups, "repeated-groups")
+    g = broadcast_if_small(groups, n_groups).alias("g")
     f = fact.alias("f")
     cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}")) for c in ORDER_CONTENT]
     return (
@@ -190,7 +196,11 @@ def email_key(email):
 
 
 def find_duplicate_customers(customers: DataFrame) -> DataFrame:
-    """Customers registered again under a new id, matched on their e-mail."""
+    """Customers registered again under a new id, matched on their e-mail.
+
+    E-mails shared by two or more customers are found by aggregation and
+    counted; when few, they are broadcast back to the customers.
+    """
     keyed = customers.select("customer_id", email_key(F.col("email")).alias("k")).filter(
         F.col("k").isNotNull() & (F.length("k") > 0)
     )
@@ -200,8 +210,9 @@ def find_duplicate_customers(customers: DataFrame) -> DataFrame:
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
+    firsts, n_keys = materialize_counted(firsts, "repeated-emails")
     return (
-        keyed.join(firsts, "k")
+        keyed.join(broadcast_if_small(firsts, n_keys), "k")
         .filter(F.col("customer_id") != F.col("same_as_customer_id"))
         .select("customer_id", "same_as_customer_id")
     )
