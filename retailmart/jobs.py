@@ -367,7 +367,11 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return generate.generate_store_bursts(read_table(spark, folder, "dim_date"), "2024-07-28")
+    """One day of per-store orders for every store of the warehouse (at least 100)."""
+    stores = max(100, read_table(spark, folder, "dim_store").count())
+    return generate.generate_store_bursts(
+        read_table(spark, folder, "dim_date"), "2024-07-28", stores=stores
+    )
 
 
 def derive_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
