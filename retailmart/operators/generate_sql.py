@@ -56,10 +56,12 @@ FROM m
 """
 
 GENERATE_STORE_BURSTS_SQL = """
-WITH stores AS (
-  SELECT s.range AS store_id,
-    100 + ('0x' || substr(md5('42:burst_size:' || CAST(s.range AS VARCHAR)), 1, 8))::BIGINT % 900 AS n
-  FROM range(1, 101) s),
+WITH c AS (SELECT GREATEST(100, COUNT(*)) AS stores FROM dim_store),
+ids AS (SELECT unnest(range(1, c.stores + 1)) AS store_id FROM c),
+stores AS (
+  SELECT store_id,
+    100 + ('0x' || substr(md5('42:burst_size:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 900 AS n
+  FROM ids),
 rows AS (
   SELECT store_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS line_no FROM stores),
 h AS (
