@@ -111,3 +111,30 @@ h AS (
 SELECT h.product_id, n.value AS product_name, c.value AS category, b.brand, h.unit_price
 FROM h JOIN names n ON n.idx = h.name_idx JOIN cats c ON c.idx = h.cat_idx JOIN brands b ON b.idx = h.brand_idx
 """
+
+GENERATE_STORES_SQL = """
+WITH cities AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT city AS value FROM dim_store WHERE city IS NOT NULL AND length(city) > 0)),
+states AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT state AS value FROM dim_store WHERE state IS NOT NULL AND length(state) > 0)),
+ids AS (SELECT CAST(ROW_NUMBER() OVER () AS BIGINT) AS store_id FROM dim_store),
+h AS (
+  SELECT store_id,
+    1 + ('0x' || substr(md5('42:city:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM cities) AS city_idx,
+    1 + ('0x' || substr(md5('42:state:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM states) AS state_idx,
+    'The ' || ['Bright', 'Golden', 'Silver', 'Quiet', 'Rapid', 'Lucky', 'Humble', 'Royal', 'Sunny', 'Urban', 'Rustic', 'Modern', 'Friendly', 'Grand', 'Little', 'Nimble'][1 + ('0x' || substr(md5('42:adj:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 16]
+      || ' ' || ['Market', 'Corner', 'Emporium', 'Depot', 'Bazaar', 'Outpost', 'Exchange', 'Arcade', 'Gallery', 'Pantry', 'Hub', 'Store', 'Shop', 'Trading Post'][1 + ('0x' || substr(md5('42:noun:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 14] AS store_name,
+    ['Outlet', 'Flagship', 'Warehouse', 'Express'][1 + ('0x' || substr(md5('42:type:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 4] AS store_type,
+    CAST(DATE '2014-01-01' + CAST(('0x' || substr(md5('42:open:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 4018 AS INTEGER) AS DATE) AS store_opening_date,
+    regexp_replace(CAST(1 + ('0x' || substr(md5('42:house:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 9999 AS VARCHAR) || ' '
+      || ['Bright', 'Golden', 'Silver', 'Quiet', 'Rapid', 'Lucky', 'Humble', 'Royal', 'Sunny', 'Urban', 'Rustic', 'Modern', 'Friendly', 'Grand', 'Little', 'Nimble'][1 + ('0x' || substr(md5('42:street_name:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 16] || ' '
+      || ['Street', 'Avenue', 'Road', 'Lane', 'Court', 'Row', 'Crescent'][1 + ('0x' || substr(md5('42:street:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 7], '[,\\r\\n]+', ' ', 'g') AS address,
+    ['North', 'South', 'East', 'West'][1 + ('0x' || substr(md5('42:region:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 4] AS region,
+    ['Avery', 'Blake', 'Casey', 'Devon', 'Emery', 'Finley', 'Harper', 'Jordan', 'Kendall', 'Logan', 'Morgan', 'Parker', 'Quinn', 'Riley', 'Sawyer', 'Taylor'][1 + ('0x' || substr(md5('42:manager:' || CAST(store_id AS VARCHAR)), 1, 8))::BIGINT % 16] AS manager_name
+  FROM ids)
+SELECT h.store_id, h.store_name, h.store_type, h.store_opening_date, h.address,
+  c.value AS city, s.value AS state, h.region, h.manager_name
+FROM h JOIN cities c ON c.idx = h.city_idx JOIN states s ON s.idx = h.state_idx
+"""
