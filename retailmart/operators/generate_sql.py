@@ -138,3 +138,49 @@ SELECT h.store_id, h.store_name, h.store_type, h.store_opening_date, h.address,
   c.value AS city, s.value AS state, h.region, h.manager_name
 FROM h JOIN cities c ON c.idx = h.city_idx JOIN states s ON s.idx = h.state_idx
 """
+
+GENERATE_CUSTOMERS_SQL = """
+WITH first_names AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT first_name AS value FROM dim_customer WHERE first_name IS NOT NULL AND length(first_name) > 0)),
+last_names AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT last_name AS value FROM dim_customer WHERE last_name IS NOT NULL AND length(last_name) > 0)),
+citys AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT city AS value FROM dim_customer WHERE city IS NOT NULL AND length(city) > 0)),
+states AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT state AS value FROM dim_customer WHERE state IS NOT NULL AND length(state) > 0)),
+countrys AS (
+  SELECT value, ROW_NUMBER() OVER (ORDER BY value) AS idx
+  FROM (SELECT DISTINCT country AS value FROM dim_customer WHERE country IS NOT NULL AND length(country) > 0)),
+ids AS (SELECT CAST(ROW_NUMBER() OVER () AS BIGINT) AS customer_id FROM dim_customer),
+h AS (
+  SELECT customer_id,
+    1 + ('0x' || substr(md5('42:first_name:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM first_names) AS first_name_idx,
+    1 + ('0x' || substr(md5('42:last_name:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM last_names) AS last_name_idx,
+    1 + ('0x' || substr(md5('42:city:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM citys) AS city_idx,
+    1 + ('0x' || substr(md5('42:state:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM states) AS state_idx,
+    1 + ('0x' || substr(md5('42:country:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % (SELECT COUNT(*) FROM countrys) AS country_idx,
+    ['M', 'F', 'Others', 'Not Specified'][1 + ('0x' || substr(md5('42:gender:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 4] AS gender,
+    CAST(DATE '1933-11-18' + CAST(('0x' || substr(md5('42:dob:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 26663 AS INTEGER) AS DATE) AS date_of_birth,
+    printf('(555) %04d-%04d', ('0x' || substr(md5('42:phone1:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 10000, ('0x' || substr(md5('42:phone2:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 10000) AS phone_number,
+    CAST(1 + ('0x' || substr(md5('42:house:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 9999 AS VARCHAR) AS house,
+    ['Street', 'Avenue', 'Road', 'Lane', 'Court', 'Row', 'Crescent'][1 + ('0x' || substr(md5('42:street:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 7] AS street,
+    CAST(1 + ('0x' || substr(md5('42:apt:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 999 AS VARCHAR) AS apt,
+    lpad(CAST(('0x' || substr(md5('42:postal:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 100000 AS VARCHAR), 5, '0') AS postal_code,
+    1 + ('0x' || substr(md5('42:loyalty:' || CAST(customer_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS loyalty_program_id
+  FROM ids),
+j AS (
+  SELECT h.*, f.value AS first_name, l.value AS last_name, c.value AS city, s.value AS state, k.value AS country
+  FROM h JOIN first_names f ON f.idx = h.first_name_idx JOIN last_names l ON l.idx = h.last_name_idx
+  JOIN citys c ON c.idx = h.city_idx JOIN states s ON s.idx = h.state_idx JOIN countrys k ON k.idx = h.country_idx)
+SELECT customer_id, first_name, last_name, gender, date_of_birth,
+  lower(regexp_replace(first_name, '[^\\p{L}\\p{N}]+', '', 'g')) || '.'
+    || lower(regexp_replace(last_name, '[^\\p{L}\\p{N}]+', '', 'g')) || CAST(customer_id AS VARCHAR) || '@example.com' AS email,
+  phone_number,
+  regexp_replace(concat_ws(' ', house, last_name, street, 'Apt.', apt, city), '[,\\r\\n]+', ' ', 'g') AS address,
+  regexp_replace(city, '[,\\r\\n]+', ' ', 'g') AS city, state, postal_code, country, loyalty_program_id
+FROM j
+"""

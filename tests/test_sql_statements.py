@@ -26,6 +26,7 @@ CASES = [
     ("generate_store_bursts", generate_sql.GENERATE_STORE_BURSTS_SQL),
     ("generate_products", generate_sql.GENERATE_PRODUCTS_SQL),
     ("generate_stores", generate_sql.GENERATE_STORES_SQL),
+    ("generate_customers", generate_sql.GENERATE_CUSTOMERS_SQL),
     ("list_staged_files", staged_sql.LIST_STAGED_FILES_SQL),
     ("late_burst_files", staged_sql.LATE_BURST_FILES_SQL),
 ]
