@@ -73,7 +73,7 @@ def with_fields(df: DataFrame, text: Column, trim: bool = False, name: str = "_f
     The array comes out of a one-element generator. Filters on values derived
     from it (for example "line accepted") are then evaluated above the
     generator; were it a plain projection, predicate pushdown would copy the
-    whole split into every reference inside the filter and split each line
+    whole split into every use inside the filter and split each line
     many times over.
     """
     return df.select("*", F.inline(F.array(F.struct(fields(text, trim).alias(name)))))

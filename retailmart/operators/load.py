@@ -1,7 +1,7 @@
 """Loads of landed CSV files into typed warehouse rows, with rejects.
 
 Each file set has a :class:`FileSpec`: its fields by position, each with a
-kind (text with a width, integer, ISO date, money) . A line is judged in a
+kind (text with a width, integer, ISO date, money). A line is checked in a
 fixed order and gets at most one reason:
 
 * ``field_count`` - not exactly the expected number of fields;
@@ -114,7 +114,7 @@ LOYALTY_SPEC = FileSpec(
 
 
 def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
-    """Judge and type data lines (with a ``text`` column) against a spec.
+    """Check and type data lines (with a ``text`` column) against a spec.
 
     Adds ``reason`` (null for accepted lines) and one typed column per field.
     """
@@ -213,7 +213,7 @@ class LoadResult:
 
 
 def parse_bursts(lines: DataFrame) -> DataFrame:
-    """Judge per-store order lines; the store comes from the file name.
+    """Check per-store order lines; the store comes from the file name.
 
     The store field inside the file is checked as an integer but otherwise
     ignored: many files carry the flagship store's id whatever store they

@@ -116,7 +116,7 @@ def new_files(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:
-    """Judge every data line of the given files by the burst load's rules."""
+    """Check every data line of the given files against the burst load's rules."""
     lines = data_lines(file_lines(files), blank="trim")
     return load.parse_bursts(lines)
 

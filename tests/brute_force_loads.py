@@ -134,7 +134,7 @@ def as_date(v: str | None):
         return None, True
 
 
-def burst_judge(text: str):
+def classify_burst(text: str):
     f = fields(text, trim=True)
     if len(f) != 9:
         return "field_count", None
@@ -163,7 +163,7 @@ def store_of(name: str):
 CUSTOMER_WIDTHS = {1: 100, 2: 300, 3: 50, 5: 100, 6: 300, 7: 900, 8: 100, 9: 100, 10: 100, 11: 100}
 
 
-def customer_judge(text: str):
+def classify_customer(text: str):
     f = fields(text, trim=False)
     if len(f) != 12:
         return "field_count", None
@@ -180,7 +180,7 @@ def customer_judge(text: str):
 def burst_load(rows: list[dict], start: int):
     good, bad = [], []
     for r in load_data_lines(rows):
-        reason, vals = burst_judge(r["text"])
+        reason, vals = classify_burst(r["text"])
         if reason:
             bad.append((r["file_name"], r["line_no"], r["line"], reason))
         else:
@@ -193,7 +193,7 @@ def burst_load(rows: list[dict], start: int):
     return out, bad
 
 
-def judge(text: str, kinds: list[tuple[str, int | None]], trim: bool):
+def classify_line(text: str, kinds: list[tuple[str, int | None]], trim: bool):
     """Generic rule: field count, then bad values, then overflow, then too long."""
     f = fields(text, trim=trim)
     if len(f) != len(kinds):

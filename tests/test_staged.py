@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailmart import jobs
 from retailmart.functions import csvline
 
-from . import reference_loads as ref
+from . import brute_force_loads as ref
 
 
 def _norm(rows):
@@ -110,7 +110,7 @@ def test_customer_load_and_rejects(spark, folder):
     start = max(r["customer_id"] for r in dim) + 1
     good, bad = [], []
     for r in ref.load_data_lines(rows):
-        reason, vals = ref.customer_judge(r["text"])
+        reason, vals = ref.classify_customer(r["text"])
         if reason:
             bad.append((r["file_name"], r["line_no"], r["line"], reason))
         else:
@@ -189,7 +189,7 @@ def test_dimension_loads(spark, folder, job, table, dim, key, kinds):
     rows = ref.read_lines(folder, table)
     good = []
     for r in ref.load_data_lines(rows):
-        reason, vals = ref.judge(r["text"], kinds, trim=False)
+        reason, vals = ref.classify_line(r["text"], kinds, trim=False)
         if reason is None:
             good.append((r, vals))
     good.sort(key=lambda x: (x[0]["landed_at"], x[0]["file_name"], x[0]["line_no"]))
@@ -226,7 +226,7 @@ def test_new_customers_numbered_in_file_order(spark, folder):
     rows = ref.read_lines(folder, "staged_customer_lines")
     good = []
     for r in ref.load_data_lines(rows):
-        reason, _ = ref.customer_judge(r["text"])
+        reason, _ = ref.classify_customer(r["text"])
         if reason is None:
             good.append(r)
     good.sort(key=lambda r: (r["landed_at"], r["file_name"], r["line_no"]))
