@@ -38,3 +38,19 @@ def test_fact_scan_prunes_columns(spark, sf001):
     assert fact_scans
     for line in fact_scans:
         assert "total_amount" not in line and "customer_id" not in line
+
+
+@pytest.mark.parametrize("name", [
+    "region_category_sales", "top_brands", "manager_revenue", "store_average_order",
+    "loyalty_program_sales", "daily_store_sales", "monthly_sales_by_year",
+])
+def test_fact_is_aggregated_before_its_first_shuffle(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "fact_orders" in line)
+    # Walking up from the fact scan, a partial aggregate comes before any exchange.
+    above = lines[:scan][::-1]
+    first_exchange = next(i for i, line in enumerate(above) if "Exchange" in line and "Broadcast" not in line)
+    partial = next(i for i, line in enumerate(above) if "HashAggregate" in line and "partial_" in line)
+    assert partial < first_exchange
