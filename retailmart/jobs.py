@@ -426,3 +426,7 @@ def store_opening_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.discount_rate_drift(read_star(spark, folder))
+
+
+def customer_first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_first_purchase_cohorts(read_star(spark, folder))

@@ -671,3 +671,30 @@ def discount_rate_drift(star: Star) -> DataFrame:
         "discount_rate",
         prev.alias("previous_rate"),
     ).withColumn("rate_change", F.col("discount_rate") - F.col("previous_rate"))
+
+
+def customer_first_purchase_cohorts(star: Star) -> DataFrame:
+    """Customers by month of first order, and how many order again in each later month.
+
+    Orders are reduced to distinct customer-months (calendar days only, known
+    customer ids), so each customer contributes at most one row per month; the
+    first month comes from a per-customer aggregate joined back on the
+    customer. ``months_since_first`` is 0 for the cohort month itself.
+    """
+    days = F.broadcast(calendar(star.dim_date).select("date_id", "year", "month"))
+    active = (
+        star.fact_orders.filter(F.col("customer_id").isNotNull())
+        .join(days, "date_id")
+        .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("m"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("m").alias("m0"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy(
+            F.floor(F.col("m0") / 12).cast("int").alias("cohort_year"),
+            (F.col("m0") % 12 + 1).cast("int").alias("cohort_month"),
+            (F.col("m") - F.col("m0")).cast("int").alias("months_since_first"),
+        )
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    )

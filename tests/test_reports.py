@@ -41,3 +41,11 @@ def test_cohort_and_drift_match_sql(spark, sf01, odd):
                        analytics_sql.STORE_OPENING_COHORT_SALES_SQL)
         assert_matches(jobs.discount_rate_drift(spark, folder), con,
                        analytics_sql.DISCOUNT_RATE_DRIFT_SQL)
+
+
+def test_first_purchase_cohorts_match_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_matches(
+            jobs.customer_first_purchase_cohorts(spark, folder), duck_connection(folder),
+            analytics_sql.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL,
+        )
