@@ -430,3 +430,7 @@ def discount_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_first_purchase_cohorts(read_star(spark, folder))
+
+
+def store_day_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_day_of_week_profile(read_star(spark, folder))

@@ -698,3 +698,23 @@ def customer_first_purchase_cohorts(star: Star) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
     )
+
+
+def store_day_of_week_profile(star: Star) -> DataFrame:
+    """Per store type and weekday (Monday = 0), mean sales and orders of a store-day.
+
+    Averages run over store-days that have orders on calendar days, for known
+    stores; store-days are formed first, so a busy store adds one row per day.
+    """
+    per_day = star.fact_orders.groupBy("store_id", "date_id").agg(
+        F.sum("total_amount").alias("s"), F.count(F.lit(1)).alias("n")
+    )
+    days = F.broadcast(calendar(star.dim_date).select("date_id", "day_of_week"))
+    rows = per_day.join(days, "date_id").join(
+        star.dim_store.select("store_id", "store_type"), "store_id"
+    )
+    return rows.groupBy("store_type", "day_of_week").agg(
+        F.count(F.lit(1)).cast("bigint").alias("store_days"),
+        (F.sum("s").cast("double") / F.count(F.lit(1))).alias("avg_daily_sales"),
+        (F.sum("n").cast("double") / F.count(F.lit(1))).alias("avg_daily_orders"),
+    )

@@ -49,3 +49,11 @@ def test_first_purchase_cohorts_match_sql(spark, sf01, odd):
             jobs.customer_first_purchase_cohorts(spark, folder), duck_connection(folder),
             analytics_sql.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL,
         )
+
+
+def test_day_of_week_profile_matches_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_matches(
+            jobs.store_day_of_week_profile(spark, folder), duck_connection(folder),
+            analytics_sql.STORE_DAY_OF_WEEK_PROFILE_SQL,
+        )
