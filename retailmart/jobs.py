@@ -434,3 +434,7 @@ def customer_first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFra
 
 def store_day_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.store_day_of_week_profile(read_star(spark, folder))
+
+
+def product_price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_price_band_sales(read_star(spark, folder))

@@ -718,3 +718,31 @@ def store_day_of_week_profile(star: Star) -> DataFrame:
         (F.sum("s").cast("double") / F.count(F.lit(1))).alias("avg_daily_sales"),
         (F.sum("n").cast("double") / F.count(F.lit(1))).alias("avg_daily_orders"),
     )
+
+
+def product_price_band_sales(star: Star, band: int = 100) -> DataFrame:
+    """Sales and quantity per product category and list-price band.
+
+    A band is ``band`` wide and named by its lower end (a 449.00 price is in
+    band 400). Orders are summed per product before the product join; orders
+    of unknown products or products without a price drop out.
+    """
+    per_product = star.fact_orders.groupBy("product_id").agg(
+        F.sum("total_amount").alias("s"),
+        F.sum("quantity_ordered").alias("q"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    priced = star.dim_product.filter(F.col("unit_price").isNotNull()).select(
+        "product_id",
+        "category",
+        (F.floor(F.col("unit_price") / F.lit(band)) * F.lit(band)).cast("int").alias("price_band"),
+    )
+    return (
+        per_product.join(priced, "product_id")
+        .groupBy("category", "price_band")
+        .agg(
+            F.sum("n").cast("bigint").alias("order_count"),
+            F.sum("q").cast("bigint").alias("total_quantity"),
+            _resum("s", "total_sales"),
+        )
+    )

@@ -57,3 +57,11 @@ def test_day_of_week_profile_matches_sql(spark, sf01, odd):
             jobs.store_day_of_week_profile(spark, folder), duck_connection(folder),
             analytics_sql.STORE_DAY_OF_WEEK_PROFILE_SQL,
         )
+
+
+def test_price_bands_match_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_matches(
+            jobs.product_price_band_sales(spark, folder), duck_connection(folder),
+            analytics_sql.PRODUCT_PRICE_BAND_SALES_SQL,
+        )
