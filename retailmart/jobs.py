@@ -438,3 +438,7 @@ def store_day_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_price_band_sales(read_star(spark, folder))
+
+
+def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return load.late_file_impact(_staged(spark, folder, "staged_burst_lines"))

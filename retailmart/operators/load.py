@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from ..functions import csvline
 from ..functions.ids import consecutive_ids
 from ..schema import FACT_COLUMNS
-from ..sources.staged import burst_store_id, data_lines, earliest_landing, latest_landing
+from ..sources.staged import (
+    burst_file_date,
+    burst_store_id,
+    data_lines,
+    earliest_landing,
+    latest_landing,
+    utc_day,
+)
 
 
 @dataclass(frozen=True)
@@ -367,3 +374,35 @@ def load_file_report(staged: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def late_file_impact(lines: DataFrame, min_days: int = 2) -> DataFrame:
+    """Per day covered by per-store order files, how much of its landed sales came late.
+
+    Sales are the accepted lines of each file's latest landing (the batch
+    load's rules); a file is late when that landing's UTC day is at least
+    ``min_days`` after the day named in the file. Lines are summed per file
+    first, so the day roll-up sees one row per file.
+    """
+    good = accepted_bursts(lines)
+    per_file = good.groupBy("file_name", "landed_at").agg(F.sum("total_amount").alias("s"))
+    file_date = burst_file_date(F.col("file_name"))
+    late = utc_day(F.col("landed_at")) >= F.date_add(file_date, min_days)
+    rows = per_file.withColumn("file_date", file_date).filter(F.col("file_date").isNotNull())
+    return (
+        rows.withColumn("late", late)
+        .groupBy("file_date")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("files"),
+            F.sum(F.col("late").cast("bigint")).cast("bigint").alias("late_files"),
+            F.sum("s").cast("decimal(20,2)").alias("landed_sales"),
+            F.sum(F.when(F.col("late"), F.col("s"))).cast("decimal(20,2)").alias("late_sales"),
+        )
+        .withColumn(
+            "late_share",
+            F.when(
+                F.col("landed_sales") != 0,
+                F.coalesce(F.col("late_sales"), F.lit(0)).cast("double") / F.col("landed_sales").cast("double"),
+            ),
+        )
+    )

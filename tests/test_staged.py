@@ -260,3 +260,44 @@ def test_region_category_sales_with_bursts(spark, folder):
         WHERE d.date >= DATE '2023-11-17' GROUP BY 1, 2""").fetchall()
     got = _collect(jobs.region_category_sales_with_bursts(spark, folder))
     assert _norm(got) == _norm([tuple(r) for r in expect])
+
+
+def test_late_file_impact(spark, folder):
+    import datetime as dt
+
+    rows = ref.read_lines(folder, "staged_burst_lines")
+    landed = {r["file_name"]: r["landed_at"] for r in ref.latest(rows)}
+    good, _ = ref.burst_load(rows, 1)
+    per_file = collections.defaultdict(lambda: None)
+    for g in good:
+        if g[11] is not None:
+            per_file[g[0]] = (per_file[g[0]] or Decimal(0)) + g[11]
+        else:
+            per_file.setdefault(g[0], None)
+    days = {}
+    import re
+
+    for name, s in per_file.items():
+        m = re.fullmatch(r"Store_[0-9]+_([0-9]{8})\.csv", name)
+        if not m:
+            continue
+        try:
+            day = dt.datetime.strptime(m.group(1), "%Y%m%d").date()
+        except ValueError:
+            continue
+        utc = landed[name].astimezone(dt.timezone.utc).date()
+        late = utc >= day + dt.timedelta(days=2)
+        d = days.setdefault(day, [0, 0, None, None])
+        d[0] += 1
+        d[1] += int(late)
+        if s is not None:
+            d[2] = (d[2] or Decimal(0)) + s
+            if late:
+                d[3] = (d[3] or Decimal(0)) + s
+    got = {r.file_date: r for r in jobs.late_file_impact(spark, folder).collect()}
+    assert set(got) == set(days)
+    for day, (files, late_files, landed_sales, late_sales) in days.items():
+        r = got[day]
+        assert (r.files, r.late_files, r.landed_sales, r.late_sales) == (files, late_files, landed_sales, late_sales)
+        if landed_sales:
+            assert abs(r.late_share - float(late_sales or 0) / float(landed_sales)) < 1e-9
