@@ -442,3 +442,7 @@ def product_price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
     return load.late_file_impact(_staged(spark, folder, "staged_burst_lines"))
+
+
+def customer_store_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_store_loyalty(read_star(spark, folder))

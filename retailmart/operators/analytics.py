@@ -746,3 +746,27 @@ def product_price_band_sales(star: Star, band: int = 100) -> DataFrame:
             _resum("s", "total_sales"),
         )
     )
+
+
+def customer_store_loyalty(star: Star) -> DataFrame:
+    """Per customer, the most-visited store and the share of orders placed there.
+
+    Orders with a customer and a store id count. They are first counted per
+    (customer, store), then each customer's top store is picked with
+    ``max_by`` on (orders, -store id), so ties go to the smaller store id and
+    no window is needed.
+    """
+    pairs = (
+        star.fact_orders.filter(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("customer_id", "store_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rank_key = F.struct(F.col("n"), (-F.col("store_id")).alias("neg_store"))
+    per_customer = pairs.groupBy("customer_id").agg(
+        F.max_by("store_id", rank_key).alias("top_store_id"),
+        F.sum("n").cast("bigint").alias("order_count"),
+        F.max("n").cast("bigint").alias("top_store_orders"),
+    )
+    return per_customer.withColumn(
+        "top_store_share", F.col("top_store_orders").cast("double") / F.col("order_count")
+    )

@@ -65,3 +65,11 @@ def test_price_bands_match_sql(spark, sf01, odd):
             jobs.product_price_band_sales(spark, folder), duck_connection(folder),
             analytics_sql.PRODUCT_PRICE_BAND_SALES_SQL,
         )
+
+
+def test_store_loyalty_matches_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_matches(
+            jobs.customer_store_loyalty(spark, folder), duck_connection(folder),
+            analytics_sql.CUSTOMER_STORE_LOYALTY_SQL,
+        )
