@@ -147,7 +147,7 @@ def nearest(
         F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("vector").toPandas()["vector"]
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("vector").toArrow().to_pandas()["vector"]
     router, probes = np.zeros((1, 1)), 1
     if len(sample) >= 20 * parts:
         known = np.stack(sample.to_numpy())

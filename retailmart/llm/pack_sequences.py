@@ -41,8 +41,9 @@ def token_pieces(
         encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode(text.as_py()) + end
+            encoded = encoder.encode(batch.column("text"))
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                ids = found.tobytes() + end
                 total = len(ids) // 4
                 at, until = 0, total % length or length
                 while at < total:

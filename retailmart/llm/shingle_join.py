@@ -34,7 +34,7 @@ from retailmart.llm.text_hashes import mix, shingles, text_blocks, word_hashes
 
 GROUP_NODES = 256
 FREQUENT = 1_000_000  # shingles that the order knows to be frequent
-BITS = 27  # of the bit tables that spare rows without a partner a shuffle
+BITS = 26  # of the bit tables that spare rows without a partner a shuffle
 
 
 def _sets(texts: pa.StringArray, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -57,7 +57,7 @@ def _bit_table(keys: DataFrame, key: str) -> np.ndarray:
     place = F.col(key).bitwiseAND(F.lit((1 << BITS) - 1))
     words = (
         keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas()
+        .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow().to_pandas()
     )
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[words["word"]] = words["bits"]
@@ -255,7 +255,7 @@ class ShingleJoin:
         found = stored(self.nodes(docs), "sets")
         frequent = (
             found().where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
-            .orderBy(F.desc("seen"), "token").limit(FREQUENT).toPandas()
+            .orderBy(F.desc("seen"), "token").limit(FREQUENT).toArrow().to_pandas()
         )
         documents = found().where("doc_id is not null").select("doc_id", "node", "size")
         first = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))

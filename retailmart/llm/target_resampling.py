@@ -63,7 +63,7 @@ def _counts(docs: DataFrame, good: np.ndarray, bits: int) -> tuple[np.ndarray, n
 
     sums = (
         docs.select("doc_id", "text").mapInArrow(count, "bucket long, raw long, target long")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
+        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow().to_pandas()
     )
     raw, target = np.zeros(1 << bits), np.zeros(1 << bits)
     raw[sums["bucket"]], target[sums["bucket"]] = sums["raw"], sums["target"]
@@ -113,7 +113,7 @@ def fit(
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     picked = labels.where("quality = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(fit_rows)
-    good = picked.toPandas()["doc_id"].to_numpy(np.int64)
+    good = picked.toArrow().to_pandas()["doc_id"].to_numpy(np.int64)
     seen, unseen = good[::2], good[1::2]
     if not len(unseen):
         return Resampler(np.zeros(1 << bits, np.float32), float("-inf"), seed)

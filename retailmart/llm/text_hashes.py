@@ -18,6 +18,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # Each byte's number, after A-Z were lowered; the seed is part of the hash's definition.
 _NUMBERS = np.random.default_rng(20_240_229).integers(1, 1 << 64, 256, np.uint64)[_LOWER]
+_EXACT_NUMBERS = np.random.default_rng(20_240_301).integers(1, 1 << 64, 256, np.uint64)
 # 0: white space (space and 9 to 13), 1: ASCII letters, digits and bytes of other scripts, 2: signs.
 _KIND = np.full(256, 2, np.uint8)
 _KIND[[32, *range(9, 14)]] = 0
@@ -57,6 +58,16 @@ def text_blocks(texts: pa.StringArray, most_bytes: int = 1 << 21) -> Iterator[tu
         a = b
 
 
+def piece_hashes(
+    raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, numbers: np.ndarray = _EXACT_NUMBERS
+) -> np.ndarray:
+    """Hashes of the stretches of ``raw`` from each start to its stop."""
+    power, inverse = _powers(max(22, int(len(raw)).bit_length()))
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(numbers[raw] * power[: len(raw)], out=total[1:])
+    return mix((total[stops] - total[starts]) * inverse[starts])
+
+
 def word_hashes(raw: np.ndarray, ends: np.ndarray, by_kind: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words up to each text's end.
 
@@ -73,10 +84,7 @@ def word_hashes(raw: np.ndarray, ends: np.ndarray, by_kind: bool = False) -> tup
     starts, stops = edges[:-1], edges[1:]
     visible = kind[starts] > 0
     starts, stops = starts[visible], stops[visible]
-    power, inverse = _powers(max(21, int(len(raw)).bit_length()))
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_NUMBERS[raw] * power[: len(raw)], out=total[1:])
-    hashes = mix((total[stops] - total[starts]) * inverse[starts])
+    hashes = piece_hashes(raw, starts, stops, _NUMBERS)
     return hashes, np.searchsorted(starts, ends, "left")
 
 

@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +33,6 @@ BLOCKS = (
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _frequent_pairs(pairs: np.ndarray, least: int, most: int) -> np.ndarray:
-    """At most ``most`` distinct values that occur ``least`` times or more, commonest first."""
-    slots = (pairs * _HASH) >> np.uint64(42)
-    counts = np.bincount(slots.astype(np.int64), minlength=1 << 22)
-    common, n = np.unique(pairs[counts[slots] >= least], return_counts=True)
-    order = np.argsort(-n, kind="stable")[:most]
-    return common[order[n[order] >= least]]
-
-
 def compress(
     ids: np.ndarray, ends: np.ndarray, vocabulary: int, rounds: int = 4, per_round: int = 3_500, least: int = 24
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,15 +50,18 @@ def compress(
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         inside = np.ones(len(pairs), bool)
         inside[ends[ends < len(symbols)] - 1] = False
-        chosen = np.sort(_frequent_pairs(pairs[inside], least, per_round))
+        slots = ((pairs * _HASH) >> np.uint64(42)).astype(np.int64)
+        maybe = np.flatnonzero(inside & (np.bincount(slots, minlength=1 << 22) >= least)[slots])
+        codes, distinct = pd.factorize(pairs[maybe])
+        counts = np.bincount(codes, minlength=len(distinct))
+        chosen = np.argsort(-counts, kind="stable")[:per_round]
+        chosen = chosen[counts[chosen] >= least]
         if not len(chosen):
             break
-        slots = np.zeros(1 << 22, bool)
-        slots[((chosen * _HASH) >> np.uint64(42)).astype(np.int64)] = True
-        maybe = np.flatnonzero(inside & slots[((pairs * _HASH) >> np.uint64(42)).astype(np.int64)])
-        rule = np.searchsorted(chosen, pairs[maybe])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs[maybe]
-        at, rule = maybe[hit], rule[hit]
+        rule_of = np.full(len(distinct), -1)
+        rule_of[chosen] = np.arange(len(chosen))
+        hit = rule_of[codes] >= 0
+        at, rule, chosen = maybe[hit], rule_of[codes[hit]], distinct[chosen]
         # Of overlapping pairs in a row, the first, third, fifth... are replaced.
         follows = np.r_[False, at[1:] == at[:-1] + 1]
         run = np.maximum.accumulate(np.where(follows, 0, np.arange(len(at))))
@@ -117,17 +112,17 @@ def write_token_files(
     ``doc_id`` are neighbours in an unspecified order. ``vocabulary`` must exceed
     every id of the tokenizer.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition, before = piece_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
-        texts: list[bytes] = []
+        texts: list[np.ndarray] = []
         held = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            ends = np.cumsum([len(t) // 4 for t in texts])
+            ids = np.concatenate(texts)
+            ends = np.cumsum([len(t) for t in texts])
             symbols, ends, left, right, lengths = compress(ids, ends, vocabulary)
             width = 2 if vocabulary + len(left) <= 1 << 16 else 4
             row = [
@@ -140,10 +135,11 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            encoded = encoder.encode(batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
-                held += len(texts[-1]) // 4
+                texts.append(np.concatenate([ids, end]))
+                held += len(texts[-1])
                 if held >= block_ids:
                     yield block()
                     before, held = before + held, 0
