@@ -47,7 +47,7 @@ class PieceEncoder(dict):
     settings do not allow the cuts encodes texts whole.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 500_000):
         super().__init__()
         from tokenizers import Tokenizer
 
@@ -94,7 +94,7 @@ class PieceEncoder(dict):
         if not self._cuts:
             return [np.frombuffer(self._whole(t or ""), "<u4") for t in texts.to_pylist()]
         out: list[np.ndarray] = []
-        for _, _, raw, ends in text_blocks(texts, 1 << 22):
+        for _, _, raw, ends in text_blocks(texts):
             out += self._block(raw, ends)
         return out
 
