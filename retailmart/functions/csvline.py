@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # field is never a zero-length match (which would make the matcher skip the
 # next comma). Possessive quantifiers keep long quoted text from recursing.
 _FIELD_RE = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# The same with white space allowed around the quotes.
+_PADDED_FIELD_RE = r',([ \t\n\r\f\x0B]*+"(?:[^"]++|"")*+"[ \t\n\r\f\x0B]*+(?=,|$)|[^,]*+)'
 
 # Characters trimmed when "white space around a field is ignored".
 WHITESPACE = " \t\n\r\f\u000b"
@@ -28,7 +30,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(text: Column) -> Column:
@@ -62,7 +64,7 @@ def fields(text: Column, trim: bool = False) -> Column:
     else:
         plain = F.split(text, ",", -1)
     quoted_line = F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_RE), 1), one
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_PADDED_FIELD_RE if trim else _FIELD_RE), 1), one
     )
     return F.when(F.instr(text, '"') > 0, quoted_line).otherwise(plain)
 

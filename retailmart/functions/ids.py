@@ -106,24 +106,13 @@ def table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-# Rows a side may have to be broadcast after its exact size was counted.
-BROADCAST_MAX_ROWS = 2_000_000
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and read it back.
 
-
-def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Write ``df`` once under the checkpoint folder; return it read back and its row count.
-
-    The count is a proven size bound: callers broadcast the result only when
-    it is small, and join it by shuffle otherwise.
+    Spark then knows its size in bytes and broadcasts it in a join only where it is small.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     stored = scratch_path(spark, name)
     df.write.parquet(stored)
-    back = spark.read.parquet(stored)
-    return back, back.count()
-
-
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a counted side for broadcast when it has at most ``limit`` rows."""
-    return F.broadcast(df) if rows <= limit else df
+    return spark.read.parquet(stored)

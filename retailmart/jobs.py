@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import DEFAULT_AS_OF, date_key, key_date
-from .functions.ids import scratch_path, table_name
+from .functions.ids import materialize, scratch_path, table_name
 from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs
 from .plans import warehouse
 from .schema import STAGED_TABLES, read_star, read_table
@@ -245,31 +245,36 @@ def split_customer_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_store_bursts(
+    result = load.load_store_bursts(
         _staged(spark, folder, "staged_burst_lines"), read_table(spark, folder, "fact_orders")
-    ).rows
+    )
+    return load.store_load(result, scratch_path(spark, "loads"), "store_bursts")
 
 
 def load_customer_file(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_customer_file(
+    result = load.load_customer_file(
         _staged(spark, folder, "staged_customer_lines"), read_table(spark, folder, "dim_customer")
-    ).rows
+    )
+    return load.store_load(result, scratch_path(spark, "loads"), "customer_file")
 
 
 def load_store_file(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_store_file(
+    result = load.load_store_file(
         _staged(spark, folder, "staged_store_lines"), read_table(spark, folder, "dim_store")
-    ).rows
+    )
+    return load.store_load(result, scratch_path(spark, "loads"), "store_file")
 
 
 def load_product_file(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_product_file(
+    result = load.load_product_file(
         _staged(spark, folder, "staged_product_lines"), read_table(spark, folder, "dim_product")
-    ).rows
+    )
+    return load.store_load(result, scratch_path(spark, "loads"), "product_file")
 
 
 def load_loyalty_file(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_loyalty_file(_staged(spark, folder, "staged_loyalty_lines")).rows
+    result = load.load_loyalty_file(_staged(spark, folder, "staged_loyalty_lines"))
+    return load.store_load(result, scratch_path(spark, "loads"), "loyalty_file")
 
 
 def region_category_sales_with_bursts(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,12 +371,14 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_orders(read_table(spark, folder, "dim_date"), fact.count())
 
 
-def generate_store_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """One day of per-store orders for every store of the warehouse (at least 100)."""
-    stores = max(100, read_table(spark, folder, "dim_store").count())
-    return generate.generate_store_bursts(
-        read_table(spark, folder, "dim_date"), "2024-07-28", stores=stores
+def generate_store_bursts(spark: SparkSession, folder: str, stores: int = 100) -> DataFrame:
+    """One day of orders for ``stores`` stores, also written as one landing file per store."""
+    day = "2024-07-28"
+    stored = materialize(
+        generate.generate_store_bursts(read_table(spark, folder, "dim_date"), day, stores=stores), "bursts"
     )
+    generate.write_store_burst_files(stored, scratch_path(spark, "burst-files"), day)
+    return stored
 
 
 def derive_order_amounts(spark: SparkSession, folder: str) -> DataFrame:

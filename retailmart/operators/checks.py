@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import broadcast_if_small, materialize_counted
+from ..functions.ids import materialize
 from ..schema import Star
 
 PRIMARY_KEYS = (
@@ -179,8 +179,7 @@ def find_repeated_orders(fact: DataFrame) -> DataFrame:
     )
     # Groups with repeats are usually few: counted once, they are broadcast
     # so the fact is not shuffled a second time; many groups join by shuffle.
-    groups, n_groups = materialize_counted(groups, "repeated-groups")
-    g = broadcast_if_small(groups, n_groups).alias("g")
+    g = materialize(groups, "repeated-groups").alias("g")
     f = fact.alias("f")
     cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}")) for c in ORDER_CONTENT]
     return (
@@ -210,9 +209,9 @@ def find_duplicate_customers(customers: DataFrame) -> DataFrame:
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
-    firsts, n_keys = materialize_counted(firsts, "repeated-emails")
+    firsts = materialize(firsts, "repeated-emails")
     return (
-        keyed.join(broadcast_if_small(firsts, n_keys), "k")
+        keyed.join(firsts, "k")
         .filter(F.col("customer_id") != F.col("same_as_customer_id"))
         .select("customer_id", "same_as_customer_id")
     )

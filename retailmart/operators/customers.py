@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, add_months, to_date
 from ..functions.ids import consecutive_ids, scratch_path
-from ..schema import SUM_MONEY, Star, calendar
+from ..schema import SUM_MONEY, Star, calendar, next_month_start
 
 
 def rfm_features(star: Star, as_of: str | dt.date = DEFAULT_AS_OF, before: dt.date | None = None) -> DataFrame:
@@ -107,8 +107,10 @@ def customer_segments_kmeans(
     cols = ["recency_days", "frequency", "spend"]
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features", predictionCol="cluster")
+    kmeans = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-6, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    if model.stages[2].summary.numIter >= 1000:
+        raise RuntimeError("the segments still move after 1000 rounds")
     scaled = _scaled(cols, model.stages[1])
     centres = [c.tolist() for c in model.stages[2].clusterCenters()]
     scored = feats.withColumn("cluster", _nearest(scaled, centres))
@@ -212,12 +214,11 @@ def churn_training_set(star: Star, cutoff: dt.date, activity: DataFrame | None =
 
 
 def last_month_start(star: Star) -> dt.date:
-    """First day of the month after the latest calendar day that has an order."""
-    days = calendar(star.dim_date).select("date_id", "date")
-    last = star.fact_orders.join(F.broadcast(days), "date_id").agg(F.max("date")).first()[0]
-    if last is None:
+    """First day of the first month that the orders do not cover whole."""
+    start = next_month_start(star)
+    if start is None:
         raise ValueError("no orders on calendar days")
-    return add_months(dt.date(last.year, last.month, 1), 1)
+    return start
 
 
 def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: int = 6) -> DataFrame:
@@ -226,8 +227,8 @@ def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: i
     A logistic regression is trained on the ``train_months`` months before
     ``cutoff``: for each, features up to that month's start and whether the
     customer then ordered within the month. It then scores every customer's
-    behaviour up to ``cutoff``. The default cutoff is the start of the month
-    after the last order, so the score looks one month past the data. All
+    behaviour up to ``cutoff``. The default cutoff is the start of the first month
+    that the orders do not cover whole, so no label rests on part of a month. All
     features come from one monthly reduction of the fact, written once under
     the checkpoint folder.
     """
@@ -247,10 +248,12 @@ def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: i
     train = spark.read.parquet(train_path)
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=500, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     # Score with the fitted scaling and coefficients as column expressions.
     fitted = model.stages[2]
+    if fitted.summary.totalIterations >= 500:
+        raise RuntimeError("the churn model did not settle in 500 rounds")
     coef = fitted.coefficients.toArray().tolist()
     margin = F.lit(float(fitted.intercept))
     for x, w in zip(_scaled(CHURN_FEATURES, model.stages[1]), coef):

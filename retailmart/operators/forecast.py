@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import SUM_MONEY, Star, calendar
+from ..schema import SUM_MONEY, Star, calendar, next_month_start
 
 FORECAST_SCHEMA = (
     "region string, year int, month int, forecast_sales double, history_months int"
@@ -42,13 +42,14 @@ def _fit_region(horizon: int):
 
         def design(tt: np.ndarray, mm: np.ndarray) -> np.ndarray:
             cols = [np.ones_like(tt), tt - t0]
-            if len(y) >= 24:
-                for m in range(2, 13):
-                    cols.append((mm == m).astype(float))
+            cols += [(mm == m).astype(float) for m in range(1, 13)]
             return np.column_stack(cols)
 
         x = design(t, months)
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+        # Month effects are shrunk towards none, so a short history, which cannot
+        # tell them from the trend, uses the same model as a long one.
+        shrink = np.diag([0.0, 0.0] + [0.5] * 12)
+        coef = np.linalg.lstsq(np.vstack([x, shrink]), np.r_[y, np.zeros(14)], rcond=None)[0]
         last = t.max()
         future_t = last + np.arange(1, horizon + 1)
         future_m = (future_t.astype(int) % 12) + 1
@@ -65,6 +66,13 @@ def _fit_region(horizon: int):
 
 
 def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
-    """Sales forecast per region for the ``horizon`` months after its last month."""
-    series = monthly_region_sales(star)
+    """Sales forecast per region for the ``horizon`` months after its last whole month.
+
+    The month of the latest order is left out unless that order is on its last day.
+    """
+    end = next_month_start(star)
+    if end is None:
+        return star.dim_date.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    month = F.col("year") * 12 + F.col("month")
+    series = monthly_region_sales(star).filter(month < end.year * 12 + end.month)
     return series.groupBy("region").applyInPandas(_fit_region(horizon), FORECAST_SCHEMA)

@@ -62,24 +62,8 @@ def build_dim_date(spark: SparkSession, start: str | dt.date, end: str | dt.date
     )
 
 
-def lookup(values: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Distinct non-null, non-empty values of a column, numbered 1..k in value order.
-
-    The list is the set of distinct values, so its size is bounded by the
-    column's cardinality, not by the table's row count.
-    """
-    distinct = (
-        values.select(F.col(column).alias("value"))
-        .filter(F.col("value").isNotNull() & (F.length("value") > 0))
-        .distinct()
-    )
-    numbered = consecutive_ids(distinct, ["value"], 1, "idx")
-    k = numbered.count()
-    return numbered, k
-
-
 def lookups(values: DataFrame, columns: list[str]) -> dict[str, tuple[DataFrame, int]]:
-    """:func:`lookup` for several columns at once, numbered in a single pass.
+    """Distinct non-null, non-empty values of each column, numbered from 1 in value order.
 
     The distinct values of all columns are stacked as ``(column, value)`` and
     ranked together; each column's numbers are then shifted to start at 1.
@@ -105,19 +89,11 @@ def lookups(values: DataFrame, columns: list[str]) -> dict[str, tuple[DataFrame,
     return out
 
 
-# Lookups with at most this many entries are broadcast; their exact size is
-# counted before the join, so the bound is checked, and larger lists are
-# joined by shuffle instead.
-BROADCAST_LOOKUP_MAX = 1_000_000
-
-
 def _attach(df: DataFrame, table: DataFrame, k: int, seed: int, salt: str, key: str, name: str) -> DataFrame:
     if k == 0:
         raise ValueError(f"lookup for {name} is empty")
     idx = draw(seed, salt, F.col(key), 1, k)
     side = table.select(F.col("idx").cast("bigint").alias(f"_i_{name}"), F.col("value").alias(name))
-    if k <= BROADCAST_LOOKUP_MAX:
-        side = F.broadcast(side)
     return df.withColumn(f"_i_{name}", idx).join(side, f"_i_{name}").drop(f"_i_{name}")
 
 
@@ -175,7 +151,7 @@ def generate_customers(
             draw(seed, "phone2", key, 0, 9999),
         ).alias("phone_number"),
         _no_comma(street).alias("address"),
-        _no_comma(F.col("city")).alias("city"),
+        "city",
         "state",
         postal.alias("postal_code"),
         "country",

@@ -56,7 +56,7 @@ FROM m
 """
 
 GENERATE_STORE_BURSTS_SQL = """
-WITH c AS (SELECT GREATEST(100, COUNT(*)) AS stores FROM dim_store),
+WITH c AS (SELECT 100 AS stores),
 ids AS (SELECT unnest(range(1, c.stores + 1)) AS store_id FROM c),
 stores AS (
   SELECT store_id,
@@ -181,6 +181,6 @@ SELECT customer_id, first_name, last_name, gender, date_of_birth,
     || lower(regexp_replace(last_name, '[^\\p{L}\\p{N}]+', '', 'g')) || CAST(customer_id AS VARCHAR) || '@example.com' AS email,
   phone_number,
   regexp_replace(concat_ws(' ', house, last_name, street, 'Apt.', apt, city), '[,\\r\\n]+', ' ', 'g') AS address,
-  regexp_replace(city, '[,\\r\\n]+', ' ', 'g') AS city, state, postal_code, country, loyalty_program_id
+  city, state, postal_code, country, loyalty_program_id
 FROM j
 """

@@ -342,6 +342,19 @@ def write_load(result: LoadResult, target: str, quarantine: str, columns: list[s
     result.rejects.write.mode("append").parquet(quarantine)
 
 
+def store_load(result: LoadResult, folder: str, run: str) -> DataFrame:
+    """Write a load's ``rows``, ``rejects`` and ``report`` under ``folder`` and read the rows back.
+
+    Each goes to a partition ``run=<run>`` of its own table, and a load that is
+    repeated under the same name replaces what it wrote before, so a retry adds
+    nothing twice.
+    """
+    spark = result.rows.sparkSession
+    for name in ("rows", "rejects", "report"):
+        getattr(result, name).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}/run={run}")
+    return spark.read.parquet(f"{folder.rstrip('/')}/rows/run={run}")
+
+
 STAGE_SPECS = {
     "bursts": ("staged_burst_lines", BURST_SPEC),
     "customers": ("staged_customer_lines", CUSTOMER_SPEC),
@@ -384,8 +397,10 @@ def late_file_impact(lines: DataFrame, min_days: int = 2) -> DataFrame:
     ``min_days`` after the day named in the file. Lines are summed per file
     first, so the day roll-up sees one row per file.
     """
-    good = accepted_bursts(lines)
-    per_file = good.groupBy("file_name", "landed_at").agg(F.sum("total_amount").alias("s"))
+    sums = accepted_bursts(lines).groupBy("file_name").agg(F.sum("total_amount").alias("s"))
+    # Files without an accepted line count as files, with no sales.
+    landed = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    per_file = landed.join(sums, "file_name", "left")
     file_date = burst_file_date(F.col("file_name"))
     late = utc_day(F.col("landed_at")) >= F.date_add(file_date, min_days)
     rows = per_file.withColumn("file_date", file_date).filter(F.col("file_date").isNotNull())

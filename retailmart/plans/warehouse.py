@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import DEFAULT_AS_OF
+from ..functions.ids import materialize
 from ..operators import load, repairs
 from ..schema import (
     CUSTOMER_COLUMNS,
@@ -120,8 +122,9 @@ def materialize_star(
 ) -> DataFrame:
     """Create the database if missing and write the six star tables into it.
 
-    With ``replace`` existing tables are dropped and recreated; otherwise an
-    existing table is an error. The calendar's weekday and month become
+    With ``replace`` existing tables are replaced; otherwise an existing table is
+    an error. All new tables are written before the first old one goes, so they may
+    be made from the old ones, and a failure while writing leaves those as they are. The calendar's weekday and month become
     integers. Returns one row per written column with its position and type.
     """
     spark = star.dim_date.sparkSession
@@ -130,16 +133,24 @@ def materialize_star(
     tables = star.tables()
     tables["dim_date"] = calendar(star.dim_date)
     tables["fact_orders"] = _sorted_fact(star.fact_orders)
-    for name in STAR_TABLES:
-        full = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            if not replace:
+    if not replace:
+        for name in STAR_TABLES:
+            if spark.catalog.tableExists(f"{database}.{name}"):
                 raise ValueError(f"table {database}.{name} exists and replace is off")
-            spark.sql(f"DROP TABLE {full}")
-        tables[name].write.format("parquet").saveAsTable(f"{database}.{name}")
+    replace_tables(spark, database, {name: tables[name] for name in STAR_TABLES})
     return describe_star(spark, database)
 
 
+def replace_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+    """Write every table under a new name, then let each take its old one's place."""
+    run = uuid.uuid4().hex[:8]
+    for name, df in tables.items():
+        df.write.format("parquet").saveAsTable(f"`{database}`.`{name}_{run}`")
+    for name in tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}_{run}` RENAME TO `{database}`.`{name}`")
+
+
 def describe_star(spark: SparkSession, database: str) -> DataFrame:
     """Columns of the six star tables: name, 1-based position and Spark type."""
     rows = []
@@ -224,32 +235,31 @@ def export_store_day_files(
     """Write orders of a day range as CSV, one output location per store and day.
 
     Locations are ``<out_folder>/day=<date_id>/store=<store_id>``; rows with
-    no store go to the default-partition location. Only the days written are
-    replaced (dynamic partition overwrite); other days stay untouched. The
-    partition columns are copies, so each file keeps all nine fields.
+    no store go to the default-partition location. Every calendar day of the range
+    is replaced whole, also one that has no orders left; other days stay untouched.
+    The store column is copied, so each file keeps all nine fields.
     """
-    days = F.broadcast(
+    days = (
         calendar(star.dim_date)
         .filter(F.col("date_id").between(first_date_id, last_date_id))
         .select("date_id")
     )
     rows = (
         star.fact_orders.filter(F.col("date_id").between(first_date_id, last_date_id))
-        .join(days, "date_id", "left_semi")
-    )
-    n = int(star.fact_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = (
-        rows.repartitionByRange(n, "date_id", "store_id", "order_id")
-        .sortWithinPartitions("date_id", "store_id")
-        .select(*STORE_DAY_FIELDS, F.col("date_id").alias("day"), F.col("store_id").alias("store"))
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
-        .partitionBy("day", "store")
-        .csv(out_folder)
+        .join(F.broadcast(days), "date_id", "left_semi")
     )
+    # One calendar day is one write, which replaces that day's location only.
+    for day in sorted(r["date_id"] for r in days.distinct().collect()):
+        (
+            rows.filter(F.col("date_id") == day)
+            .select(*STORE_DAY_FIELDS, F.col("store_id").alias("store"))
+            .repartition("store")
+            .write.mode("overwrite")
+            .options(**CSV_OPTIONS)
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("store")
+            .csv(f"{out_folder.rstrip('/')}/day={day}")
+        )
     return rows.groupBy("store_id", "date_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"),
@@ -282,11 +292,26 @@ def refresh_warehouse(
        stores 91..100, repair pre-opening orders, raise under-age birth dates.
     4. The six tables are written to ``database``, replacing earlier ones.
 
-    The job reads only its inputs and writes only the database and the
-    quarantine, so running it again with the same landings gives the same
-    tables.
+    The table ``loaded_landings`` of the database records every landing that a run
+    has taken in. The first run starts from ``star``; later ones start from the
+    database's own tables and leave those landings out, so each is added once,
+    however often the job runs. The loyalty table is always rebuilt from its latest
+    extract.
     """
     spark = star.dim_date.sparkSession
+    landings = reduce(DataFrame.union, [
+        df.select(F.lit(name).alias("stage"), "file_name", "landed_at").distinct() for name, df in staged.items()
+    ])
+    if spark.catalog.tableExists(f"{database}.loaded_landings"):
+        known = spark.table(f"`{database}`.loaded_landings")
+        landings = landings.union(known).distinct()
+        star = Star(**{name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES})
+        staged = {
+            name: df if name == "staged_loyalty_lines" else df.join(
+                known.filter(F.col("stage") == name), ["file_name", "landed_at"], "left_anti"
+            )
+            for name, df in staged.items()
+        }
     cust = load.load_customer_file(staged["staged_customer_lines"], star.dim_customer)
     stor = load.load_store_file(staged["staged_store_lines"], star.dim_store)
     prod = load.load_product_file(staged["staged_product_lines"], star.dim_product)
@@ -326,7 +351,9 @@ def refresh_warehouse(
         dim_store=stores,
         fact_orders=fact,
     )
+    landings = materialize(landings, "landings")
     materialize_star(published, database, replace=True, location=location)
+    replace_tables(spark, database, {"loaded_landings": landings})
     counts = [
         (name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES
     ]

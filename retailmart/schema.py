@@ -7,9 +7,11 @@ queries and loads can run without touching the original file system.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -186,3 +188,10 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     :func:`calendar` where they need numeric months.
     """
     return Star(lambda name: read_table(spark, folder, name))
+
+
+def next_month_start(star: Star) -> dt.date | None:
+    """First day of the first month that the orders do not cover whole; None without orders."""
+    days = calendar(star.dim_date).select("date_id", "date")
+    last = star.fact_orders.join(F.broadcast(days), "date_id").agg(F.max("date")).first()[0]
+    return None if last is None else (last + dt.timedelta(days=1)).replace(day=1)

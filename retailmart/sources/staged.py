@@ -90,18 +90,8 @@ def list_landing_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a staged-lines table; repeated copies of one line are kept once."""
-    return without_copies(read_table(spark, folder, name))
-
-
-def without_copies(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, landed_at, line_no)``.
-
-    Rows agreeing on those three are copies of one line, so a plain
-    ``distinct`` removes them; it hash-aggregates on the whole row, where
-    keeping one row per key would need a slower sort-based aggregate.
-    """
-    return lines.distinct()
+    """Read a staged-lines table, which holds every landed line once."""
+    return read_table(spark, folder, name)
 
 
 def _pick_landing(lines: DataFrame, latest: bool) -> DataFrame:

@@ -57,6 +57,9 @@ def landed_files(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # Files may keep an old modification time when they are copied in; by
+        # default the source skips those a week older than the newest one.
+        .option("maxFileAge", "36500d")
         .load(landing)
     )
     if landed_at_from == "mtime":
@@ -266,10 +269,8 @@ def stream_late_files(
 ):
     """Flag files landing after a file for a later day has already landed.
 
-    The newest day seen before a file is the larger of the newest day of
-    earlier batches and the newest day among files of the same batch that
-    landed strictly earlier. A batch holds at most ``max_files_per_trigger``
-    files, so the in-batch window is bounded.
+    The newest day seen before a file is the newest among all files that landed
+    strictly earlier, whichever batch took them.
     """
     state = f"{checkpoint.rstrip('/')}/_files"
 
@@ -281,14 +282,24 @@ def stream_late_files(
         earlier = _read_earlier(spark, f"{state}/taken", batch_id)
         before = None
         if earlier is not None:
-            before = earlier.agg(F.max("file_date")).first()[0]
+            # Files of earlier batches that landed no earlier than a file of this
+            # one join its window; of all older ones only the newest day counts.
+            start = F.lit(files.agg(F.min(F.unix_micros("landed_at"))).first()[0])
+            landed = F.unix_micros("landed_at")
+            before = earlier.filter(landed < start).agg(F.max("file_date")).first()[0]
+            files = files.withColumn("new", F.lit(True)).unionByName(
+                earlier.filter((landed >= start) & F.col("file_date").isNotNull())
+                .select("file_name", "landed_at", "file_date").withColumn("new", F.lit(False))
+            )
+        else:
+            files = files.withColumn("new", F.lit(True))
         w = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
         seen = F.max("file_date").over(w)
         if before is not None:
             seen = F.greatest(F.coalesce(seen, F.lit(before)), F.lit(before))
         out = files.withColumn("newest_seen_date", seen).filter(
-            F.col("newest_seen_date") > F.col("file_date")
-        )
+            F.col("new") & (F.col("newest_seen_date") > F.col("file_date"))
+        ).drop("new")
         _write_batch(out, output, batch_id)
 
     files = landed_files(spark, landing, max_files_per_trigger, landed_at_from)

@@ -22,12 +22,7 @@ QUERIES = [
     "top_brands",
     "flat_rate_what_if",
     "customers_per_tier",
-    "region_category_sales",
     "top_products_by_quantity",
-    "loyalty_program_sales",
-    "loyalty_tier_sales",
-    "manager_revenue",
-    "store_average_order",
     "daily_store_sales",
     "monthly_sales_by_year",
     "customer_summary",

@@ -127,3 +127,25 @@ def test_empty_fact(spark):
     assert analytics.flat_rate_what_if(empty).collect()[0].is_greater == "no"
     assert analytics.newest_store_sales(empty).count() == 0
     assert analytics.most_frequent_customer(empty).count() == 0
+
+
+def test_star_reports_worked_by_hand(star):
+    # From 29 February on, orders 1, 3 and 4; order 4's product is unknown.
+    rows = {(r.region, r.category): r.total_sales
+            for r in analytics.region_category_sales(star, AS_OF, months=1).collect()}
+    assert rows == {("North", "Toys"): D("90.00"), ("South", "Toys"): D("90.00")}
+    # In 2024 customer 1 spent 90 + 8 (its other 8 is on no calendar day);
+    # customer 2 spent 40 + 90.
+    programs = {r.program_name: r.total_sales for r in analytics.loyalty_program_sales(star, 2024).collect()}
+    assert programs == {"Gold Club": D("98.00"), "Gold Plus": D("130.00")}
+    means = {(r.store_name, r.store_type): r.avg_amount for r in analytics.store_average_order(star, 2024).collect()}
+    assert means == {("S1", "Outlet"): pytest.approx((90 + 8 + 20) / 3), ("S2", "Outlet"): pytest.approx(65.0)}
+
+
+def test_only_the_stated_stores_count_as_recent(spark):
+    old = dt.date(2001, 5, 6)
+    stores = spark.createDataFrame(
+        [(i, f"S{i}", "Mall", old, None, None, None, "North", "Kim") for i in range(90, 103)], DIM_STORE
+    )
+    moved = {r.store_id for r in repairs.mark_recent_stores(stores).collect() if r.store_opening_date != old}
+    assert moved == set(range(91, 101))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailmart.operators import load, repairs
 from retailmart.plans import warehouse
-from retailmart.schema import STAR_SCHEMAS, STAR_TABLES, calendar, read_star
+from retailmart.schema import STAR_SCHEMAS, STAR_TABLES, Star, calendar, read_star
 from retailmart.sources.staged import read_staged
 from retailmart.streaming import merge
 
@@ -61,6 +61,33 @@ def test_store_day_files_replace_only_written_days(spark, sf01):
     assert first.count() > 0 and again.count() > 0
 
 
+def test_store_day_without_orders_left_loses_its_file(spark, sf01):
+    star = read_star(spark, sf01)
+    day = star.fact_orders.filter("date_id between 20240101 and 20240105 and store_id is not null")
+    gone = day.groupBy("date_id", "store_id").count().orderBy("count", "date_id", "store_id").first()
+    out = tempfile.mkdtemp(prefix="run-stale-")
+    warehouse.export_store_day_files(star, 20240101, 20240106, out)
+    place = os.path.join(out, f"day={gone.date_id}", f"store={gone.store_id}")
+    assert os.path.isdir(place)
+    rest = star.fact_orders.filter(f"not (date_id = {gone.date_id} and store_id = {gone.store_id})")
+    less = Star(**{n: rest if n == "fact_orders" else t for n, t in star.tables().items()})
+    warehouse.export_store_day_files(less, 20240101, 20240105, out)
+    assert not os.path.exists(place) and os.path.isdir(os.path.join(out, "day=20240106"))
+
+
+def test_refresh_adds_each_landing_once(spark, odd, scratch):
+    from retailmart.schema import STAGED_TABLES
+
+    db = f"nightly_{uuid.uuid4().hex[:8]}"
+    staged = {name: read_staged(spark, odd, name) for name in STAGED_TABLES}
+    quarantine = os.path.join(scratch, db + "-rejects")
+    first = warehouse.refresh_warehouse(read_star(spark, odd), staged, db, quarantine)
+    counts = {r.table_name: r.row_count for r in first.tables.collect()}
+    published = Star(**{name: spark.table(f"{db}.{name}") for name in STAR_TABLES})
+    again = warehouse.refresh_warehouse(published, staged, db, quarantine)
+    assert {r.table_name: r.row_count for r in again.tables.collect()} == counts
+
+
 def test_materialize_star_replace(spark, odd, scratch):
     star = read_star(spark, odd)
     db = f"star_{uuid.uuid4().hex[:8]}"

@@ -268,7 +268,7 @@ def test_late_file_impact(spark, folder):
     rows = ref.read_lines(folder, "staged_burst_lines")
     landed = {r["file_name"]: r["landed_at"] for r in ref.latest(rows)}
     good, _ = ref.burst_load(rows, 1)
-    per_file = collections.defaultdict(lambda: None)
+    per_file = dict.fromkeys(landed)
     for g in good:
         if g[11] is not None:
             per_file[g[0]] = (per_file[g[0]] or Decimal(0)) + g[11]
