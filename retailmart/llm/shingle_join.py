@@ -272,7 +272,7 @@ class ShingleJoin:
         )
         members = self.sets(docs, _bit_table(active(), "doc_id")).join(
             active().select("node", "doc_id"), "doc_id"
-        ).dropDuplicates(["node"]).select("node", "members")
+        ).dropDuplicates(["doc_id"]).select("node", "members")
         members = stored(members, "members")
         postings_of = lambda: postings().join(active().select("node", "count"), "node")
 
