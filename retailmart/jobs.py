@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .functions.dates import DEFAULT_AS_OF, date_key, key_date
 from .functions.ids import materialize, scratch_path, table_name
-from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs
-from .plans import warehouse
+from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs, sales_tables
+from .plans import incremental, warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
 from .streaming import merge
@@ -277,6 +277,22 @@ def load_loyalty_file(spark: SparkSession, folder: str) -> DataFrame:
     return load.store_load(result, scratch_path(spark, "loads"), "loyalty_file")
 
 
+def load_new_landings(spark: SparkSession, folder: str, run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Nightly loads of all file sets, one per date; by default the day after each day with landings.
+
+    The loyalty table starts empty, as its extract is complete.
+    """
+    star = read_star(spark, folder)
+    staged_lines = {n: _staged(spark, folder, n) for n in STAGED_TABLES}
+    stored = scratch_path(spark, "warehouse")
+    incremental.start(star.replace(dim_loyalty_program=star.dim_loyalty_program.limit(0)), stored)
+    landed = materialize(incremental.landings(staged_lines), "landings")
+    dates = incremental.run_dates(landed) if run_dates is None else sorted(run_dates)
+    for date in dates:
+        incremental.load_landings(spark, staged_lines, stored, date, landed)
+    return incremental.run_report(spark, stored, dates)
+
+
 def region_category_sales_with_bursts(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     bursts = load.accepted_bursts(_staged(spark, folder, "staged_burst_lines"))
@@ -286,6 +302,19 @@ def region_category_sales_with_bursts(spark: SparkSession, folder: str) -> DataF
 # ------------------------------------------------------- warehouse publish
 
 
+def build_sales_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table, written and read back."""
+    return materialize(sales_tables.sales_report_table(read_star(spark, folder)), "sales-report")
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer and order tables without repeated registrations, and report on them."""
+    kept, orders, removed = repairs.merge_duplicate_customers(
+        read_table(spark, folder, "dim_customer"), read_table(spark, folder, "fact_orders")
+    )
+    return repairs.merged_customer_report(materialize(kept, "customers"), materialize(orders, "orders"), removed)
+
+
 def materialize_star(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star into a fresh database located under the checkpoint folder."""
     name = table_name("retail_star")
@@ -453,3 +482,11 @@ def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_store_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_store_loyalty(read_star(spark, folder))
+
+
+def region_sales_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_tables.region_sales_rank_by_month(read_star(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_tables.product_abc_classes(read_star(spark, folder))

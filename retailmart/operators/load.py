@@ -38,8 +38,9 @@ from ..sources.staged import (
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # text | int | bigint | date | money | price
+    kind: str  # text | int | bigint | date | money | price | bool
     width: int | None = None
+    required: bool = False  # an empty field is a bad value
 
 
 @dataclass(frozen=True)
@@ -119,6 +120,19 @@ LOYALTY_SPEC = FileSpec(
     trim=False,
 )
 
+CALENDAR_SPEC = FileSpec(
+    fields=(
+        Field("date_id", "int", required=True),
+        Field("date", "date"),
+        Field("day_of_week", "text", 10),
+        Field("month", "text", 10),
+        Field("quarter", "int"),
+        Field("year", "int"),
+        Field("is_weekend", "bool"),
+    ),
+    trim=False,
+)
+
 
 def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
     """Check and type data lines (with a ``text`` column) against a spec.
@@ -132,12 +146,17 @@ def parse_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
     typed: list[Column] = []
     for i, fld in enumerate(spec.fields, start=1):
         raw = csvline.field(F.col("_f"), i)
+        if fld.required:
+            bad.append(raw.isNull())
         if fld.kind in ("int", "bigint"):
             value = csvline.parse_int(raw, fld.kind)
             bad.append(raw.isNotNull() & value.isNull())
         elif fld.kind == "date":
             value = csvline.parse_iso_date(raw)
             bad.append(raw.isNotNull() & value.isNull())
+        elif fld.kind == "bool":
+            value = F.when(F.lower(raw) == "true", True).when(F.lower(raw) == "false", False)
+            bad.append(raw.isNotNull() & value.isNull())
         elif fld.kind in ("money", "price"):
             pattern = csvline.DECIMAL_RE if fld.kind == "money" else csvline.PLAIN_DECIMAL_RE
             value, is_bad, is_over = csvline.money_parts(raw, pattern)
@@ -259,6 +278,17 @@ def load_store_bursts(lines: DataFrame, fact: DataFrame, landing: str = "latest"
     return LoadResult(lineage.drop("landed_at"), rejects(parsed), load_report(parsed), lineage)
 
 
+def load_order_history(lines: DataFrame, start: int = 1) -> LoadResult:
+    """Turn whole-company order files, whose store is a column, into fact rows.
+
+    Lines are accepted as in the per-store files. Order ids count from ``start``
+    in the order of file name and line, whenever the files landed.
+    """
+    parsed = _parsed(lines, BURST_SPEC).withColumnRenamed("file_store_id", "store_id")
+    rows = consecutive_ids(accepted(parsed), ["file_name", "line_no"], start, "order_id")
+    return LoadResult(rows.select("file_name", "line_no", *FACT_COLUMNS), rejects(parsed), load_report(parsed))
+
+
 def staged_burst_store_day_sales(lines: DataFrame) -> DataFrame:
     """Sales per store and day straight from landed order files, before any load."""
     return accepted_bursts(lines).groupBy("store_id", "date_id").agg(
@@ -313,6 +343,13 @@ def load_loyalty_file(lines: DataFrame) -> LoadResult:
     return LoadResult(rows, rejects(parsed), load_report(parsed))
 
 
+def load_calendar_file(lines: DataFrame) -> LoadResult:
+    """A calendar file into calendar rows; weekday and month stay text, as stored calendars hold them."""
+    parsed = _parsed(lines, CALENDAR_SPEC)
+    rows = accepted(parsed).select("file_name", "line_no", *_columns(CALENDAR_SPEC))
+    return LoadResult(rows, rejects(parsed), load_report(parsed))
+
+
 def staged_new_customers_above_id(lines: DataFrame, min_id: int = 960) -> DataFrame:
     """Number accepted raw customer lines 1, 2, ... in file order; keep ids above ``min_id``.
 

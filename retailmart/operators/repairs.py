@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF, add_years, to_date
 from ..functions.draws import draw
-from ..schema import FACT_COLUMNS, STORE_COLUMNS, calendar
+from ..functions.ids import materialize
+from ..schema import CUSTOMER_COLUMNS, FACT_COLUMNS, STORE_COLUMNS, SUM_MONEY, calendar
+from .checks import find_duplicate_customers
 
 DEFAULT_SEED = 42
 
@@ -110,3 +112,33 @@ def repair_pre_opening_orders(
     return joined.withColumn(
         "date_id", F.when(repaired, F.col("_new_id")).otherwise(F.col("date_id")).cast("int")
     ).withColumn("repair_status", status).select(*FACT_COLUMNS, "repair_status")
+
+
+def merge_duplicate_customers(customers: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge customers who registered again into their first registration.
+
+    Registrations with the same e-mail, ignoring case and surrounding white space, are
+    one person; the smallest id survives. Returns the customers left, the orders under
+    the surviving ids, and the removed ``customer_id`` with its ``same_as_customer_id``.
+    """
+    removed = materialize(find_duplicate_customers(customers), "removed-customers")
+    kept = customers.join(removed, "customer_id", "left_anti").select(*CUSTOMER_COLUMNS)
+    orders = fact.join(removed, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("same_as_customer_id", "customer_id")
+    ).select(*FACT_COLUMNS)
+    return kept, orders, removed
+
+
+def merged_customer_report(customers: DataFrame, fact: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per surviving customer, the registrations merged into it, and its orders and sales after that."""
+    merged = removed.groupBy(F.col("same_as_customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("merged_count")
+    )
+    orders = fact.filter("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast(SUM_MONEY).alias("total_sales")
+    )
+    return (
+        customers.select("customer_id").join(merged, "customer_id", "left").join(orders, "customer_id", "left")
+        .fillna(0, ["merged_count", "order_count"])
+        .select("customer_id", "merged_count", "order_count", "total_sales")
+    )

@@ -54,3 +54,24 @@ SELECT k.order_id,
        ELSE 'unrepairable' END AS repair_status
 FROM k LEFT JOIN dim_date n ON n.date = k.new_day
 """
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH keyed AS (
+    SELECT customer_id,
+           NULLIF(lower(trim(email, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '') AS k
+    FROM dim_customer
+), person AS (
+    SELECT customer_id,
+           CASE WHEN k IS NULL THEN customer_id ELSE MIN(customer_id) OVER (PARTITION BY k) END AS survivor
+    FROM keyed
+), sales AS (
+    SELECT p.survivor, COUNT(*) AS order_count, SUM(f.total_amount) AS total_sales
+    FROM fact_orders f JOIN person p USING (customer_id)
+    GROUP BY p.survivor
+)
+SELECT p.survivor AS customer_id, COUNT(*) - 1 AS merged_count,
+       COALESCE(ANY_VALUE(s.order_count), 0) AS order_count,
+       CAST(ANY_VALUE(s.total_sales) AS DECIMAL(20, 2)) AS total_sales
+FROM person p LEFT JOIN sales s ON s.survivor = p.survivor
+GROUP BY p.survivor
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retailmart import jobs
-from retailmart.operators import checks_sql, generate_sql, repairs_sql
+from retailmart.operators import checks_sql, generate_sql, repairs_sql, sales_tables_sql
 from retailmart.sources import staged_sql
 
 from .oracle import assert_matches, duck_connection
@@ -20,6 +20,10 @@ CASES = [
     ("mark_recent_stores", repairs_sql.MARK_RECENT_STORES_SQL),
     ("enforce_minimum_age", repairs_sql.ENFORCE_MINIMUM_AGE_SQL),
     ("repair_pre_opening_orders", repairs_sql.REPAIR_PRE_OPENING_ORDERS_SQL),
+    ("merge_duplicate_customers", repairs_sql.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    ("build_sales_report_table", sales_tables_sql.SALES_REPORT_TABLE_SQL),
+    ("region_sales_rank_by_month", sales_tables_sql.REGION_SALES_RANK_BY_MONTH_SQL),
+    ("product_abc_classes", sales_tables_sql.PRODUCT_ABC_CLASSES_SQL),
     ("derive_order_amounts", generate_sql.DERIVE_ORDER_AMOUNTS_SQL),
     ("build_dim_date", generate_sql.BUILD_DIM_DATE_SQL),
     ("generate_orders", generate_sql.GENERATE_ORDERS_SQL),
