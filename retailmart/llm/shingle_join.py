@@ -371,7 +371,10 @@ class ShingleJoin:
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that are linked to one of a smaller ``doc_id``; rows that repeat one stay one."""
+    """``docs`` without the documents that are linked to one of a smaller ``doc_id``.
+
+    Rows with the same ``doc_id`` are one document: they stay or go together.
+    """
     found = ShingleJoin(size, percent).components(docs)
     stored = scratch_path(docs.sparkSession, "kept")
     found.where("doc_id <> component_id").select("doc_id").distinct().write.parquet(stored)
