@@ -138,12 +138,12 @@ def nearest(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product
     in double precision; ties go to the smaller id. Every row is indexed; the parts
     are learned from at most ``fit_rows`` rows, chosen by hash. Queries visit as many
-    parts as the sample needs to meet the share ``recall`` of its neighbours. Null or zero vectors, and those with null or non-finite
-    components, take no part; a query without candidates gives no rows. All vectors
-    must have one length.
+    parts as the sample needs to meet the share ``recall`` of its neighbours. Null or
+    zero vectors, those with null or non-finite components, and rows without an id take
+    no part; a query without candidates gives no rows. All vectors must have one length.
     """
     spark = vectors.sparkSession
-    rows = vectors.where(_usable(vector_column)).select(
+    rows = vectors.where(_usable(vector_column) & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )

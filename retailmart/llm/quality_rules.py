@@ -11,6 +11,7 @@ Everything here is a column expression; no text leaves the JVM.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -69,38 +70,58 @@ def _repeated_words(words: Column) -> Column:
     return _once(F.transform(words, lambda w: F.xxhash64(w)), long_enough)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add the struct ``_quality`` of whole-text measures; a null text measures like an empty one."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: _no_spaces(line) != "")
-    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    first = docs.withColumn("_words", _words(text)).withColumn("_lines", lines)
-    return first.withColumn("_quality", F.struct(
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(_no_spaces(text)).cast("long").alias("word_chars"),
-        symbols.cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        F.size(F.filter("_words", lambda w: F.length(w) > 100)).cast("long").alias("n_huge_words"),
-        (F.length(text) - F.length(F.replace(text, F.lit("!!"), F.lit("")))).cast("long").alias("n_shouts"),
-    )).drop("_words", "_lines")
-
-
-def default_rules() -> dict[str, Column]:
-    """Each rule says when a measured document is rejected."""
-    q = lambda name: F.col(f"_quality.{name}")
+def _lines(text: Column) -> Column:
+    """Lines that hold a word."""
+    return F.filter(F.split(text, "\n"), lambda line: _no_spaces(line) != "")
+
+
+# Whole-text measures, each from the text and the array of its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(_no_spaces(text)),
+    "n_symbols": lambda text, words: F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")),
+    "n_dup_lines": lambda text, words: _once(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))),
+    "n_repeat_words": lambda text, words: _repeated_words(words),
+    "n_lines": lambda text, words: F.size(_lines(text)),
+    "n_huge_words": lambda text, words: F.size(F.filter(words, lambda w: F.length(w) > 100)),
+    "n_shouts": lambda text, words: F.length(text) - F.length(F.replace(text, F.lit("!!"), F.lit(""))),
+}
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+Measure = Callable[[str], Column]
+Rule = Callable[[Measure], Column]
+
+
+def default_rules() -> dict[str, Rule]:
+    """Each rule says, from the measures that it asks for by name, when a document is rejected."""
     return {
-        "too_short": q("n_words") < 20,
-        "repeats_itself": 100 * q("n_repeat_words") > 30 * q("n_words"),
-        "mostly_symbols": 10 * q("n_symbols") > 3 * q("n_words"),
-        "repeated_lines": 2 * q("n_dup_lines") > q("n_lines"),
-        "shouting": 2 * q("n_shouts") > q("n_words"),
-        "unbroken_strings": 10 * q("n_huge_words") > q("n_words"),
+        "too_short": lambda q: q("n_words") < 20,
+        "repeats_itself": lambda q: 100 * q("n_repeat_words").cast("long") > 30 * q("n_words"),
+        "mostly_symbols": lambda q: 10 * q("n_symbols").cast("long") > 3 * q("n_words"),
+        "repeated_lines": lambda q: 2 * q("n_dup_lines") > q("n_lines"),
+        "shouting": lambda q: 2 * q("n_shouts").cast("long") > q("n_words"),
+        "unbroken_strings": lambda q: 10 * q("n_huge_words").cast("long") > q("n_words"),
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 500, seed: int = 5) -> list[str]:
+def _accepted(rules: list[Rule], measure: Measure) -> Column:
+    """Whether no rule rejects; the first that does ends the work. A rule that gives null accepts."""
+    verdict = F.when(F.lit(False), False)
+    for rule in rules:
+        verdict = verdict.when(rule(measure), False)
+    return verdict.otherwise(True)
+
+
+def _cascade(rules: list[Rule]) -> Column:
+    """``_accepted`` for the column ``text``, where a measure is taken only when a rule asks for it."""
+    text = F.coalesce("text", F.lit(""))
+    return _once(
+        F.struct(text.alias("text"), _words(text).alias("words")),
+        lambda d: _accepted(rules, lambda name: MEASURES[name](d["text"], d["words"])),
+    )
+
+
+def order_rules(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = 500, seed: int = 5) -> list[str]:
     """Rule names, most rejections per second first, as timed on about ``sample_rows`` rows.
 
     A rule that rejects nothing in the sample comes last, cheapest first.
@@ -108,46 +129,47 @@ def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 50
     total = docs.count()
     if not total:
         return list(rules)
-    share = min(1.0, sample_rows / total)
-    sample = docs.sample(share, seed).limit(2 * sample_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = docs.select("text").sample(min(1.0, sample_rows / total), seed).limit(2 * sample_rows)
+    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     rank = {}
     try:
         sample.count()
-        for name, rejects in rules.items():
-            began = time.perf_counter()
-            rejected = measure(sample).agg(F.count_if(rejects)).first()[0]
-            rank[name] = (-rejected / (time.perf_counter() - began), time.perf_counter() - began)
+        for name, rule in rules.items():
+            seconds = []
+            for _ in range(2):  # the first run also compiles the plan
+                began = time.perf_counter()
+                rejected = sample.agg(F.count_if(~_cascade([rule]))).first()[0]
+                seconds.append(time.perf_counter() - began)
+            rank[name] = (-rejected / min(seconds), min(seconds))
     finally:
         sample.unpersist()
     return sorted(rules, key=rank.__getitem__)
 
 
-def judge(docs: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Add ``_quality`` (the measures) and ``_kept``; all columns and rows of ``docs`` stay.
+def quality_report(docs: DataFrame) -> DataFrame:
+    """Per document the measures, whether the base rules reject it, and the verdict of all rules.
 
-    ``_kept`` is never null: a rule that gives null accepts.
+    Needs ``doc_id`` and ``text``; a null text measures like an empty one. The measures
+    reported are taken of every document, others only where the cascade comes to them.
     """
-    rules = default_rules() if rules is None else rules
-    verdict = None
-    for name in order_rules(docs, rules):
-        verdict = F.when(rules[name], False) if verdict is None else verdict.when(rules[name], False)
-    return measure(docs).withColumn("_kept", F.lit(True) if verdict is None else verdict.otherwise(True))
-
-
-def quality_report(docs: DataFrame) -> DataFrame:
-    """Per document the measures, whether the base rules reject it, and the verdict of all rules."""
     rules = default_rules()
-    return judge(docs, rules).select(
-        "doc_id", *(f"_quality.{c}" for c in (
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-        )),
-        (rules["too_short"] | rules["repeats_itself"]).alias("base_failed"), F.col("_kept").alias("kept"),
+    order = order_rules(docs, rules)
+    text = F.coalesce("text", F.lit(""))
+    measured = docs.select("doc_id", text.alias("text"), _words(text).alias("words")).select(
+        "*", *(MEASURES[name](F.col("text"), F.col("words")).cast("long").alias(name) for name in REPORTED)
+    )
+    known = lambda name: F.col(name) if name in REPORTED else MEASURES[name](F.col("text"), F.col("words"))
+    return measured.select(
+        "doc_id", *REPORTED,
+        (rules["too_short"](known) | rules["repeats_itself"](known)).alias("base_failed"),
+        _accepted([rules[name] for name in order], known).alias("kept"),
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that every rule accepts, with the same columns."""
-    # The row number ties the verdict to its own step: the filter then reads the
-    # measures there instead of computing them a second time.
-    judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("_kept") & (F.col("_row") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
+def keep_good(docs: DataFrame, rules: dict[str, Rule] | None = None) -> DataFrame:
+    """The rows of ``docs`` that every rule accepts, with the same columns.
+
+    Needs ``text``; a null one is judged like an empty one. Repeated rows are judged alike.
+    """
+    rules = default_rules() if rules is None else rules
+    return docs.where(_cascade([rules[name] for name in order_rules(docs, rules)]))

@@ -243,7 +243,8 @@ class ShingleJoin:
         Needs ``doc_id`` and ``text``. Links reach on: a document belongs with all that
         its partners are linked to. A text with fewer words than a shingle has one
         shingle of all its words; a null text, or one without words, is linked with
-        nothing. Repeated rows are equal documents.
+        nothing. Repeated rows are equal documents. Rows without a ``doc_id`` belong with
+        equal texts and form no other links.
         """
         spark = docs.sparkSession
 
@@ -257,7 +258,7 @@ class ShingleJoin:
             found().where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
             .orderBy(F.desc("seen"), "token").limit(FREQUENT).toArrow().to_pandas()
         )
-        documents = found().where("doc_id is not null").select("doc_id", "node", "size")
+        documents = found().where("token is null").select("doc_id", "node", "size")
         first = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
         # Shingles that two nodes or more look up.
@@ -268,7 +269,7 @@ class ShingleJoin:
         enough = self.least_shared(F.col("size"))
         active = stored(
             postings().groupBy("node", "size").count().where(F.col("count") >= enough)
-            .join(first, "node").select("node", "doc_id", "size", "count"), "active",
+            .join(first.where("doc_id is not null"), "node").select("node", "doc_id", "size", "count"), "active",
         )
         members = self.sets(docs, _bit_table(active(), "doc_id")).join(
             active().select("node", "doc_id"), "doc_id"

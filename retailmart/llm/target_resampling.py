@@ -112,7 +112,7 @@ def fit(
     logarithms. Without labels everything is selected.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    picked = labels.where("quality = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(fit_rows)
+    picked = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(order, "doc_id").limit(fit_rows)
     good = picked.toArrow().to_pandas()["doc_id"].to_numpy(np.int64)
     seen, unseen = good[::2], good[1::2]
     if not len(unseen):

@@ -31,6 +31,7 @@ BLOCKS = (
     "symbol_ends binary, left binary, right binary, lengths binary, symbols binary"
 )
 _HASH = np.uint64(0x9E3779B97F4A7C15)
+_NO_ID = -(1 << 63)  # stands for a null document id in the files
 
 
 def compress(
@@ -108,7 +109,7 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append ``end_id``, and write blocks in ``doc_id`` order to ``path``.
 
-    Needs ``doc_id`` (never null) and ``text`` (null: empty). Documents that share a
+    Needs ``doc_id`` (null ones come first) and ``text`` (null: empty). Documents that share a
     ``doc_id`` are neighbours in an unspecified order. ``vocabulary`` must exceed
     every id of the tokenizer.
     """
@@ -137,7 +138,7 @@ def write_token_files(
         for batch in batches:
             encoded = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
-                doc_ids.append(doc_id)
+                doc_ids.append(_NO_ID if doc_id is None else doc_id)
                 texts.append(np.concatenate([ids, end]))
                 held += len(texts[-1])
                 if held >= block_ids:
@@ -183,7 +184,7 @@ def read_token_files(
                 start, rows = starts[block["partition"]] + block["start_in_partition"], []
                 for doc_id, a, b in zip(view("doc_ids", "<i8").tolist(), np.r_[0, ends[:-1]], ends, strict=True):
                     ids = expand(symbols[a:b], left, right, size)
-                    rows.append(derive(doc_id, start, ids))
+                    rows.append(derive(None if doc_id == _NO_ID else doc_id, start, ids))
                     start += len(ids)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema

@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retailmart.llm import (
     count_tokens,
@@ -125,7 +126,41 @@ def test_quality_measures_match_brute_force(docs, rows):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
         assert not (r.kept and r.base_failed)
     kept = quality_rules.keep_good(docs)
-    assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+    verdicts = {r.doc_id for r in quality_rules.quality_report(docs).where("kept").collect()}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == verdicts
+    assert 0 < len(verdicts) < docs.count()
+
+
+def test_rules_that_reject_most_per_cost_come_first(docs):
+    rules = {
+        "never": lambda q: q("n_repeat_words") < 0,
+        "often": lambda q: q("n_words") < 60,
+        "all": lambda q: q("n_words") >= 0,
+    }
+    assert quality_rules.order_rules(docs, rules)[-1] == "never"
+    # Made up to fail on every text that reaches it: the rule before it rejects them all.
+    fails = lambda q: F.raise_error(F.concat(F.lit("reached "), q("n_words").cast("string"))).cast("boolean")
+    cascade = quality_rules._cascade([rules["all"], fails])
+    assert docs.where(cascade).count() == 0
+
+
+def test_rows_without_an_id(spark, vocabulary):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text), (None, None), (7, text), (3, text + " more"), (9, "else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = shingle_join.ShingleJoin().components(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found if r.n_shingles) == [
+        (0, 56, 3), (3, 57, 3), (7, 56, 3), (9, 1, 9)
+    ]
+    assert len(found) == 5 and shingle_join.keep_one_of_each(docs).count() == 4
+    labels = spark.createDataFrame([(None, 1), (7, 1), (3, 1), (9, None)], "doc_id long, quality int")
+    assert target_resampling.score(docs, target_resampling.fit(docs, labels)).count() == 5
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-ids-"), "files")
+    token_files.write_token_files(docs, folder, vocabulary("byte_bpe_50k.json"), partitions=2)
+    read = token_files.token_file_digest(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in read] == [None, None, 3, 7, 9]
+    assert pack_sequences.pack_documents(docs, vocabulary("byte_bpe_50k.json")).count() == 5
+    assert mix_sources.mix_report(docs.withColumn("source", F.lit("a"))).count() == 5
 
 
 def test_classifier_keeps_good_and_rejects_noise(spark):
