@@ -6,14 +6,18 @@ probabilities under them. Documents are then drawn without replacement with
 chances in proportion to their weights: each gets the logarithm of its weight
 plus Gumbel noise, and those with the largest sums are selected.
 
-How many are selected is set by the target itself: as many as score like all but
-a small share of good texts that the target model has not seen.
+A weight is a product over all n-grams, so it shrinks or grows with a text's
+length. Texts of all lengths are compared by what they weigh beyond the least
+that a good text of their length does. That least weight per n-gram comes from
+good texts that the target model has not seen, and it also sets how many
+documents are selected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -82,54 +86,70 @@ def log_ratios(raw: np.ndarray, target: np.ndarray, smoothing: float = 1.0) -> n
 
 @dataclass(frozen=True)
 class Resampler:
-    """Log ratios per n-gram bucket, and the smallest draw that is selected."""
+    """Log ratios per n-gram bucket, a good text's least log weight per n-gram, and the smallest draw selected."""
 
     ratios: np.ndarray
-    least_draw: float
     seed: int
+    least_rate: float = 0.0
+    least_draw: float = float("-inf")
 
-    def weigh(self, ids: pa.Array, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Log weights of texts, and their draws: the weights plus Gumbel noise fixed by the id."""
-        weight = np.zeros(len(ids))
+    def weigh(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Log weights of texts, and their numbers of n-grams."""
+        weight, grams = np.zeros(len(texts)), np.zeros(len(texts))
         bits = len(self.ratios).bit_length() - 1
         for row, hashes in _texts(texts):
-            weight[row] = self.ratios[_buckets(hashes, bits)].sum(dtype=np.float64)
+            found = _buckets(hashes, bits)
+            weight[row], grams[row] = self.ratios[found].sum(dtype=np.float64), len(found)
+        return weight, grams
+
+    def draw(self, ids: pa.Array, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Log weights of texts, and their draws: the weights beyond the least of their length, plus noise fixed by the id."""
+        weight, grams = self.weigh(texts)
         place = mix(ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(self.seed))
-        return weight, weight - np.log(-np.log((place.astype(np.float64) + 0.5) / 2.0**64))
+        return weight, weight - grams * self.least_rate - np.log(-np.log((place.astype(np.float64) + 0.5) / 2.0**64))
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, bits: int = 16, fit_rows: int = 20_000, missed: float = 0.001,
-    allowance: float = 10.0, seed: int = 3,
+    docs: DataFrame, labels: DataFrame, bits: int = 16, fit_rows: int = 20_000, missed: float = 0.001, seed: int = 3,
 ) -> Resampler:
     """Fit both models and the number of documents to select.
 
     Needs ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``, and
     documents of quality 1 are the target. At most ``fit_rows`` of them, chosen by
     hash, are used: one half fits the target model, the other stays unseen. The raw
-    model counts the whole corpus. Selected is what draws no less than all but the
-    share ``missed`` of the unseen target, less an ``allowance`` in natural
-    logarithms. Without labels everything is selected.
+    model counts the whole corpus. The least weight per n-gram is one that all but
+    the share ``missed`` of the unseen target exceed, and a text of just that weight
+    is selected but for the same share. Without labels everything is selected.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     picked = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(order, "doc_id").limit(fit_rows)
     good = picked.toArrow().to_pandas()["doc_id"].to_numpy(np.int64)
     seen, unseen = good[::2], good[1::2]
     if not len(unseen):
-        return Resampler(np.zeros(1 << bits, np.float32), float("-inf"), seed)
-    ratios = log_ratios(*_counts(docs, seen, bits)).astype(np.float32)
+        return Resampler(np.zeros(1 << bits, np.float32), seed)
+    model = Resampler(log_ratios(*_counts(docs, seen, bits)).astype(np.float32), seed)
     held = docs.sparkSession.createDataFrame([(int(i),) for i in unseen], "doc_id long")
-    model = Resampler(ratios, float("-inf"), seed)
-    draws = score(docs.join(F.broadcast(held), "doc_id", "left_semi"), model)
-    edge = draws.agg(F.percentile("draw", F.lit(missed))).first()[0]
-    return model if edge is None else Resampler(ratios, edge - allowance, seed)
+
+    def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight, grams = model.weigh(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(weight[grams > 0] / grams[grams > 0])], ["rate"])
+
+    found = docs.join(F.broadcast(held), "doc_id", "left_semi").select("text").mapInArrow(rates, "rate double")
+    edges = found.agg(F.percentile("rate", F.array(F.lit(missed), F.lit(0.1), F.lit(0.5)))).first()[0]
+    if edges is None:
+        return model
+    least, tenth, middle = edges
+    # Few texts do not show so small a share; it is carried on from the lower half as in a normal distribution.
+    reach = NormalDist().inv_cdf(missed) / NormalDist().inv_cdf(0.1)
+    return replace(model, least_rate=min(least, middle - reach * (middle - tenth)), least_draw=-np.log(-np.log(missed)))
 
 
 def score(docs: DataFrame, model: Resampler) -> DataFrame:
     """Per document ``log_weight``, its ``draw`` and whether it is ``selected``.
 
-    The documents at or above the smallest selected draw are exactly the largest
-    ones, so the selection needs no sort. A text without words, or a null one,
+    The documents at or above the smallest selected draw are exactly those with the
+    largest draws, so the selection needs no sort. A text without words, or a null one,
     weighs 0 and is decided by its noise like any other. Repeated rows are decided
     alike.
     """
@@ -138,7 +158,7 @@ def score(docs: DataFrame, model: Resampler) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            weight, draw = shared.value.weigh(ids, batch.column("text"))
+            weight, draw = shared.value.draw(ids, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(weight), pa.array(draw), pa.array(draw >= shared.value.least_draw)],
                 ["doc_id", "log_weight", "draw", "selected"],
@@ -155,7 +175,7 @@ def select(docs: DataFrame, model: Resampler) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, draw = shared.value.weigh(batch.column("doc_id"), batch.column("text"))
+            _, draw = shared.value.draw(batch.column("doc_id"), batch.column("text"))
             yield batch.filter(pa.array(draw >= shared.value.least_draw))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -176,6 +176,17 @@ def test_classifier_keeps_good_and_rejects_noise(spark):
     assert target_resampling.score(docs, target_resampling.fit(docs, labels.limit(0))).where("selected").count() == 361
 
 
+def test_classifier_rejects_short_noise(spark):
+    rng = random.Random(9)
+    # Made up: clean sentences of all lengths, and short ones with signs behind every word.
+    clean = [(i, _sentence(rng, 8 if i % 8 == 0 else 300)) for i in range(400)]
+    noise = [(1000 + i, _sentence(rng, 8).replace(" ", "%%% ")) for i in range(60)]
+    docs = spark.createDataFrame([*clean, *noise], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    kept = {r.doc_id for r in target_resampling.select(docs, target_resampling.fit(docs, labels)).collect()}
+    assert len(kept & {i for i, _ in clean}) >= 396 and len(kept & {i for i, _ in noise}) <= 1
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_shingle_join_matches_all_pairs(docs, rows, size, percent):
     sets = {}
