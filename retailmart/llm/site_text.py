@@ -8,7 +8,9 @@ in words, measures its importance. Branches of low importance are cut from each
 page, and what is left is its main text.
 
 What markup itself declares counts as known importance: navigation, footers,
-forms, adverts, notices and comments have none, an article has full importance. A
+forms, adverts, notices and comments have none, an article has full importance. So
+has an article in an element that only seems to be furniture and wraps the whole
+page, such as a form or a division of class ``no-sidebar``. A
 site with few pages has little entropy to measure, so there the declarations
 decide alone.
 """
@@ -58,10 +60,12 @@ class _Page(HTMLParser):
     def __init__(self, cut: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.cut = cut
-        # Per open element: tag, node, declared importance, in an article, hidden.
-        self.open: list[tuple[str, int, int | None, bool, bool]] = [("", 0, None, False, False)]
+        # Per open element: tag, node, declared importance, in an article, hidden, and the number of possible
+        # wrappers of the page that it is in, or none in what is certainly furniture.
+        self.open: list[tuple[str, int, int | None, bool, bool, int | None]] = [("", 0, None, False, False, 0)]
         self.blocks: list[tuple[int, int | None, str]] = []
         self.text: list[str] = []
+        self.has_article = False  # one outside all furniture
 
     def end_block(self) -> None:
         text = SPACES.sub(" ", "".join(self.text)).strip()
@@ -79,20 +83,30 @@ class _Page(HTMLParser):
             # A new block ends inline elements that were left open, and an open paragraph.
             while self.open[-1][0] in INLINE or self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
                 self.open.pop()
-        _, node, declared, inside, hidden = self.open[-1]
+        _, node, declared, inside, hidden, wraps = self.open[-1]
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag not in INLINE:
             node = xxhash.xxh64_intdigest(f"{node}/{tag}.{marks}") >> 1
+        furniture = tag in FURNITURE or marks and FURNITURE_WORDS.search(marks)
         if tag in MAIN:
-            declared, inside = 1 if declared is None else declared, True
+            if declared is None:
+                declared = 1
+            elif declared == 0 and wraps and not furniture:
+                declared = -wraps
+            self.has_article |= tag == "article" and declared == 1
+            inside = True
+            wraps = None if tag == "article" else wraps
         elif tag not in ("html", "body") and (
-            tag in FURNITURE
-            or marks and FURNITURE_WORDS.search(marks)
+            furniture
             or not inside and (tag == "header" or marks and HEADER_WORDS.search(marks))
             or declared is None and node in self.cut
         ):
             declared = 0
-        self.open.append((tag, node, declared, inside, hidden or tag in HIDDEN))
+            sure = tag in FURNITURE and tag != "form" or any(
+                FURNITURE_WORDS.fullmatch(m) or HEADER_WORDS.fullmatch(m) for m in marks.split()
+            )
+            wraps = None if sure or wraps is None else wraps + 1
+        self.open.append((tag, node, declared, inside, hidden or tag in HIDDEN, wraps))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -109,13 +123,29 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
+def _unwrapped(blocks: list[tuple[int, int | None, str]], has_article: bool) -> list[tuple[int, int | None, str]]:
+    """Blocks with the importance of articles in wrappers decided; it comes as less than 0, by the number of wrappers.
+
+    On a page without an article outside, those in the fewest wrappers are its own if
+    they say more than all that would be its main text without them.
+    """
+    sizes: Counter = Counter()
+    for _, declared, text in blocks:
+        sizes[declared] += len(text)
+    fewest = max((d for d in sizes if d is not None and d < 0), default=0)
+    if not fewest:
+        return blocks
+    own = not has_article and sizes[fewest] > (sizes[1] or sizes[None])
+    return [(n, d if d is None or d >= 0 else int(own and d == fewest), text) for n, d, text in blocks]
+
+
 def page_blocks(html: str | None, cut: frozenset[int] = frozenset()) -> list[tuple[int, int | None, str]]:
     """Visible blocks of a whole page: node, declared importance, text with single spaces."""
     page = _Page(cut)
     page.feed(html or "")
     page.close()
     page.end_block()
-    return page.blocks
+    return _unwrapped(page.blocks, page.has_article)
 
 
 def main_text(html: str | None, cut: frozenset[int] = frozenset()) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retailmart.llm import format_chat, nearest_vectors, site_text
@@ -44,6 +45,23 @@ def test_page_text(spark):
     assert got[7].text == "Story 7 49"
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<form id=form1>{}</form>", "<div class=no-sidebar>{}</div>", "<div class='page content-sidebar'>{}</div>",
+    "<form><div class=has-banner>{}</div></form>", "<main><h2>News</h2><div class=has-banner>{}</div></main>",
+])
+def test_article_in_a_wrapper_of_the_page(wrapper):
+    page = ("<nav>Home</nav><article><p>The whole story</p><form>Vote</form></article><div id=comments><article>A comment that is "
+            "longer than the story</article></div><aside><article>Another story</article></aside><footer>Imprint</footer>")
+    text = site_text.main_text(f"<body>{wrapper.format(page)}</body>")
+    assert text.removeprefix("News\n") == "The whole story"
+
+
+def test_article_in_furniture_is_no_main_text():
+    teaser = "<div class=related-posts><article>Another story</article></div>"
+    assert site_text.main_text(f"<body><div>The whole story of today</div>{teaser}</body>") == "The whole story of today"
+    assert site_text.main_text(f"<body><article>Story</article>{teaser}</body>") == "Story"
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
