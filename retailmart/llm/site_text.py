@@ -32,12 +32,12 @@ from retailmart.functions.ids import scratch_path
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg iframe object select textarea button".split())
-FURNITURE = frozenset("nav footer aside form menu dialog header".split())
+FURNITURE = frozenset("nav footer aside form menu dialog".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-# Words in class, id and role attributes that declare furniture; headers do so only outside an article.
+# Words in class, id and role attributes that declare furniture; headers, by word or tag, do so only outside an article.
 FURNITURE_WORDS = re.compile(
     r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|menu|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -102,7 +102,7 @@ class _Page(HTMLParser):
             or declared is None and node in self.cut
         ):
             declared = 0
-            sure = tag in FURNITURE and tag != "form" or any(
+            sure = tag == "header" or tag in FURNITURE and tag != "form" or any(
                 FURNITURE_WORDS.fullmatch(m) or HEADER_WORDS.fullmatch(m) for m in marks.split()
             )
             wraps = None if sure or wraps is None else wraps + 1

@@ -62,6 +62,11 @@ def test_article_in_furniture_is_no_main_text():
     assert site_text.main_text(f"<body><article>Story</article>{teaser}</body>") == "Story"
 
 
+def test_header_of_an_article_is_kept():
+    page = "<header>Site</header><article><header class=entry-header><h1>Title</h1><p>Introduction</header><p>Story</article>"
+    assert site_text.main_text(f"<body>{page}</body>") == "Title\nIntroduction\nStory"
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
