@@ -4,8 +4,10 @@ All pages of a host are merged into one tree: pages share a node where they have
 the same path of tags, roles and classes. A site's own furniture shows in that
 tree. Its branches look the same on every page and say the same things, while an
 article's branches vary; the entropy of what the pages put at a node, in shape and
-in words, measures its importance. Branches of low importance are cut from each
-page, and what is left is its main text.
+in words, measures its importance. Nodes of low importance are cut from each page,
+inside its article too, and what is left is its main text. Where pages are copies
+of each other, all their nodes repeat; so a node is measured against the entropy
+of the whole pages that have it.
 
 What markup itself declares counts as known importance: navigation, footers,
 forms, adverts, notices and comments have none, an article has full importance. So
@@ -19,8 +21,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import chain
 from zlib import crc32
 
 import pyarrow as pa
@@ -53,13 +56,11 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 class _Page(HTMLParser):
     """A page's visible blocks in order: node, declared importance (0, 1 or none) and text.
 
-    A node is the hash of a path of tags and marks. Branches at the nodes of ``cut``
-    have no importance unless they are declared to be the article.
+    A node is the hash of a path of tags and marks.
     """
 
-    def __init__(self, cut: frozenset[int] = frozenset()) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.cut = cut
         # Per open element: tag, node, declared importance, in an article, hidden, and the number of possible
         # wrappers of the page that it is in, or none in what is certainly furniture.
         self.open: list[tuple[str, int, int | None, bool, bool, int | None]] = [("", 0, None, False, False, 0)]
@@ -99,7 +100,6 @@ class _Page(HTMLParser):
         elif tag not in ("html", "body") and (
             furniture
             or not inside and (tag == "header" or marks and HEADER_WORDS.search(marks))
-            or declared is None and node in self.cut
         ):
             declared = 0
             sure = tag == "header" or tag in FURNITURE and tag != "form" or any(
@@ -139,20 +139,25 @@ def _unwrapped(blocks: list[tuple[int, int | None, str]], has_article: bool) ->
     return [(n, d if d is None or d >= 0 else int(own and d == fewest), text) for n, d, text in blocks]
 
 
-def page_blocks(html: str | None, cut: frozenset[int] = frozenset()) -> list[tuple[int, int | None, str]]:
+def page_blocks(html: str | None) -> list[tuple[int, int | None, str]]:
     """Visible blocks of a whole page: node, declared importance, text with single spaces."""
-    page = _Page(cut)
+    page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
     return _unwrapped(page.blocks, page.has_article)
 
 
-def main_text(html: str | None, cut: frozenset[int] = frozenset()) -> str:
-    """The blocks of the declared article; on pages without one, all that are not furniture."""
-    blocks = page_blocks(html, cut)
+def _candidates(html: str | None) -> list[tuple[int, str]]:
+    """Node and text of the declared article's blocks; on pages without one, of all that are not furniture."""
+    blocks = page_blocks(html)
     wanted = 1 if any(declared == 1 for _, declared, _ in blocks) else None
-    return "\n".join(text for _, declared, text in blocks if declared == wanted)
+    return [(node, text) for node, declared, text in blocks if declared == wanted]
+
+
+def main_text(html: str | None, cut: frozenset[int] = frozenset()) -> str:
+    """What the markup allows in the main text, without the nodes of ``cut``."""
+    return "\n".join(text for node, text in _candidates(html) if node not in cut)
 
 
 def _host() -> Column:
@@ -160,12 +165,17 @@ def _host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^(?:\w+:)?(?://)?(?:[^/@]*@)?([^/?#]*)", 1), F.lit("")))
 
 
+def _content(texts: Iterable[str], contents: int) -> int:
+    return crc32("\n".join(texts).encode("utf-8", "replace")) % contents
+
+
 def style_trees(pages: DataFrame, contents: int = 64) -> DataFrame:
     """Per host and node: the number of ``pages`` that have it, and its ``importance`` from 0 to 1.
 
-    Measured are nodes whose importance the markup does not declare. The importance
-    is the larger entropy of two things: a page's number of blocks at the node, and
-    their text as one of ``contents`` hash classes. So a node has a bounded number of
+    Measured are all nodes but declared furniture and what lies outside a declared
+    article. The importance is the larger entropy of two things, a page's number of
+    blocks at the node and their text, over that of the pages' whole main texts. Texts
+    count as one of ``contents`` hash classes. So a node has a bounded number of
     counts, and they are summed before they are shuffled.
     """
 
@@ -174,12 +184,13 @@ def style_trees(pages: DataFrame, contents: int = 64) -> DataFrame:
             seen: Counter = Counter()
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 nodes: dict[int, list[str]] = {}
-                for node, declared, text in page_blocks(html.as_py()):
-                    if declared is None:
-                        nodes.setdefault(node, []).append(text)
+                for node, text in _candidates(html.as_py()):
+                    nodes.setdefault(node, []).append(text)
+                whole = _content(chain.from_iterable(nodes.values()), contents)
                 for node, texts in nodes.items():
                     seen[host, node, "shape", min(len(texts), contents)] += 1
-                    seen[host, node, "content", crc32("\n".join(texts).encode("utf-8", "replace")) % contents] += 1
+                    seen[host, node, "content", _content(texts, contents)] += 1
+                    seen[host, node, "page", whole] += 1
             columns = list(zip(*seen, strict=True)) or [()] * 4
             types = [pa.string(), pa.int64(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
@@ -193,19 +204,20 @@ def style_trees(pages: DataFrame, contents: int = 64) -> DataFrame:
     counts = seen.groupBy("host", "node", "of", "value").agg(F.sum("n").alias("n"))
     # With N pages and counts n, the entropy is log N - sum(n log n) / N.
     entropy = F.log("pages") - F.col("n_log_n") / F.col("pages")
-    most = F.log(F.least("pages", F.lit(contents)))
+    whole, part = (F.max(F.when(c, F.col("entropy"))) for c in (F.col("of") == "page", F.col("of") != "page"))
     return (
         counts.groupBy("host", "node", "of")
         .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
+        .withColumn("entropy", entropy)
         .groupBy("host", "node")
-        .agg(F.max("pages").alias("pages"), F.max(F.when(F.col("pages") > 1, entropy / most).otherwise(1.0)).alias("importance"))
+        .agg(F.max("pages").alias("pages"), F.when(whole > 1e-9, F.least(part / whole, F.lit(1.0))).otherwise(1.0).alias("importance"))
     )
 
 
 def extract_text(pages: DataFrame, least: float = 0.3, least_pages: int = 5) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and its code points ``n_chars``.
 
-    Needs ``page_id``, ``url`` and ``html``. A branch is cut where its site's tree gives
+    Needs ``page_id``, ``url`` and ``html``. A node's text is cut where its site's tree gives
     it an importance below ``least`` on ``least_pages`` pages or more. Blocks are joined
     in page order by a line break. A page without html or main text has an empty one.
     Repeated rows are extracted each.

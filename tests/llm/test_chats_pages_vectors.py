@@ -67,6 +67,19 @@ def test_header_of_an_article_is_kept():
     assert site_text.main_text(f"<body>{page}</body>") == "Title\nIntroduction\nStory"
 
 
+def _texts(spark, pages):
+    rows = [(i, f"http://s.test/{i}", html) for i, html in enumerate(pages)]
+    got = site_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)).collect()
+    return [r.text for r in sorted(got)]
+
+
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_repeated_notice_in_an_article_is_cut(spark, tag):
+    pages = [f"<body><{tag}>Call us<div class=k>Buy now</div><div class=t>Story {i} {i * 7}</div></{tag}>" for i in range(40)]
+    assert _texts(spark, pages) == [f"Story {i} {i * 7}" for i in range(40)]
+    assert _texts(spark, pages[:1] * 40) == ["Call us\nBuy now\nStory 0 0"] * 40  # copies do not show what is furniture
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
