@@ -49,6 +49,9 @@ FURNITURE_WORDS = re.compile(
 HEADER_WORDS = re.compile(r"(?i)(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])")
 MAIN = frozenset(("article", "main"))
 SPACES = re.compile(r"\s+")
+# Elements whose marks tell what the page is about, and numbers in marks, also hexadecimal ones, that tell which page it is.
+ABOUT_PAGE = frozenset(("html", "body", "article"))
+NUMBERS = re.compile(r"[0-9a-fA-F]*[0-9][0-9a-fA-F]*")
 # Opening one of these ends an open paragraph or item of its own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -56,7 +59,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 class _Page(HTMLParser):
     """A page's visible blocks in order: node, declared importance (0, 1 or none) and text.
 
-    A node is the hash of a path of tags and marks.
+    A node is the hash of a path of tags and marks, without what names a single page,
+    so that the pages of a site share it.
     """
 
     def __init__(self) -> None:
@@ -87,7 +91,8 @@ class _Page(HTMLParser):
         _, node, declared, inside, hidden, wraps = self.open[-1]
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag not in INLINE:
-            node = xxhash.xxh64_intdigest(f"{node}/{tag}.{marks}") >> 1
+            shared = "" if tag in ABOUT_PAGE else NUMBERS.sub("0", marks)
+            node = xxhash.xxh64_intdigest(f"{node}/{tag}.{shared}") >> 1
         furniture = tag in FURNITURE or marks and FURNITURE_WORDS.search(marks)
         if tag in MAIN:
             if declared is None:

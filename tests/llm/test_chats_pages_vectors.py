@@ -80,6 +80,12 @@ def test_repeated_notice_in_an_article_is_cut(spark, tag):
     assert _texts(spark, pages[:1] * 40) == ["Call us\nBuy now\nStory 0 0"] * 40  # copies do not show what is furniture
 
 
+def test_pages_with_their_number_in_marks_share_nodes(spark):
+    pages = [f"<body class='postid-{i} about-{'ab'[i % 2] * (i + 1)}'><div id=post-{i}><div class=k>Buy now</div><div class=t>Story {i}</div></div>"
+             for i in range(40)]
+    assert _texts(spark, pages) == [f"Story {i}" for i in range(40)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
