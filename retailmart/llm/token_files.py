@@ -35,19 +35,17 @@ _NO_ID = -(1 << 63)  # stands for a null document id in the files
 
 
 def compress(
-    ids: np.ndarray, ends: np.ndarray, vocabulary: int, rounds: int = 4, per_round: int = 3_500, least: int = 24
+    ids: np.ndarray, ends: np.ndarray, vocabulary: int, per_round: int = 3_500, least: int = 24
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair over the ids of several documents that end at ``ends``.
 
-    Each of ``rounds`` replaces up to ``per_round`` pairs seen at least ``least``
-    times; no pair crosses from one document into the next. Returns the symbols,
+    Each round replaces up to ``per_round`` pairs seen at least ``least`` times, until
+    none is left; no pair crosses from one document into the next. Returns the symbols,
     the documents' ends in them, and each rule's left side, right side and length.
     """
     symbols, ends = ids.astype(np.uint32), ends.astype(np.int64)
     left, right = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         inside = np.ones(len(pairs), bool)
         inside[ends[ends < len(symbols)] - 1] = False
@@ -80,14 +78,13 @@ def compress(
 
 def _rule_lengths(left: np.ndarray, right: np.ndarray, vocabulary: int) -> np.ndarray:
     lengths = np.ones(len(left), np.uint32)
-    for _ in range(64):  # a rule's sides are plain ids or rules of earlier rounds
+    while True:  # a rule's sides are plain ids or rules of earlier rounds
         known = np.r_[np.uint32(1), lengths]
         side = lambda x: known[np.where(x < vocabulary, 0, x.astype(np.int64) - vocabulary + 1)]
         new = side(left) + side(right)
         if np.array_equal(new, lengths):
-            break
+            return lengths
         lengths = new
-    return lengths
 
 
 def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, vocabulary: int) -> np.ndarray:

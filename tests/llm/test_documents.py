@@ -163,6 +163,13 @@ def test_rows_without_an_id(spark, vocabulary):
     assert mix_sources.mix_report(docs.withColumn("source", F.lit("a"))).count() == 5
 
 
+def test_repeated_passage_is_folded_whole():
+    ids = np.tile(np.arange(1024), 40)
+    symbols, ends, left, right, lengths = token_files.compress(ids, np.arange(1, 41) * 1024, 2000)
+    assert len(symbols) == 40 and ends.tolist() == list(range(1, 41)) and lengths.max() == 1024
+    assert np.array_equal(token_files.expand(symbols, left, right, 2000), ids)
+
+
 def test_classifier_keeps_good_and_rejects_noise(spark):
     rng = random.Random(8)
     # Made up: clean sentences, and the same ones with signs behind every word.
