@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.ids import scratch_path
 from retailmart.llm import (
+    cluster_vectors,
     count_tokens,
+    license_scan,
     mix_sources,
     nearest_vectors,
     pack_sequences,
@@ -23,6 +25,7 @@ from retailmart.llm import (
     site_text,
     target_resampling,
     token_files,
+    whiten_vectors,
 )
 
 
@@ -80,3 +83,20 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def pack_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens go in training sequences of 2048."""
     return pack_sequences.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the four leading components, scaled to a variance of 1."""
+    white = whiten_vectors.whiten(_table(spark, folder, "embeddings"), components=4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, and how tight clusters are."""
+    return cluster_vectors.cluster(_table(spark, folder, "embeddings"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document, with the places of the three most common ones."""
+    phrases = ("under the mit license", "apache license version 2", "cc by nc")
+    return license_scan.notice_report(_table(spark, folder, "documents"), phrases)

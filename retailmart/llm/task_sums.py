@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 
 def complete(vector: str | Column) -> Column:
-    """Whether a vector is there and all its components are finite numbers."""
-    finite = F.forall(F.col(vector) if isinstance(vector, str) else vector, lambda c: (
-        c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
-    ))
-    return F.coalesce(finite, F.lit(False))
+    """Whether a vector is there, has components, and all of them are finite numbers."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
 def fixed_point(vector: str, scale: int) -> Column:
@@ -28,6 +27,20 @@ def matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def pack(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as raw bytes, which later passes read without decoding."""
+    width = rows.shape[1] * rows.itemsize
+    ends = np.arange(0, len(rows) * width + 1, width, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def unpack(packed: pa.Array, columns: int, kind: type) -> np.ndarray:
+    """The matrix of a batch of packed rows."""
+    packed = packed.cast(pa.binary())
+    start = columns * np.dtype(kind).itemsize * packed.offset
+    return np.frombuffer(packed.buffers()[2], kind, len(packed) * columns, start).reshape(len(packed), columns)
+
+
 def task_sums(df: DataFrame, add: Callable[[pa.RecordBatch], np.ndarray], length: int, kind: str = "double") -> np.ndarray:
     """The sum of ``add(batch)``, an array of ``length`` numbers, over all batches of ``df``.
 

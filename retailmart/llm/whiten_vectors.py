@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.ids import scratch_path
-from retailmart.llm.task_sums import complete, fixed_point, matrix, task_sums
+from retailmart.llm.task_sums import complete, fixed_point, matrix, pack, task_sums, unpack
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,11 @@ class Whitening:
     identity_error: float
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of integer vectors as one row of raw doubles, which later passes read without decoding."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each integer vector as the raw bytes of its doubles."""
     for batch in batches:
         if batch.num_rows:
-            raw = matrix(batch.column(0)).astype(np.float64).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([raw], pa.binary())], ["block"])
+            yield pa.RecordBatch.from_arrays([pack(matrix(batch.column(0)).astype(np.float64))], ["packed"])
 
 
 def leading_directions(product, dimensions: int, wanted: int, block: int, degree: int, tolerance: float):
@@ -79,40 +78,47 @@ def leading_directions(product, dimensions: int, wanted: int, block: int, degree
         q = np.linalg.qr(new)[0]
 
 
+def _usable(vectors: DataFrame, column: str, d: int) -> DataFrame:
+    return vectors.where(complete(column) & (F.size(column) == d))
+
+
 def fit(
     vectors: DataFrame, components: int = 4, vector_column: str = "embedding", scale: int = 256,
     block: int = 24, degree: int = 6, tolerance: float = 1e-14,
 ) -> Whitening | None:
     """Learn the leading ``components`` from each distinct fixed-point vector once.
 
-    Returns None if no vector is complete. Vectors must have one length and components
-    below 2**24 in size.
+    Returns None if no vector takes part (see :func:`whiten`). Components must be below
+    2**20 in size, so that squares stay exact.
     """
     spark = vectors.sparkSession
+    sizes = vectors.where(complete(vector_column)).groupBy(F.size(vector_column).alias("d")).count()
+    most = sizes.orderBy(F.desc("count"), F.desc("d")).first()
+    if most is None:
+        return None
+    d = most["d"]
     stored = scratch_path(spark, "distinct-vectors")
     # Copies are dropped before the shuffle, so many of them make no large task.
-    (vectors.where(complete(vector_column)).select(fixed_point(vector_column, scale).alias("x")).distinct()
-     .mapInArrow(_blocks, "block binary").write.parquet(stored))
-    blocks = spark.read.parquet(stored)
-    longest = blocks.agg(F.max(F.octet_length("block"))).first()[0]
-    if not longest:
-        return None
-    d = vectors.where(complete(vector_column)).select(F.size(vector_column)).first()[0]
+    (_usable(vectors, vector_column, d).select(fixed_point(vector_column, scale).alias("x")).distinct()
+     .mapInArrow(_packed, "packed binary").write.parquet(stored))
+    distinct = spark.read.parquet(stored)
 
-    def rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (np.frombuffer(b.as_buffer(), np.float64).reshape(-1, d) for b in batch.column(0))
+    def rows(batch: pa.RecordBatch) -> np.ndarray:
+        return unpack(batch.column(0), d, np.float64)
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(np.r_[len(x), x.sum(axis=0), (x * x).sum()].astype(np.int64) for x in rows(batch))
+        x = rows(batch)
+        return np.r_[len(x), x.sum(axis=0), (x * x).sum()].astype(np.int64)
 
-    n, *sums, squares = task_sums(blocks, moments, d + 2, "long").tolist()
+    n, *sums, squares = task_sums(distinct, moments, d + 2, "long").tolist()
     mean = np.array(sums) / n
 
     def product(q: np.ndarray) -> np.ndarray:
         def add(batch: pa.RecordBatch) -> np.ndarray:
-            return sum((c.T @ (c @ q)).ravel() for c in (x - mean for x in rows(batch)))
+            centred = rows(batch) - mean
+            return (centred.T @ (centred @ q)).ravel()
 
-        return task_sums(blocks, add, q.size).reshape(q.shape) / n
+        return task_sums(distinct, add, q.size).reshape(q.shape) / n
 
     wanted = min(components, d)
     residual, values, directions, images = leading_directions(product, d, wanted, block, degree, tolerance)
@@ -136,9 +142,10 @@ def whiten(
     ``identity_error``, how far the whitened vectors' covariance is from the identity; and
     ``residual``, the certificate of :func:`leading_directions`.
 
-    Vectors that are null or hold null or non-finite components are left out. Repeated rows
-    stay, but count once in ``n``. ``whitened`` is null for a component without any variance,
-    as with a single distinct vector; an empty table gives no rows.
+    Vectors that are null, empty or hold null or non-finite components are left out, and so
+    are those of another length than most. Repeated rows stay, but count once in ``n``.
+    ``whitened`` is null for a component without any variance, as with a single distinct
+    vector; an empty table gives no rows.
     """
     identifier = vectors.schema[id_column].dataType.simpleString()
     empty = vectors.sparkSession.createDataFrame([], (
@@ -165,7 +172,7 @@ def whiten(
                 batch.column(0), pa.array((x * x).sum(axis=1)), pa.array(x @ model.sums), pa.ListArray.from_arrays(ends, places),
             ], ["id", "squares", "along", "white"])
 
-    placed = vectors.where(complete(vector_column)).select(
+    placed = _usable(vectors, vector_column, len(model.sums)).select(
         F.col(id_column).alias("id"), fixed_point(vector_column, scale).alias("x")
     ).mapInArrow(place, f"id {identifier}, squares long, along long, white array<double>")
     exact = lambda number: F.lit(str(number)).cast("decimal(38,0)")
