@@ -4,7 +4,7 @@ The components are found by Chebyshev-filtered subspace iteration. A pass over t
 vectors multiplies their covariance with a thin block of directions; the covariance
 itself is never built, so memory grows with the dimensions, not with their square. A
 polynomial of the covariance, applied by a three-term recurrence of such passes, damps
-all directions below a cut-off. Orthogonalizing what is left and solving the small
+all directions between the smallest variance and a cut-off. Orthogonalizing what is left and solving the small
 problem inside it (Rayleigh-Ritz) gives better directions and a better cut-off, until
 the distance to true eigenvectors is as small as double precision lets it be.
 """
@@ -53,27 +53,35 @@ def leading_directions(product, dimensions: int, wanted: int, block: int, degree
     """
     block = min(dimensions, max(block, wanted + 1))
     q = np.linalg.qr(np.random.default_rng(1).normal(size=(dimensions, block)))[0]
-    best, stalled = None, 0
+    # Directions and their images together show both ends of the spectrum.
+    q = np.linalg.qr(np.hstack([q, product(q)]))[0]
+    low, best, stalled = None, None, 0
     while True:
         aq = product(q)
         small = q.T @ aq
         e, w = np.linalg.eigh((small + small.T) / 2)
         e, w = e[::-1], w[:, ::-1]
         q, aq = q @ w, aq @ w
-        off = np.linalg.norm(aq - q * e, axis=0)[:wanted].max() / max(e[0], np.finfo(float).tiny)
+        errors = np.linalg.norm(aq - q * e, axis=0)
+        if low is None:
+            low = max(0.0, e[-1] - errors[-1])
+        elif e[-1] < low:  # smaller eigenvalues than seen at first
+            low = 0.0
+        q, aq, e = q[:, :block], aq[:, :block], e[:block]
+        off = errors[:wanted].max() / max(e[0], np.finfo(float).tiny)
         stalled = 0 if best is None or off < best[0] / 2 else stalled + 1
         if best is None or off < best[0]:
             best = off, e[:wanted], q[:, :wanted], aq[:, :wanted]
         if off <= tolerance or stalled == 5 or e[0] <= 0:
             return best
-        # Damp [0, cut]; the recurrence is scaled so that the largest direction keeps its length.
-        cut = max(min(e[-1], 0.98 * e[wanted - 1]), 1e-3 * e[0])
-        half = cut / 2
-        first = scale = half / (e[0] - half)
-        old, new = q, (aq - half * q) * (scale / half)
+        # Damp [low, cut]; the recurrence is scaled so that the largest direction keeps its length.
+        cut = max(min(e[-1], 0.98 * e[wanted - 1]), low + 1e-3 * e[0])
+        half, middle = (cut - low) / 2, (cut + low) / 2
+        first = scale = half / (e[0] - middle)
+        old, new = q, (aq - middle * q) * (scale / half)
         for _ in range(degree - 1):
             after = 1 / (2 / first - scale)
-            old, new = new, 2 * after / half * (product(new) - half * new) - scale * after * old
+            old, new = new, 2 * after / half * (product(new) - middle * new) - scale * after * old
             scale = after
         q = np.linalg.qr(new)[0]
 

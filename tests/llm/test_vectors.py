@@ -97,3 +97,13 @@ def test_bounds_spare_distances_and_never_exceed_them():
     nearest, distance, computed = cluster_vectors.nearest_centroids(x, far, centres, pivots)
     assert np.array_equal(nearest, true.argmin(axis=1)) and np.array_equal(distance, np.rint(true.min(axis=1) ** 2))
     assert computed < 0.5 * true.size
+
+
+@pytest.mark.parametrize("spectrum", [lambda i: 1 / (i + 1), lambda i: 5.0 + (i < 2) - i / 400, lambda i: 1e-9 + (i == 0)])
+def test_leading_directions_of_known_spectra(spectrum):
+    values = np.array([spectrum(i) for i in range(150)])
+    basis = np.linalg.qr(np.random.default_rng(7).normal(size=(150, 150)))[0]
+    error, found, directions, _ = whiten_vectors.leading_directions(lambda q: basis * values @ (basis.T @ q), 150, 2, 12, 6, 1e-14)
+    assert error < 1e-13 and found == pytest.approx(np.sort(values)[:-3:-1], rel=1e-12)
+    across = np.abs(basis[:, :2].T @ directions)  # equal variances share a plane
+    assert np.linalg.norm(across[:, 0]) == pytest.approx(1, abs=1e-9)
