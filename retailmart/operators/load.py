@@ -216,8 +216,10 @@ def load_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def next_id(table: DataFrame, key: str) -> int:
-    """One more than the largest id of a table (1 for an empty table)."""
+def next_id(table: DataFrame | int, key: str) -> int:
+    """One more than the largest id of a table (1 for an empty table), or the id that was given instead."""
+    if isinstance(table, int):
+        return table
     row = table.agg(F.max(key).alias("m")).first()
     return int(row["m"]) + 1 if row is not None and row["m"] is not None else 1
 
@@ -265,10 +267,10 @@ def split_burst_rejects(lines: DataFrame) -> DataFrame:
     return rejects(parse_bursts(load_lines(lines)))
 
 
-def load_store_bursts(lines: DataFrame, fact: DataFrame, landing: str = "latest") -> LoadResult:
+def load_store_bursts(lines: DataFrame, fact: DataFrame | int, landing: str = "latest") -> LoadResult:
     """Turn landed per-store files into new fact rows with new order ids.
 
-    Rows keep ``file_name``, ``line_no`` (and, in ``lineage``, ``landed_at``)
+    ``fact`` is the order table or its next free id. Rows keep ``file_name``, ``line_no`` (and, in ``lineage``, ``landed_at``)
     so that a later landing of the same file can replace them.
     """
     parsed = parse_bursts(load_lines(lines, landing))
@@ -313,7 +315,7 @@ def split_customer_rejects(lines: DataFrame) -> DataFrame:
     return rejects(_parsed(lines, CUSTOMER_SPEC))
 
 
-def _load_dimension(lines: DataFrame, table: DataFrame, spec: FileSpec, key: str) -> LoadResult:
+def _load_dimension(lines: DataFrame, table: DataFrame | int, spec: FileSpec, key: str) -> LoadResult:
     parsed = _parsed(lines, spec)
     good = accepted(parsed).select("file_name", "line_no", "landed_at", *_columns(spec))
     rows = consecutive_ids(good, LOAD_ORDER, next_id(table, key), key)
@@ -321,17 +323,17 @@ def _load_dimension(lines: DataFrame, table: DataFrame, spec: FileSpec, key: str
     return LoadResult(rows, rejects(parsed), load_report(parsed))
 
 
-def load_customer_file(lines: DataFrame, customers: DataFrame) -> LoadResult:
+def load_customer_file(lines: DataFrame, customers: DataFrame | int) -> LoadResult:
     """New-customer files into customer rows with consecutive new ids."""
     return _load_dimension(lines, customers, CUSTOMER_SPEC, "customer_id")
 
 
-def load_store_file(lines: DataFrame, stores: DataFrame) -> LoadResult:
+def load_store_file(lines: DataFrame, stores: DataFrame | int) -> LoadResult:
     """New-store files into store rows with consecutive new ids."""
     return _load_dimension(lines, stores, STORE_SPEC, "store_id")
 
 
-def load_product_file(lines: DataFrame, products: DataFrame) -> LoadResult:
+def load_product_file(lines: DataFrame, products: DataFrame | int) -> LoadResult:
     """New-product files into product rows with consecutive new ids."""
     return _load_dimension(lines, products, PRODUCT_SPEC, "product_id")
 

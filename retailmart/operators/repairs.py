@@ -111,7 +111,7 @@ def repair_pre_opening_orders(
     )
     return joined.withColumn(
         "date_id", F.when(repaired, F.col("_new_id")).otherwise(F.col("date_id")).cast("int")
-    ).withColumn("repair_status", status).select(*FACT_COLUMNS, "repair_status")
+    ).withColumn("repair_status", status).select(*fact.columns, "repair_status")
 
 
 def merge_duplicate_customers(customers: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

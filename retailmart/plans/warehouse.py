@@ -12,22 +12,23 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import DEFAULT_AS_OF
+from ..functions.dates import DEFAULT_AS_OF, to_date
 from ..functions.ids import materialize
 from ..operators import load, repairs
 from ..schema import (
     CUSTOMER_COLUMNS,
     FACT_COLUMNS,
-    PRODUCT_COLUMNS,
+    STAR_SCHEMAS,
     STAR_TABLES,
     STORE_COLUMNS,
     Star,
     calendar,
 )
+from . import publish
 
 _COUNTS = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -104,53 +105,24 @@ def apply_repairs(
     )
 
 
-def _sorted_fact(fact: DataFrame) -> DataFrame:
-    # Range-cluster the fact on its day key so each file covers a date range
-    # and calendar filters skip whole files and row groups. The order id is a
-    # second key so that one busy day can still be split across files.
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fact.repartitionByRange(n, "date_id", "order_id").sortWithinPartitions(
-        "date_id", "order_id"
-    )
-
-
 def materialize_star(
     star: Star,
     database: str,
     replace: bool = False,
     location: str | None = None,
 ) -> DataFrame:
-    """Create the database if missing and write the six star tables into it.
+    """Publish the six star tables in a database, which is created if missing.
 
-    With ``replace`` existing tables are replaced; otherwise an existing table is
-    an error. All new tables are written before the first old one goes, so they may
-    be made from the old ones, and a failure while writing leaves those as they are. The calendar's weekday and month become
-    integers. Returns one row per written column with its position and type.
+    With ``replace`` the published tables are replaced, all in one step (see
+    :mod:`retailmart.plans.publish`); otherwise existing ones are an error. The calendar's
+    weekday and month become integers. Returns one row per column with its position and type.
     """
     spark = star.dim_date.sparkSession
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    tables = star.tables()
-    tables["dim_date"] = calendar(star.dim_date)
-    tables["fact_orders"] = _sorted_fact(star.fact_orders)
-    if not replace:
-        for name in STAR_TABLES:
-            if spark.catalog.tableExists(f"{database}.{name}"):
-                raise ValueError(f"table {database}.{name} exists and replace is off")
-    replace_tables(spark, database, {name: tables[name] for name in STAR_TABLES})
+    publish.create(spark, database, location, replace)
+    publish.publish(spark, database, star.tables() | {"dim_date": calendar(star.dim_date)})
     return describe_star(spark, database)
 
 
-def replace_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
-    """Write every table under a new name, then let each take its old one's place."""
-    run = uuid.uuid4().hex[:8]
-    for name, df in tables.items():
-        df.write.format("parquet").saveAsTable(f"`{database}`.`{name}_{run}`")
-    for name in tables:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"ALTER TABLE `{database}`.`{name}_{run}` RENAME TO `{database}`.`{name}`")
-
-
 def describe_star(spark: SparkSession, database: str) -> DataFrame:
     """Columns of the six star tables: name, 1-based position and Spark type."""
     rows = []
@@ -283,88 +255,135 @@ def refresh_warehouse(
 ) -> RefreshResult:
     """Nightly refresh: load landed files, repair, and publish the star.
 
-    1. Each file set's latest landings are loaded by its own rules; customers,
-       stores, products and orders get consecutive ids after the largest id.
-       The loyalty table is rebuilt from the accepted loyalty extract.
+    1. Each file's latest landing is loaded by its set's own rules, once. Rows that
+       came from an earlier landing of the file go; new customers, stores, products and
+       orders get consecutive ids after the largest id ever given. The loyalty table is
+       rebuilt from the accepted loyalty extract.
     2. Rejected lines of every file set go to
        ``<quarantine_folder>/run=<time>-<id>/<set>``, a new folder per run.
-    3. Repairs run in order on the grown tables: reset store openings, move
-       stores 91..100, repair pre-opening orders, raise under-age birth dates.
-    4. The six tables are written to ``database``, replacing earlier ones.
-
-    The table ``loaded_landings`` of the database records every landing that a run
-    has taken in. The first run starts from ``star``; later ones start from the
-    database's own tables and leave those landings out, so each is added once,
-    however often the job runs. The loyalty table is always rebuilt from its latest
-    extract.
+    3. Repairs run in order: reset store openings, move stores 91..100, repair
+       pre-opening orders, raise under-age birth dates.
+    4. The tables and the landings they hold are published in one step; see
+       :mod:`retailmart.plans.publish`. A run that is stopped changes nothing and can be repeated.
+
+    The first run starts from ``star``, later ones from what is published. They write only
+    the days that lose or gain orders; files of other days stay as they are.
     """
     spark = star.dim_date.sparkSession
-    landings = reduce(DataFrame.union, [
+    as_of = to_date(as_of)
+    publish.create(spark, database, location)
+    last = publish.last_run(spark, database)
+    if last:
+        base = {name: publish.stored_rows(spark, database, name) for name in STAR_TABLES}
+    else:
+        base = {name: df.withColumn("file_name", F.lit(None).cast("string")) for name, df in star.tables().items()}
+        base["dim_date"] = calendar(star.dim_date)
+
+    landed = reduce(DataFrame.union, [
         df.select(F.lit(name).alias("stage"), "file_name", "landed_at").distinct() for name, df in staged.items()
     ])
-    if spark.catalog.tableExists(f"{database}.loaded_landings"):
-        known = spark.table(f"`{database}`.loaded_landings")
-        landings = landings.union(known).distinct()
-        star = Star(**{name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES})
-        staged = {
-            name: df if name == "staged_loyalty_lines" else df.join(
-                known.filter(F.col("stage") == name), ["file_name", "landed_at"], "left_anti"
-            )
-            for name, df in staged.items()
-        }
-    cust = load.load_customer_file(staged["staged_customer_lines"], star.dim_customer)
-    stor = load.load_store_file(staged["staged_store_lines"], star.dim_store)
-    prod = load.load_product_file(staged["staged_product_lines"], star.dim_product)
-    burst = load.load_store_bursts(staged["staged_burst_lines"], star.fact_orders)
-    loyal = load.load_loyalty_file(staged["staged_loyalty_lines"])
+    taken = publish.loaded_landings(spark, database)
+    latest = landed.union(taken).groupBy("stage", "file_name").agg(F.max("landed_at").alias("landed_at"))
+    new = materialize(landed.join(taken, landed.columns, "left_anti"), "new-landings")
+    files = materialize(new.join(latest, landed.columns, "left_semi"), "new-files")
+    of = lambda name: files.filter(F.col("stage") == name).select("file_name", "landed_at")
+    lines = {
+        name: df if name == "staged_loyalty_lines" else df.join(of(name), ["file_name", "landed_at"], "left_semi")
+        for name, df in staged.items()
+    }
 
+    ids = dict(last["last_ids"]) if last else {}
+    first_id = lambda name, key: ids[name] + 1 if name in ids else load.next_id(base[name], key)
+    start = {name: first_id(name, key) for name, key in NEW_IDS.items()}
+    loads = {
+        "customers": load.load_customer_file(lines["staged_customer_lines"], start["dim_customer"]),
+        "stores": load.load_store_file(lines["staged_store_lines"], start["dim_store"]),
+        "products": load.load_product_file(lines["staged_product_lines"], start["dim_product"]),
+        "bursts": load.load_store_bursts(lines["staged_burst_lines"], start["fact_orders"]),
+        "loyalty": load.load_loyalty_file(lines["staged_loyalty_lines"]),
+    }
     # Each run quarantines into its own new folder; earlier runs' rejects stay.
     q = f"{quarantine_folder.rstrip('/')}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     steps = []
-    for label, res in (
-        ("customers", cust), ("stores", stor), ("products", prod),
-        ("bursts", burst), ("loyalty", loyal),
-    ):
+    for label, result in loads.items():
         obs = Observation()
-        res.rejects.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-            f"{q}/{label}"
-        )
-        steps.append([label, int(obs.get.get("n") or 0)])
-
-    customers = star.dim_customer.unionByName(cust.rows.select(*CUSTOMER_COLUMNS))
-    stores = star.dim_store.unionByName(stor.rows.select(*STORE_COLUMNS))
-    products = star.dim_product.unionByName(prod.rows.select(*PRODUCT_COLUMNS))
-    fact = star.fact_orders.unionByName(burst.rows.select(*FACT_COLUMNS))
-    loyalty = loyal.rows.drop("file_name", "line_no")
-
-    stores = repairs.mark_recent_stores(repairs.reset_opening_dates(stores, seed), seed)
-    fact = repairs.repair_pre_opening_orders(fact, stores, star.dim_date, as_of, seed).drop(
-        "repair_status"
-    )
-    customers = repairs.enforce_minimum_age(customers, as_of).drop("was_under_age")
-
-    published = Star(
-        dim_date=star.dim_date,
-        dim_loyalty_program=loyalty,
-        dim_customer=customers,
-        dim_product=products,
-        dim_store=stores,
-        fact_orders=fact,
+        result.rejects.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{q}/{label}")
+        steps.append((label, result.rows.count(), int(obs.get.get("n") or 0)))
+    accepted = {label: n for label, n, _ in steps}
+
+    def grown(name: str, stage: str, label: str) -> DataFrame:
+        columns = [*STAR_SCHEMAS[name].fieldNames(), "file_name"]
+        kept = base[name].select(columns).join(of(stage).select("file_name"), "file_name", "left_anti")
+        return kept.select(columns).union(loads[label].rows.select(columns))
+
+    def repaired_stores(stores: DataFrame) -> DataFrame:
+        # Repairs return the table's own columns.
+        fixed = repairs.mark_recent_stores(repairs.reset_opening_dates(stores, seed), seed)
+        return fixed.join(stores.select("store_id", "file_name"), "store_id")
+
+    stores = materialize(repaired_stores(grown("dim_store", "staged_store_lines", "stores")), "stores")
+    orders, days = _changed_orders(
+        base["fact_orders"], loads["bursts"].rows, of("staged_burst_lines"), stores,
+        _moved_stores(stores, base["dim_store"], last, as_of), base["dim_date"], as_of, seed, bool(last),
     )
-    landings = materialize(landings, "landings")
-    materialize_star(published, database, replace=True, location=location)
-    replace_tables(spark, database, {"loaded_landings": landings})
-    counts = [
-        (name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES
-    ]
-    accepted = {
-        "customers": cust.rows, "stores": stor.rows, "products": prod.rows,
-        "bursts": burst.rows, "loyalty": loyal.rows,
+    counts = {"dim_customer": "customers", "dim_store": "stores", "dim_product": "products", "fact_orders": "bursts"}
+    tables = {
+        "dim_loyalty_program": loads["loyalty"].rows.drop("line_no"),
+        "dim_customer": repairs.enforce_minimum_age(grown("dim_customer", "staged_customer_lines", "customers"), as_of),
+        "dim_product": grown("dim_product", "staged_product_lines", "products"),
+        "dim_store": stores,
+        "fact_orders": orders,
     }
-    step_rows = [(label, accepted[label].count(), rejected) for label, rejected in steps]
+    if not last:
+        tables["dim_date"] = base["dim_date"]
+    publish.publish(
+        spark, database, tables, days, new, as_of, seed,
+        {name: start[name] + accepted[label] - 1 for name, label in counts.items()},
+    )
     return RefreshResult(
-        tables=spark.createDataFrame(counts, _COUNTS),
-        steps=spark.createDataFrame(
-            step_rows, "step string, accepted bigint, rejected bigint"
-        ),
+        tables=publish.row_counts(spark, database),
+        steps=spark.createDataFrame(steps, "step string, accepted bigint, rejected bigint"),
     )
+
+
+NEW_IDS = {"dim_customer": "customer_id", "dim_store": "store_id", "dim_product": "product_id", "fact_orders": "order_id"}
+
+
+def _moved_stores(stores: DataFrame, before: DataFrame, last: Row | None, as_of: dt.date) -> DataFrame:
+    """Stores whose orders may need a repair since the last run.
+
+    With another ``as_of`` these are all, as orders that could not be repaired then may be now.
+    """
+    if last and last["as_of"] == as_of:
+        keys = ["store_id", "store_opening_date"]
+        stores = stores.join(before.select(keys), keys, "left_anti")
+    return stores.select("store_id").filter("store_opening_date is not null")
+
+
+def _changed_orders(
+    current: DataFrame, loaded: DataFrame, files: DataFrame, stores: DataFrame, moved: DataFrame,
+    dim_date: DataFrame, as_of: dt.date, seed: int, published: bool,
+) -> tuple[DataFrame, DataFrame | None]:
+    """All orders of the days that a run changes, and those days; without published orders, all orders and None.
+
+    ``current`` are the orders so far, ``loaded`` the new ones from ``files``, which replace
+    what an earlier landing of such a file gave. ``moved`` are the stores whose earlier orders
+    may need a repair.
+    """
+    repair = lambda orders: repairs.repair_pre_opening_orders(orders, stores, dim_date, as_of, seed)
+    columns = [*FACT_COLUMNS, "file_name"]
+    replaced = files.select("file_name")
+    if not published:
+        return repair(current.select(columns).union(loaded.select(columns))), None
+    loaded = materialize(repair(loaded.select(columns)).select(columns), "new-orders")
+    # These two read a few columns of the orders, and only where a store or a file has changed.
+    day = publish.day_of("fact_orders")
+    days = [loaded.select(day.alias("day"))]
+    if not moved.isEmpty():
+        late = repair(current.withColumn("old_day", day).join(moved, "store_id", "left_semi")).filter("repair_status = 'repaired'")
+        days.append(late.select(F.explode(F.array("old_day", day)).alias("day")))
+    if not replaced.isEmpty():
+        days.append(current.join(replaced, "file_name", "left_semi").select(day.alias("day")))
+    days = materialize(reduce(DataFrame.union, days).distinct(), "changed-days")
+    kept = current.withColumn("day", day).join(days, "day", "left_semi").join(replaced, "file_name", "left_anti")
+    return repair(kept.select(columns)).select(columns).union(loaded), days
