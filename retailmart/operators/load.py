@@ -11,7 +11,7 @@ fixed order and gets at most one reason:
 
 Only each file's latest landing is loaded. Accepted rows get consecutive new
 ids after the table's largest id, in the order landing time, file name, line
-number (see :func:`retailmart.functions.ids.consecutive_ids`).
+number (see :func:`number_lines`).
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import csvline
-from ..functions.ids import consecutive_ids
+from ..functions.ids import consecutive_ids, materialize
 from ..schema import FACT_COLUMNS
 from ..sources.staged import (
     burst_file_date,
@@ -203,6 +203,38 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull())
 
 
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Store checked lines, so that rows, rejects and counts need not parse them again.
+
+    Only rejected lines keep their text.
+    """
+    return materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "parsed-lines")
+
+
+def number_lines(rows: DataFrame, start: int, key: str) -> DataFrame:
+    """Add ``key``: ``start``, ``start + 1``, ... in the order of landing, file name and line.
+
+    Rows are counted per file and stretch of lines. A row's number follows from the counts of
+    all stretches before its own and its place there, so lines are never sorted as a whole, and
+    a huge file is spread over many tasks. ``rows`` must be stored, as it is read twice.
+    """
+    stretch = ["landed_at", "file_name", "_stretch"]
+    rows = rows.withColumn("_stretch", F.shiftright("line_no", 16))
+    counts = rows.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", utc_day(F.col("landed_at")))
+    # One row per day of landing.
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.groupBy("_day").agg(F.sum("_n").alias("_n")).select("_day", F.sum("_n").over(earlier_days).alias("_before"))
+    earlier = Window.partitionBy("_day").orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("bigint")
+    first = counts.withColumn("_here", F.sum("_n").over(earlier)).join(days, "_day").select(
+        *stretch, (F.coalesce("_before", none) + F.coalesce("_here", none) + F.lit(start - 1)).alias("_first")
+    )
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
+    return rows.withColumn("_place", place).join(first, stretch).withColumn(key, F.col("_first") + F.col("_place")).drop(
+        "_stretch", "_place", "_first"
+    )
+
+
 def load_report(parsed: DataFrame) -> DataFrame:
     """Accepted and rejected line counts per file, by reason."""
     r = F.col("reason")
@@ -273,9 +305,9 @@ def load_store_bursts(lines: DataFrame, fact: DataFrame | int, landing: str = "l
     ``fact`` is the order table or its next free id. Rows keep ``file_name``, ``line_no`` (and, in ``lineage``, ``landed_at``)
     so that a later landing of the same file can replace them.
     """
-    parsed = parse_bursts(load_lines(lines, landing))
+    parsed = parse_once(parse_bursts(load_lines(lines, landing)))
     good = accepted(parsed).select(*BURST_COLUMNS, "landed_at")
-    rows = consecutive_ids(good, LOAD_ORDER, next_id(fact, "order_id"), "order_id")
+    rows = number_lines(good, next_id(fact, "order_id"), "order_id")
     lineage = rows.select("file_name", "line_no", "landed_at", *FACT_COLUMNS)
     return LoadResult(lineage.drop("landed_at"), rejects(parsed), load_report(parsed), lineage)
 
@@ -286,7 +318,7 @@ def load_order_history(lines: DataFrame, start: int = 1) -> LoadResult:
     Lines are accepted as in the per-store files. Order ids count from ``start``
     in the order of file name and line, whenever the files landed.
     """
-    parsed = _parsed(lines, BURST_SPEC).withColumnRenamed("file_store_id", "store_id")
+    parsed = parse_once(_parsed(lines, BURST_SPEC)).withColumnRenamed("file_store_id", "store_id")
     rows = consecutive_ids(accepted(parsed), ["file_name", "line_no"], start, "order_id")
     return LoadResult(rows.select("file_name", "line_no", *FACT_COLUMNS), rejects(parsed), load_report(parsed))
 
@@ -316,9 +348,9 @@ def split_customer_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _load_dimension(lines: DataFrame, table: DataFrame | int, spec: FileSpec, key: str) -> LoadResult:
-    parsed = _parsed(lines, spec)
+    parsed = parse_once(_parsed(lines, spec))
     good = accepted(parsed).select("file_name", "line_no", "landed_at", *_columns(spec))
-    rows = consecutive_ids(good, LOAD_ORDER, next_id(table, key), key)
+    rows = number_lines(good, next_id(table, key), key)
     rows = rows.select("file_name", "line_no", key, *_columns(spec))
     return LoadResult(rows, rejects(parsed), load_report(parsed))
 
@@ -340,7 +372,7 @@ def load_product_file(lines: DataFrame, products: DataFrame | int) -> LoadResult
 
 def load_loyalty_file(lines: DataFrame) -> LoadResult:
     """The loyalty extract into typed program rows; ids come from the file."""
-    parsed = _parsed(lines, LOYALTY_SPEC)
+    parsed = parse_once(_parsed(lines, LOYALTY_SPEC))
     rows = accepted(parsed).select("file_name", "line_no", *_columns(LOYALTY_SPEC))
     return LoadResult(rows, rejects(parsed), load_report(parsed))
 

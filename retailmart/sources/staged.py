@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import csvline
+from ..functions.ids import materialize
 from ..schema import STAGED_TABLES, read_table
 
 BURST_NAME_RE = r"^Store_([0-9]+)_([0-9]{8})\.csv$"
@@ -30,44 +31,48 @@ STAGE_OF_TABLE = {
 }
 
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file (``file_name``, ``landed_at``, ``content``).
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-    Lines are numbered from 1. A final line break leaves an empty last line,
-    which every reader here skips as blank.
+
+def source_lines(read: DataFrame, landed_at: Column | None = None) -> DataFrame:
+    """Lines of the text source (read with ``TEXT_OPTIONS``) with what :func:`number_file_lines` needs.
+
+    ``landed_at`` is the file's modification time unless given.
     """
-    lines = files.select(
-        "file_name",
-        "landed_at",
-        F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"),
+    return read.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("_metadata.file_modification_time") if landed_at is None else landed_at).alias("landed_at"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-        "landed_at",
+
+
+def number_file_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, in the columns of the staged tables.
+
+    Spark splits a large file among tasks. A line's number is its place in its split plus the
+    lines of the file's earlier splits, so only one count per split is brought together. The lines
+    are stored first: read twice, a file might be split in another way.
+    """
+    stored = materialize(lines.withColumn("row", F.monotonically_increasing_id()), "landed-lines")
+    split = ["path", "split_start"]
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    first = stored.groupBy(*split).agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n")).select(
+        *split, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    return stored.join(first, split).select(
+        "file_name", (F.col("before") + F.col("row") - F.col("first_row") + 1).cast("int").alias("line_no"), "line", "landed_at"
     )
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under a landing folder into staged lines.
 
-    Each file is read whole (so line numbers are exact) and split into lines;
-    ``landed_at`` is the file's modification time. The result has the staged
-    tables' columns and feeds every query and load in this library.
+    ``landed_at`` is the file's modification time. The result has the staged tables' columns
+    and feeds every query and load in this library.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("content"),
-        )
-    )
-    return split_file_lines(files)
+    return number_file_lines(source_lines(spark.read.format("text").options(**TEXT_OPTIONS).load(path)))
 
 
 def list_landing_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Structured Streaming over a landing folder of per-store order files.
 
-The source is Spark's file stream in ``wholetext`` mode: one row per landed
-file, so line numbers are exact, and files are taken in modification-time
-order. Each micro-batch runs in ``foreachBatch`` and is **replay-safe**:
-everything a batch writes goes to a ``batch_id=<n>`` partition that is
-overwritten if the batch runs again after a failure, and everything a batch
-reads about the past comes from partitions of earlier batches only. Progress
-(which files were taken) is kept by the stream checkpoint.
+The source is Spark's file stream over text lines, with files taken in modification-time
+order; a large file is read by many tasks. Each micro-batch runs in ``foreachBatch`` and is
+**replay-safe**: everything a batch writes goes to a ``batch_id=<n>`` partition that is
+overwritten if the batch runs again after a failure, and everything it reads about the past
+comes from earlier batches only. Progress (which files were taken) is kept by the stream
+checkpoint.
+
+What a batch must know of the past is small and is handed on from batch to batch (the last
+order id, the newest day seen) or stored by day (the file names taken), so a batch costs the
+same however long the stream has run.
 
 A file name is taken once: the first landing of a name wins, and later
 landings of the same name are left for :mod:`retailmart.streaming.merge`.
@@ -29,10 +32,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.ids import consecutive_ids
+from ..functions.ids import materialize
 from ..operators import load
 from ..schema import FACT_COLUMNS
-from ..sources.staged import burst_file_date, data_lines, split_file_lines
+from ..sources.staged import TEXT_OPTIONS, burst_file_date, data_lines, number_file_lines, source_lines
 
 BATCH = "batch_id"
 LANDING_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSSX"
@@ -44,7 +47,7 @@ def landed_files(
     max_files_per_trigger: int = 1000,
     landed_at_from: str = "mtime",
 ) -> DataFrame:
-    """Stream of landed files: ``file_name``, ``landed_at``, ``content``.
+    """Stream of the lines of landed files, for :func:`retailmart.sources.staged.number_file_lines`.
 
     ``landed_at_from="mtime"`` takes the landing time from the file's
     modification time. ``"folder"`` reads it from the name of the folder the
@@ -54,8 +57,7 @@ def landed_files(
     raw = (
         spark.readStream.format("text")
         .schema("value string")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        .options(**TEXT_OPTIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         # Files may keep an old modification time when they are copied in; by
         # default the source skips those a week older than the newest one.
@@ -63,65 +65,56 @@ def landed_files(
         .load(landing)
     )
     if landed_at_from == "mtime":
-        landed = F.col("_metadata.file_modification_time")
-    elif landed_at_from == "folder":
+        return source_lines(raw)
+    if landed_at_from == "folder":
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-        landed = F.to_timestamp(folder, LANDING_FOLDER_FORMAT)
-    else:
-        raise ValueError(f"unknown landed_at_from {landed_at_from!r}")
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        landed.alias("landed_at"),
-        F.col("value").alias("content"),
-    )
+        return source_lines(raw, F.to_timestamp(folder, LANDING_FOLDER_FORMAT))
+    raise ValueError(f"unknown landed_at_from {landed_at_from!r}")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each landed file, numbered from 1."""
-    return split_file_lines(files)
+def _handed_on(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """What the batch before left; None for the first one."""
+    return spark.read.parquet(f"{state}/batch_id={batch_id - 1}") if batch_id else None
 
 
-def _read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col(BATCH) < batch_id)
+def _hand_on(df: DataFrame, state: str, batch_id: int) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{state}/batch_id={batch_id}")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*by, BATCH)
         .parquet(path)
     )
 
 
 def new_files(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Files of a batch whose name was not taken before; the first landing wins.
+    """Lines of the files of a batch whose name was not taken before; the first landing wins.
 
-    Taken names are recorded per batch under ``<state>/taken``.
+    Taken names are recorded under ``<state>/taken`` by the day they cover, and only those of
+    the batch's own days are read.
     """
     spark = batch.sparkSession
-    first = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    fresh = batch.join(first, ["file_name", "landed_at"], "left_semi")
-    taken = _read_earlier(spark, f"{state}/taken", batch_id)
-    if taken is not None:
-        fresh = fresh.join(taken.select("file_name"), "file_name", "left_anti")
-    _write_batch(
-        fresh.select("file_name", "landed_at", burst_file_date(F.col("file_name")).alias("file_date")),
-        f"{state}/taken",
-        batch_id,
+    day = F.coalesce(F.date_format(burst_file_date(F.col("file_name")), "yyyyMMdd").cast("int"), F.lit(0))
+    first = materialize(
+        batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).withColumn("day", day), "batch-files"
     )
-    return fresh
+    days = ",".join(str(r["day"]) for r in first.select("day").distinct().collect())
+    try:
+        taken = spark.read.option("basePath", f"{state}/taken").parquet(f"{state}/taken/day={{{days}}}")
+        first = first.join(taken.filter(F.col(BATCH) < batch_id).select("file_name"), "file_name", "left_anti")
+    except AnalysisException:  # no file of these days yet
+        pass
+    _write_batch(first.select("file_name", "day"), f"{state}/taken", batch_id, "day")
+    return batch.join(first.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
 
 
-def parsed_lines(files: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> DataFrame:
     """Check every data line of the given files against the burst load's rules."""
-    lines = data_lines(file_lines(files), blank="trim")
-    return load.parse_bursts(lines)
+    return load.parse_bursts(data_lines(lines, blank="trim"))
 
 
 def _run(
@@ -131,12 +124,7 @@ def _run(
     until_caught_up: bool = True,
 ):
     def once(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read by several steps; keep it in memory for the batch.
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
+        handler(number_file_lines(batch), batch_id)
 
     writer = files.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     if until_caught_up:
@@ -159,26 +147,26 @@ def ingest_store_bursts(
 ):
     """Append accepted order lines of newly landed files to ``target``.
 
-    New order ids follow the larger of the fact's largest id and every id of
-    earlier batches, numbered by landing time, file name and line. Rejected
+    New order ids follow the larger of the fact's largest id when the run starts and every
+    id of earlier batches, numbered by landing time, file name and line. Rejected
     lines go to ``quarantine`` with their reason. Target rows keep
     ``file_name``, ``line_no`` and ``landed_at`` for lineage.
     """
     state = f"{checkpoint.rstrip('/')}/_files"
+    after_fact = load.next_id(fact, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(batch, batch_id, state)
-        parsed = parsed_lines(files)
+        parsed = load.parse_once(parsed_lines(new_files(batch, batch_id, state)))
         good = load.accepted(parsed).select(*load.BURST_COLUMNS, "landed_at")
-        base = load.next_id(fact, "order_id")
-        earlier = _read_earlier(spark, target, batch_id)
-        if earlier is not None:
-            base = max(base, load.next_id(earlier, "order_id"))
-        rows = consecutive_ids(good, load.LOAD_ORDER, base, "order_id")
+        last = _handed_on(spark, f"{state}/next_id", batch_id)
+        start = max(after_fact, last.first()["next_id"] if last else 0)
+        rows = load.number_lines(good, start, "order_id")
         _write_batch(
             rows.select("file_name", "line_no", "landed_at", *FACT_COLUMNS), target, batch_id
         )
         _write_batch(load.rejects(parsed), quarantine, batch_id)
+        following = good.agg((F.count(F.lit(1)) + start).alias("next_id"))
+        _hand_on(following, f"{state}/next_id", batch_id)
 
     files = landed_files(spark, landing, max_files_per_trigger, landed_at_from)
     return _run(files, handle, checkpoint, until_caught_up)
@@ -239,11 +227,9 @@ def stream_reject_monitor(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = new_files(batch, batch_id, state)
-        lines = data_lines(file_lines(files), blank="trim")
-        parsed = load.parse_bursts(lines)
-        report = load.load_report(parsed).drop("too_long")
+        report = load.load_report(parsed_lines(files)).drop("too_long")
         # Files with a header only still get a row of zeros.
-        all_files = files.select("file_name", "landed_at")
+        all_files = files.select("file_name", "landed_at").distinct()
         out = all_files.join(report, ["file_name", "landed_at"], "left").select(
             "file_name",
             "landed_at",
@@ -270,36 +256,23 @@ def stream_late_files(
     """Flag files landing after a file for a later day has already landed.
 
     The newest day seen before a file is the newest among all files that landed
-    strictly earlier, whichever batch took them.
+    strictly earlier, whichever batch took them. Batches hand on when each newest day was
+    first seen, which is at most one row per day.
     """
     state = f"{checkpoint.rstrip('/')}/_files"
+    # One row per file of a batch and per newest day, never per line.
+    earlier = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(batch, batch_id, state).select(
-            "file_name", "landed_at", burst_file_date(F.col("file_name")).alias("file_date")
-        )
-        files = files.filter(F.col("file_date").isNotNull())
-        earlier = _read_earlier(spark, f"{state}/taken", batch_id)
-        before = None
-        if earlier is not None:
-            # Files of earlier batches that landed no earlier than a file of this
-            # one join its window; of all older ones only the newest day counts.
-            start = F.lit(files.agg(F.min(F.unix_micros("landed_at"))).first()[0])
-            landed = F.unix_micros("landed_at")
-            before = earlier.filter(landed < start).agg(F.max("file_date")).first()[0]
-            files = files.withColumn("new", F.lit(True)).unionByName(
-                earlier.filter((landed >= start) & F.col("file_date").isNotNull())
-                .select("file_name", "landed_at", "file_date").withColumn("new", F.lit(False))
-            )
-        else:
-            files = files.withColumn("new", F.lit(True))
-        w = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
-        seen = F.max("file_date").over(w)
-        if before is not None:
-            seen = F.greatest(F.coalesce(seen, F.lit(before)), F.lit(before))
-        out = files.withColumn("newest_seen_date", seen).filter(
-            F.col("new") & (F.col("newest_seen_date") > F.col("file_date"))
-        ).drop("new")
+        files = new_files(batch, batch_id, state).select("file_name", "landed_at").distinct()
+        files = files.withColumn("file_date", burst_file_date(F.col("file_name"))).filter("file_date is not null")
+        known = _handed_on(spark, f"{state}/newest", batch_id)
+        if known:
+            files = files.unionByName(known, allowMissingColumns=True)
+        seen = materialize(files.withColumn("newest_seen_date", F.max("file_date").over(earlier)), "seen-files")
+        newest = seen.filter("newest_seen_date is null or file_date > newest_seen_date")
+        _hand_on(newest.groupBy("file_date").agg(F.min("landed_at").alias("landed_at")), f"{state}/newest", batch_id)
+        out = seen.filter("file_name is not null and newest_seen_date > file_date")
         _write_batch(out, output, batch_id)
 
     files = landed_files(spark, landing, max_files_per_trigger, landed_at_from)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from retailmart.functions.ids import materialize
 from retailmart.operators import load
+from retailmart.operators.load import number_lines
 from retailmart.sources import staged
 
 
@@ -55,3 +59,37 @@ def test_scan_landing(spark):
         fh.write("FirstName,LastName,DateOfBirth\nAda,\"Lo, Vel\",1990-01-02\n\nBo,,\n")
     rows = staged.scan_landing(spark, root, 3).orderBy("line_no").collect()
     assert [(r.c1, r.c2, r.c3) for r in rows] == [("Ada", "Lo, Vel", "1990-01-02"), ("Bo", None, None)]
+
+
+def test_lines_are_numbered_across_files_days_and_stretches(spark):
+    rng = random.Random(1)
+    at = lambda day, hour: dt.datetime(2024, 8, day, hour, tzinfo=dt.timezone.utc)
+    files = [("b.csv", at(3, 1), 5), ("a.csv", at(3, 1), 70_000), ("c.csv", at(1, 9), 2), ("a.csv", at(2, 4), 3), ("d.csv", at(5, 0), 140_000)]
+    rows = [(name, landed, line) for name, landed, n in files for line in range(2, n + 2) if n < 10 or rng.random() < 0.3]
+    rng.shuffle(rows)
+    table = materialize(spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int"), "numbered")
+    got = number_lines(table, 11, "order_id").collect()
+    order = sorted(got, key=lambda r: (r.landed_at, r.file_name, r.line_no))
+    assert [r.order_id for r in order] == list(range(11, 11 + len(rows)))
+    assert number_lines(table.limit(0), 1, "order_id").count() == 0
+
+
+def test_split_files_are_numbered_exactly(spark):
+    rng = random.Random(2)
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    texts = {f"{name}.csv": [f"{i}," + "é" * rng.randrange(40) for i in range(n)] for name, n in (("a", 4000), ("b", 1), ("c", 700))}
+    for name, lines in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = staged.source_lines(spark.read.format("text").options(**staged.TEXT_OPTIONS).load(root))
+        assert read.select("path", "split_start").distinct().count() > 20
+        got = staged.number_file_lines(read).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(r.file_name, r.line_no, r.line) for r in got} == {
+        (name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, start=1)
+    }
+    assert len(got) == sum(map(len, texts.values()))
