@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .functions.dates import DEFAULT_AS_OF, date_key, key_date
 from .functions.ids import materialize, scratch_path, table_name
 from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs, sales_tables
-from .plans import incremental, warehouse
+from .plans import incremental, sales_summary, warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
 from .streaming import merge
@@ -293,6 +293,17 @@ def load_new_landings(spark: SparkSession, folder: str, run_dates: list[dt.date]
     return incremental.run_report(spark, stored, dates)
 
 
+def update_sales_summary(spark: SparkSession, folder: str, run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Sales per day, region and category after one update per date; by default the day after each day with landings."""
+    star, lines = read_star(spark, folder), _staged(spark, folder, "staged_burst_lines")
+    stored = scratch_path(spark, "sales-summary")
+    sales_summary.start(star, stored)
+    landed = materialize(lines.select("file_name", "landed_at").distinct(), "landings")
+    for date in incremental.run_dates(landed) if run_dates is None else sorted(run_dates):
+        sales_summary.update(spark, lines, star, stored, date, landed)
+    return sales_summary.sales_summary(spark, stored)
+
+
 def region_category_sales_with_bursts(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     bursts = load.accepted_bursts(_staged(spark, folder, "staged_burst_lines"))
