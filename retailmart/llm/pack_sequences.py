@@ -64,6 +64,8 @@ def token_pieces(
                 ],
                 ["doc_id", "piece", "start", "length", "ids", "ids_crc32"],
             )
+        # Workers outlive their tasks; give back what only this one needed.
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -107,6 +109,24 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
+def _shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Stored pieces with the shard that each is packed in."""
+    spark = pieces.sparkSession
+    stored = scratch_path(spark, "pieces")
+    pieces.write.parquet(stored)
+    pieces = spark.read.parquet(stored)
+    shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    return pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+
+
+def _place(table: pa.Table, capacity: int) -> pa.Table:
+    """Give a shard's pieces their sequences; a fixed order, so that a repeated task packs alike."""
+    table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    sequence, offset = best_fit(table["length"].to_numpy(), capacity)
+    number = table["_shard"].to_numpy() * (1 << 32) + sequence
+    return table.drop(["_shard"]).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens.
 
@@ -114,24 +134,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
     ``shard_pieces`` is the mean number of pieces packed together: more save a
     fraction of a sequence per shard, fewer spread the work.
     """
-    spark = pieces.sparkSession
-    stored = scratch_path(spark, "pieces")
-    pieces.drop("ids").write.parquet(stored)
-    pieces = spark.read.parquet(stored)
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
-
-    def pack(table: pa.Table) -> pa.Table:
-        # A fixed order, so that a repeated task packs alike.
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequence, offset = best_fit(table["length"].to_numpy(), capacity)
-        number = table["_shard"].to_numpy() * (1 << 32) + sequence
-        return table.drop(["_shard"]).append_column("sequence_id", pa.array(number)).append_column(
-            "offset", pa.array(offset)
-        )
-
-    spread = pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    pieces = pieces.drop("ids")
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return spread.groupBy("_shard").applyInArrow(pack, schema)
+    return _shards(pieces, shard_pieces).groupBy("_shard").applyInArrow(lambda table: _place(table, capacity), schema)
 
 
 def pack_documents(
@@ -141,16 +146,32 @@ def pack_documents(
     return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids=False), capacity)
 
 
-def sequences(docs: DataFrame, packed: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """The packed training sequences: ``sequence_id`` and ``ids``, one row each.
+def training_sequences(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, shard_pieces: int = 6_000
+) -> DataFrame:
+    """Tokenize documents and write them into training sequences: one row per sequence.
 
-    A sequence holds at most ``capacity`` pieces, so its row is bounded.
+    ``ids`` holds its little-endian unsigned 32-bit token ids, at most ``capacity``. ``doc_ids`` and
+    ``lengths`` tell which documents' pieces stand there, in order, and how long each is. Every
+    token of every row is there once, so a repeated row is trained on again; an empty table gives
+    no sequences. A shard's ids pass through one task, so ``shard_pieces`` also bounds its memory.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id).select("doc_id", "piece", "ids").distinct()
-    return (
-        packed.select("doc_id", "piece", "sequence_id", "offset")
-        .join(pieces, ["doc_id", "piece"])
-        .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-        .select("sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"))
+
+    def write(table: pa.Table) -> pa.Table:
+        placed = _place(table, capacity).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        sequence, ids = placed["sequence_id"].to_numpy(), placed["ids"].cast(pa.large_binary()).combine_chunks()
+        ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
+        first = np.flatnonzero(np.r_[True, sequence[1:] != sequence[:-1], True])
+        _, ends, data = ids.buffers()
+        # Pieces of a sequence lie behind each other already; only its ends are kept.
+        ends = np.frombuffer(ends, np.int64)[ids.offset + first].astype(np.int64)
+        joined = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends), data])
+        lists = lambda name: pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), placed[name].combine_chunks())
+        return pa.table({
+            "sequence_id": sequence[first[:-1]], "ids": joined.cast(pa.binary()), "doc_ids": lists("doc_id"), "lengths": lists("length"),
+        })
+
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id).select("doc_id", "piece", "length", "ids")
+    return _shards(pieces, shard_pieces).groupBy("_shard").applyInArrow(
+        write, "sequence_id long, ids binary, doc_ids array<long>, lengths array<long>"
     )

@@ -115,6 +115,27 @@ def test_token_files_and_packing_hold_every_id(spark, docs, rows, vocabulary):
     assert len(filled) <= 1.05 * start / 512 + 1
 
 
+def test_training_sequences_decode_to_the_documents(docs, rows, vocabulary):
+    from tokenizers import Tokenizer
+
+    path = vocabulary("byte_bpe_50k.json")
+    library, parts = Tokenizer.from_file(path), defaultdict(list)
+    twice = docs.union(docs.where("doc_id = 30"))
+    packed = pack_sequences.training_sequences(twice, path, capacity=512, shard_pieces=60).collect()
+    for r in packed:
+        ids = np.frombuffer(r.ids, "<u4")
+        assert len(ids) == sum(r.lengths) <= 512
+        for doc_id, part in zip(r.doc_ids, np.split(ids, np.cumsum(r.lengths)[:-1]), strict=True):
+            parts[doc_id].append(part.tolist())
+    assert len({r.sequence_id for r in packed}) == len(packed)
+    for i, text, *_ in rows:
+        whole = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        first = len(whole) % 512 or 512
+        pieces = [whole[:first], *(whole[at : at + 512] for at in range(first, len(whole), 512))]
+        assert sorted(parts[i]) == sorted(pieces * (2 if i == 30 else 1))
+        assert library.decode(whole[:-1], skip_special_tokens=False) == (text or "")
+
+
 def test_quality_measures_match_brute_force(docs, rows):
     texts = {i: t or "" for i, t, *_ in rows}
     for r in quality_rules.quality_report(docs).collect():
@@ -216,4 +237,5 @@ def test_empty_tables(docs, vocabulary):
     assert quality_rules.quality_report(none).count() == 0
     assert shingle_join.keep_one_of_each(none).count() == 0
     assert pack_sequences.pack_documents(none, vocabulary("byte_bpe_50k.json")).count() == 0
+    assert pack_sequences.training_sequences(none, vocabulary("byte_bpe_50k.json")).count() == 0
     assert count_tokens.count_tokens(none, vocabulary("piece_bpe_32k.model")).count() == 0
