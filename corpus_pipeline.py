@@ -15,8 +15,14 @@ from retailmart.functions.ids import scratch_path
 from retailmart.llm import mix_sources, pack_sequences, quality_rules, shingle_join, target_resampling
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers 8 MB at a time, however long they are; this stays set on the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier selects."""
+    _bound_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return target_resampling.select(docs, target_resampling.fit(docs, labels))
 
@@ -28,6 +34,7 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its runs of five words."""
+    _bound_batches(spark)
     return shingle_join.keep_one_of_each(docs)
 
 
@@ -37,8 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in training sequences of 2048."""
-    return pack_sequences.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Write all tokens into training sequences of at most 2048."""
+    _bound_batches(spark)
+    return pack_sequences.training_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
