@@ -45,18 +45,24 @@ def compress(
     """
     symbols, ends = ids.astype(np.uint32), ends.astype(np.int64)
     left, right = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+    recent = 0  # pairs of smaller symbols have been counted and are not frequent
     while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        inside = np.ones(len(pairs), bool)
-        inside[ends[ends < len(symbols)] - 1] = False
+        new = symbols >= recent
+        inside = new[:-1] | new[1:]
+        inside[ends[:-1] - 1] = False
+        at = np.flatnonzero(inside)
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         slots = ((pairs * _HASH) >> np.uint64(42)).astype(np.int64)
-        maybe = np.flatnonzero(inside & (np.bincount(slots, minlength=1 << 22) >= least)[slots])
-        codes, distinct = pd.factorize(pairs[maybe])
+        frequent = np.flatnonzero((np.bincount(slots, minlength=1 << 22) >= least)[slots])
+        maybe, pairs = at[frequent], pairs[frequent]
+        codes, distinct = pd.factorize(pairs)
         counts = np.bincount(codes, minlength=len(distinct))
-        chosen = np.argsort(-counts, kind="stable")[:per_round]
-        chosen = chosen[counts[chosen] >= least]
+        chosen = np.flatnonzero(counts >= least)
         if not len(chosen):
             break
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")]
+        recent = vocabulary + len(left) if len(chosen) <= per_round else 0
+        chosen = chosen[:per_round]
         rule_of = np.full(len(distinct), -1)
         rule_of[chosen] = np.arange(len(chosen))
         hit = rule_of[codes] >= 0
@@ -153,10 +159,11 @@ def write_token_files(
 
 def read_token_files(
     spark: SparkSession, path: str, columns: str = "doc_id long, start long, ids binary",
-    derive: Callable[[int, int, np.ndarray], tuple] | None = None,
+    derive: Callable[[int, int, np.ndarray], tuple] | None = None, doc_ids: list[int] | None = None,
 ) -> DataFrame:
     """One row per document: its id, the number of ids before it in all files, and its ids.
 
+    With ``doc_ids`` only these documents are decoded; their places follow from the stored lengths.
     ``derive(doc_id, start, ids)`` may return other values for ``columns``, computed
     where the document is decoded.
     """
@@ -176,13 +183,23 @@ def read_token_files(
         for batch in batches:
             for block in batch.to_pylist():
                 view = lambda name, kind: np.frombuffer(block[name], kind)
-                symbols, ends = view("symbols", f"<u{block['width']}"), view("symbol_ends", "<i8")
+                symbols, ends = view("symbols", f"<u{block['width']}").astype(np.int64), view("symbol_ends", "<i8")
                 left, right, size = view("left", "<u4"), view("right", "<u4"), block["vocabulary"]
-                start, rows = starts[block["partition"]] + block["start_in_partition"], []
-                for doc_id, a, b in zip(view("doc_ids", "<i8").tolist(), np.r_[0, ends[:-1]], ends, strict=True):
-                    ids = expand(symbols[a:b], left, right, size)
-                    rows.append(derive(None if doc_id == _NO_ID else doc_id, start, ids))
-                    start += len(ids)
+                # Plain ids have length 1; every document has a symbol at least.
+                length = np.r_[1, view("lengths", "<u4").astype(np.int64)][np.maximum(symbols - size + 1, 0)]
+                upto = np.cumsum(np.add.reduceat(length, np.r_[0, ends[:-1]]))
+                start, found = starts[block["partition"]] + block["start_in_partition"], view("doc_ids", "<i8")
+                if doc_ids is None:
+                    wanted, texts = range(len(found)), np.split(expand(symbols, left, right, size), upto[:-1])
+                else:
+                    wanted = np.flatnonzero(np.isin(found, doc_ids)).tolist()
+                    texts = [expand(symbols[ends[i - 1] if i else 0 : ends[i]], left, right, size) for i in wanted]
+                rows = [
+                    derive(None if found[i] == _NO_ID else int(found[i]), int(start + (upto[i - 1] if i else 0)), ids)
+                    for i, ids in zip(wanted, texts, strict=True)
+                ]
+                if not rows:
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema
                 )

@@ -98,6 +98,11 @@ def test_token_files_and_packing_hold_every_id(spark, docs, rows, vocabulary):
         assert r.start == start and bytes(r.ids) == ids[r.doc_id].tobytes()
         start += len(ids[r.doc_id])
     assert start == sum(map(len, ids.values()))
+    for i in (0, 3, 77, len(rows) - 1):
+        one = token_files.read_token_files(spark, folder, doc_ids=[i]).collect()
+        assert [(r.doc_id, r.start, bytes(r.ids)) for r in one] == [(i, sum(len(ids[j]) for j in range(i)), ids[i].tobytes())]
+    token_files.write_token_files(docs.limit(0), folder + "-empty", path)
+    assert token_files.token_file_digest(spark, folder + "-empty").count() == 0
 
     filled, seen = defaultdict(list), defaultdict(int)
     for r in pack_sequences.pack_documents(docs, path, capacity=512).collect():
