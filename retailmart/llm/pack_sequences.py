@@ -26,19 +26,21 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0, with_ids: bool = True,
+    max_pieces: int = 500_000,
 ) -> DataFrame:
     """Each document's ids plus ``end_id``, cut only where longer than ``length``.
 
     A longer document gives full pieces and one shorter one, which comes first.
     ``ids`` holds a piece's little-endian unsigned 32-bit ids (null unless
     ``with_ids``), ``ids_crc32`` their checksum. A null text is empty and gives one
-    piece that holds the end id. Repeated rows give repeated pieces.
+    piece that holds the end id. Repeated rows give repeated pieces. ``max_pieces`` bounds
+    the memory for words met before (see :class:`PieceEncoder`).
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer_path)
+        encoder = piece_encoder(tokenizer_path, max_pieces)
         for batch in batches:
             rows = []
             encoded = encoder.encode(batch.column("text"))
@@ -171,7 +173,8 @@ def training_sequences(
             "sequence_id": sequence[first[:-1]], "ids": joined.cast(pa.binary()), "doc_ids": lists("doc_id"), "lengths": lists("length"),
         })
 
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id).select("doc_id", "piece", "length", "ids")
+    # Few words are remembered, as earlier stages may have left workers that hold memory of their own.
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, max_pieces=100_000).select("doc_id", "piece", "length", "ids")
     return _shards(pieces, shard_pieces).groupBy("_shard").applyInArrow(
         write, "sequence_id long, ids binary, doc_ids array<long>, lengths array<long>"
     )

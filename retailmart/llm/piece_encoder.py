@@ -122,6 +122,6 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
-    """One encoder per Python worker and tokenizer file."""
-    return PieceEncoder(path)
+def piece_encoder(path: str, max_pieces: int = 500_000) -> PieceEncoder:
+    """One encoder per Python worker and tokenizer file; it outlives the task."""
+    return PieceEncoder(path, max_pieces)

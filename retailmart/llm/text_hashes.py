@@ -45,7 +45,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_blocks(texts: pa.StringArray, most_bytes: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Stretches of rows of at most ``most_bytes`` (or one longer text): first row, row after the last, bytes, ends."""
-    texts = texts.fill_null("")
+    texts = texts.cast(pa.string()).fill_null("")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -56,6 +56,8 @@ def text_blocks(texts: pa.StringArray, most_bytes: int = 1 << 21) -> Iterator[tu
         b = max(a + 1, int(np.searchsorted(ends, ends[a] + most_bytes, "right")) - 1)
         yield a, b, raw[ends[a] : ends[b]], ends[a + 1 : b + 1] - ends[a]
         a = b
+    # Workers outlive their tasks; give back what earlier batches needed.
+    pa.default_memory_pool().release_unused()
 
 
 def piece_hashes(
