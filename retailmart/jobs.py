@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .functions.dates import DEFAULT_AS_OF, date_key, key_date
 from .functions.ids import materialize, scratch_path, table_name
-from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs, sales_tables
+from .operators import analytics, approx, checks, customers, forecast, generate, load, repairs, sales_tables, suggestions
 from .plans import incremental, sales_summary, warehouse
 from .schema import STAGED_TABLES, read_star, read_table
 from .sources import staged
@@ -501,3 +501,7 @@ def region_sales_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return sales_tables.product_abc_classes(read_star(spark, folder))
+
+
+def suggest_products(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.suggest_products(read_star(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retailmart import jobs
-from retailmart.operators import checks_sql, generate_sql, repairs_sql, sales_tables_sql
+from retailmart.operators import checks_sql, generate_sql, repairs_sql, sales_tables_sql, suggestions_sql
 from retailmart.sources import staged_sql
 
 from .oracle import assert_matches, duck_connection
@@ -24,6 +24,7 @@ CASES = [
     ("build_sales_report_table", sales_tables_sql.SALES_REPORT_TABLE_SQL),
     ("region_sales_rank_by_month", sales_tables_sql.REGION_SALES_RANK_BY_MONTH_SQL),
     ("product_abc_classes", sales_tables_sql.PRODUCT_ABC_CLASSES_SQL),
+    ("suggest_products", suggestions_sql.SUGGEST_PRODUCTS_SQL),
     ("derive_order_amounts", generate_sql.DERIVE_ORDER_AMOUNTS_SQL),
     ("build_dim_date", generate_sql.BUILD_DIM_DATE_SQL),
     ("generate_orders", generate_sql.GENERATE_ORDERS_SQL),
