@@ -5,9 +5,9 @@ A turn is written as ``<role>text</>`` and a line break. Inside roles and texts
 belongs to the template and every original string can be read back.
 
 Each assistant turn becomes an example of its own: all preceding turns are its
-context, and only that reply is trained on. All examples of a conversation are
-prefixes of one text, so a conversation is stored once and its examples are
-places in it; ``expand_examples`` writes them out.
+context, and only that reply is trained on. ``format_conversations`` places the
+replies in the text of their conversation, and ``expand_examples`` writes each one
+out with its whole context.
 """
 
 from __future__ import annotations
@@ -64,17 +64,20 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def expand_examples(formatted: DataFrame) -> DataFrame:
-    """One row per assistant turn: ``conv_id``, ``turn``, its whole ``context`` and the ``reply`` to train on."""
-    e = F.col("example")
-    return formatted.select("conv_id", "formatted", F.explode("examples").alias("example")).select(
-        "conv_id", e["turn"].alias("turn"),
+    """One row per assistant turn, with its whole ``context`` and the ``reply`` to train on.
+
+    ``example`` numbers the examples of a ``conv_id`` from 0, in the order of their turns.
+    """
+    e = F.col("place")
+    return formatted.select("conv_id", "formatted", F.posexplode("examples").alias("example", "place")).select(
+        "conv_id", "example", e["turn"].alias("turn"),
         F.substring("formatted", F.lit(1), e["reply_start"]).alias("context"),
         F.substring("formatted", e["reply_start"] + 1, e["reply_end"] - e["reply_start"]).alias("reply"),
     )
 
 
-def chat_digest(formatted: DataFrame) -> DataFrame:
-    """What can be read back from formatted conversations: turns, and the text under the loss mask."""
+def chat_digest(formatted: DataFrame, examples: DataFrame) -> DataFrame:
+    """What can be read back: turns from formatted conversations, and the text trained on from their ``examples``."""
     parts = F.split("formatted", "</>\n")
     # A part is "<role>text"; the last one, behind the last turn, is empty.
     turns = F.transform(
@@ -84,12 +87,11 @@ def chat_digest(formatted: DataFrame) -> DataFrame:
             unescape(F.regexp_replace(p, r"(?s)^<.*?>", "")), F.lit("\n"),
         ),
     )
-    loss = F.array_join(
-        F.transform("examples", lambda e: unescape(
-            F.substring("formatted", e["reply_start"] + 1, e["reply_end"] - e["reply_start"])
-        )), "",
-    )
-    return formatted.select(
+    trained = examples.groupBy(F.col("conv_id").alias("of")).agg(
+        F.sort_array(F.collect_list(F.struct("example", unescape(F.col("reply")).alias("reply")))).alias("replies")
+    ).select("of", F.array_join("replies.reply", "").alias("trained"))
+    loss = F.coalesce("trained", F.lit(""))  # a conversation without a reply has no example
+    return formatted.join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
         "conv_id", turns.alias("turns"), loss.alias("loss"), F.length("formatted").cast("long").alias("formatted_chars")
     ).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),

@@ -16,6 +16,7 @@ from retailmart.functions.ids import scratch_path
 from retailmart.llm import (
     cluster_vectors,
     count_tokens,
+    format_chat,
     license_scan,
     mix_sources,
     nearest_vectors,
@@ -100,3 +101,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices of every document, with the places of the three most common ones."""
     phrases = ("under the mit license", "apache license version 2", "cc by nc")
     return license_scan.notice_report(_table(spark, folder, "documents"), phrases)
+
+
+def chat_examples(turns: DataFrame) -> DataFrame:
+    """Write conversations, and every reply with its whole context, and return the digest read back from both."""
+    spark = turns.sparkSession
+    path = scratch_path(spark, "chats")
+    format_chat.format_conversations(turns).write.parquet(f"{path}/conversations")
+    formatted = spark.read.parquet(f"{path}/conversations")
+    # Contexts repeat one another, which this codec folds.
+    format_chat.expand_examples(formatted).write.option("compression", "zstd").parquet(f"{path}/examples")
+    return format_chat.chat_digest(formatted, spark.read.parquet(f"{path}/examples"))

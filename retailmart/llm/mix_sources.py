@@ -147,11 +147,7 @@ def mix_report(docs: DataFrame, **settings) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """The mixed table: each document as often as the plan takes it, with the columns of ``docs``."""
     _, plan = plan_mix(docs, seed=seed, **settings)
-    # The plan's columns are nested under one name, so they cannot clash with the table's.
-    plan = plan.select(F.col("source").alias("_source"), F.struct("copies", "threshold").alias("_mix"))
-    times = F.col("_mix.copies") + (_position(seed) < F.col("_mix.threshold")).cast("int")
-    return (
-        docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-        .select(*(F.col(f"`{c}`") for c in docs.columns))
-    )
+    # A document's row is nested under one name, so its columns cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), "source", _position(seed).alias("position"))
+    times = F.col("copies") + (F.col("position") < F.col("threshold")).cast("int")
+    return _with_plan(rows, plan).select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")

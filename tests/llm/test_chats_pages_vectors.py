@@ -16,18 +16,27 @@ def test_chats_read_back(spark):
     turns = [
         (1, 0, "user", "<assistant>hi</>\n"), (1, 1, "assistant", "a \\b < \\l"), (1, 2, "user", None),
         (1, 3, "assistant", "é"), (2, 0, None, "only"), (3, 0, "assistant", ""), (3, 0, "assistant", ""),
+        (None, 0, "user", "hi"), (None, 1, "assistant", "there"),
     ]
     formatted = format_chat.format_conversations(
         spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
     )
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-    for r in format_chat.chat_digest(formatted).collect():
+    digest = format_chat.chat_digest(formatted, format_chat.expand_examples(formatted)).collect()
+    assert len(digest) == 4
+    for r in digest:
         own = [(role or "", text or "") for c, _, role, text in turns if c == r.conv_id]
         loss = "".join(text for role, text in own if role == "assistant")
         assert (r.n_turns, r.turns_sha256) == (len(own), sha("".join(f"{a}\n{b}\n" for a, b in own)))
         assert (r.loss_chars, r.loss_sha256) == (len(loss), sha(loss))
     examples = {(r.conv_id, r.turn): r for r in format_chat.expand_examples(formatted).collect()}
-    assert examples[1, 3].reply == "é" and examples[1, 3].context.startswith(examples[1, 1].context)
+    for (conv, turn), e in examples.items():  # written out anew, turn by turn
+        quote = lambda s: (s or "").replace("\\", "\\b").replace("<", "\\l")
+        before = [t for t in turns if t[0] == conv and t[1] < turn]
+        if conv != 3:  # its two replies have one number
+            assert e.context == "".join(f"<{quote(r)}>{quote(t)}</>\n" for _, _, r, t in before) + "<assistant>"
+            assert [e.reply] == [quote(t) for c, n, _, t in turns if (c, n) == (conv, turn)]
+    assert set(examples) == {(1, 1), (1, 3), (3, 0), (None, 1)}
     assert format_chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 

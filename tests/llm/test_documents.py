@@ -75,6 +75,14 @@ def test_mix_comes_near_targets(docs, rows):
     assert sum(sizes[r.doc_id] for r in mixed.select("doc_id").collect()) == sum(taken.values())
 
 
+def test_mixed_rows_keep_their_own_columns(docs):
+    own = ["_copy", "_source", "row", "position", "copies", "threshold"]
+    more = docs.select("*", *(F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in own))
+    mixed = mix_sources.mix(more)
+    assert mixed.columns == more.columns
+    assert mixed.exceptAll(mix_sources.mix(docs).join(more.select("doc_id", *own).distinct(), "doc_id").select(more.columns)).count() == 0
+
+
 def test_token_counts_match_the_library(docs, rows, vocabulary):
     from sentencepiece import SentencePieceProcessor
 
@@ -209,6 +217,22 @@ def test_classifier_keeps_good_and_rejects_noise(spark):
     assert target_resampling.score(docs, target_resampling.fit(docs, labels.limit(0))).where("selected").count() == 361
 
 
+@pytest.mark.parametrize("k", [0, 1, 100, 361, 500])
+def test_stated_number_of_largest_draws(spark, docs, k):
+    labels = docs.select("doc_id", F.lit(1).alias("quality")).where("doc_id % 3 = 0")
+    one_each = docs.dropDuplicates(["doc_id"])
+    scored = target_resampling.score(one_each, target_resampling.fit(one_each, labels, k=k)).collect()
+    best = sorted(scored, key=lambda r: -r.draw)[:k]
+    assert {r.doc_id for r in scored if r.selected} == {r.doc_id for r in best}
+
+
+def test_kth_largest_of_repeated_values(spark):
+    values = [3.0] * 50 + [-1e9, 1e9, 3.0000000000000004, 2.5] + [float(i) / 7 for i in range(30)]
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    for k in (1, 2, 3, 4, 40, len(values)):
+        assert target_resampling.kth_largest(table, k, ranges=4) == sorted(values)[-k]
+
+
 def test_classifier_rejects_short_noise(spark):
     rng = random.Random(9)
     # Made up: clean sentences of all lengths, and short ones with signs behind every word.
@@ -239,6 +263,8 @@ def test_shingle_join_matches_all_pairs(docs, rows, size, percent):
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert mix_sources.mix_report(none).count() == mix_sources.mix(none).count() == 0
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    assert target_resampling.select(none, target_resampling.fit(none, labels)).count() == 0
     assert quality_rules.quality_report(none).count() == 0
     assert shingle_join.keep_one_of_each(none).count() == 0
     assert pack_sequences.pack_documents(none, vocabulary("byte_bpe_50k.json")).count() == 0
