@@ -9,6 +9,10 @@ inside its article too, and what is left is its main text. Where pages are copie
 of each other, all their nodes repeat; so a node is measured against the entropy
 of the whole pages that have it.
 
+A paragraph of an article is no branch of its own. It is as important as the element
+around it with all that this holds, so a line that every article repeats, such as
+its author's name, stays.
+
 What markup itself declares counts as known importance: navigation, footers,
 forms, adverts, notices and comments have none, an article has full importance. So
 has an article in an element that only seems to be furniture and wraps the whole
@@ -23,7 +27,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from itertools import chain
 from zlib import crc32
 
 import pyarrow as pa
@@ -48,6 +51,9 @@ FURNITURE_WORDS = re.compile(
 )
 HEADER_WORDS = re.compile(r"(?i)(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])")
 MAIN = frozenset(("article", "main"))
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption address".split())
+# A word of an element's marks that says who wrote an article or when; such an element is a paragraph of it.
+BYLINES = frozenset(("author", "byline", "dateline"))
 SPACES = re.compile(r"\s+")
 # Elements whose marks tell what the page is about, and numbers in marks, also hexadecimal ones, that tell which page it is.
 ABOUT_PAGE = frozenset(("html", "body", "article"))
@@ -56,11 +62,15 @@ NUMBERS = re.compile(r"[0-9a-fA-F]*[0-9][0-9a-fA-F]*")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+Block = tuple[int, int | None, str, tuple[int, ...]]
+
+
 class _Page(HTMLParser):
-    """A page's visible blocks in order: node, declared importance (0, 1 or none) and text.
+    """A page's visible blocks in order: node, declared importance (0, 1 or none), text and branches.
 
     A node is the hash of a path of tags and marks, without what names a single page,
-    so that the pages of a site share it.
+    so that the pages of a site share it. All paragraphs right inside one element of an
+    article share a node; a block's ``branches`` are these nodes of all elements around it.
     """
 
     def __init__(self) -> None:
@@ -68,14 +78,16 @@ class _Page(HTMLParser):
         # Per open element: tag, node, declared importance, in an article, hidden, and the number of possible
         # wrappers of the page that it is in, or none in what is certainly furniture.
         self.open: list[tuple[str, int, int | None, bool, bool, int | None]] = [("", 0, None, False, False, 0)]
-        self.blocks: list[tuple[int, int | None, str]] = []
+        self.blocks: list[Block] = []
+        self.branches: dict[int, tuple[int, ...]] = {0: ()}  # per node, those of the elements around its blocks
         self.text: list[str] = []
         self.has_article = False  # one outside all furniture
 
     def end_block(self) -> None:
         text = SPACES.sub(" ", "".join(self.text)).strip()
         if text:
-            self.blocks.append((self.open[-1][1], self.open[-1][2], text))
+            node = self.open[-1][1]
+            self.blocks.append((node, self.open[-1][2], text, self.branches[node]))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,7 +104,14 @@ class _Page(HTMLParser):
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag not in INLINE:
             shared = "" if tag in ABOUT_PAGE else NUMBERS.sub("0", marks)
-            node = xxhash.xxh64_intdigest(f"{node}/{tag}.{shared}") >> 1
+            branches = self.branches[node]
+            if inside and (tag in PARAGRAPHS or not BYLINES.isdisjoint(marks.lower().split())):
+                node = branches[-1]
+            else:
+                node = xxhash.xxh64_intdigest(f"{node}/{tag}.{shared}") >> 1
+                if inside or tag in MAIN:
+                    branches = (*branches, xxhash.xxh64_intdigest(f"{node}/") >> 1)
+            self.branches[node] = branches
         furniture = tag in FURNITURE or marks and FURNITURE_WORDS.search(marks)
         if tag in MAIN:
             if declared is None:
@@ -128,24 +147,24 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def _unwrapped(blocks: list[tuple[int, int | None, str]], has_article: bool) -> list[tuple[int, int | None, str]]:
+def _unwrapped(blocks: list[Block], has_article: bool) -> list[Block]:
     """Blocks with the importance of articles in wrappers decided; it comes as less than 0, by the number of wrappers.
 
     On a page without an article outside, those in the fewest wrappers are its own if
     they say more than all that would be its main text without them.
     """
     sizes: Counter = Counter()
-    for _, declared, text in blocks:
+    for _, declared, text, _ in blocks:
         sizes[declared] += len(text)
     fewest = max((d for d in sizes if d is not None and d < 0), default=0)
     if not fewest:
         return blocks
     own = not has_article and sizes[fewest] > (sizes[1] or sizes[None])
-    return [(n, d if d is None or d >= 0 else int(own and d == fewest), text) for n, d, text in blocks]
+    return [(n, d if d is None or d >= 0 else int(own and d == fewest), text, b) for n, d, text, b in blocks]
 
 
-def page_blocks(html: str | None) -> list[tuple[int, int | None, str]]:
-    """Visible blocks of a whole page: node, declared importance, text with single spaces."""
+def page_blocks(html: str | None) -> list[Block]:
+    """Visible blocks of a whole page: node, declared importance, text with single spaces, branches."""
     page = _Page()
     page.feed(html or "")
     page.close()
@@ -153,16 +172,26 @@ def page_blocks(html: str | None) -> list[tuple[int, int | None, str]]:
     return _unwrapped(page.blocks, page.has_article)
 
 
-def _candidates(html: str | None) -> list[tuple[int, str]]:
-    """Node and text of the declared article's blocks; on pages without one, of all that are not furniture."""
+def _candidates(html: str | None) -> list[tuple[int, str, tuple[int, ...]]]:
+    """Node, text and branches of the declared article's blocks; on pages without one, of all that are not furniture."""
     blocks = page_blocks(html)
-    wanted = 1 if any(declared == 1 for _, declared, _ in blocks) else None
-    return [(node, text) for node, declared, text in blocks if declared == wanted]
+    wanted = 1 if any(declared == 1 for _, declared, _, _ in blocks) else None
+    return [(node, text, branches) for node, declared, text, branches in blocks if declared == wanted]
+
+
+def _by_node(blocks: list[tuple[int, str, tuple[int, ...]]]) -> dict[int, list[str]]:
+    """What a page says at each node; at paragraphs that is all in the element around them."""
+    nodes: dict[int, list[str]] = {node: [] for node, _, _ in blocks}
+    for node, text, branches in blocks:
+        for at in {node, *branches}:
+            if at in nodes:
+                nodes[at].append(text)
+    return nodes
 
 
 def main_text(html: str | None, cut: frozenset[int] = frozenset()) -> str:
     """What the markup allows in the main text, without the nodes of ``cut``."""
-    return "\n".join(text for node, text in _candidates(html) if node not in cut)
+    return "\n".join(text for node, text, _ in _candidates(html) if node not in cut)
 
 
 def _host() -> Column:
@@ -188,11 +217,9 @@ def style_trees(pages: DataFrame, contents: int = 64) -> DataFrame:
         for batch in batches:
             seen: Counter = Counter()
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                nodes: dict[int, list[str]] = {}
-                for node, text in _candidates(html.as_py()):
-                    nodes.setdefault(node, []).append(text)
-                whole = _content(chain.from_iterable(nodes.values()), contents)
-                for node, texts in nodes.items():
+                blocks = _candidates(html.as_py())
+                whole = _content((text for _, text, _ in blocks), contents)
+                for node, texts in _by_node(blocks).items():
                     seen[host, node, "shape", min(len(texts), contents)] += 1
                     seen[host, node, "content", _content(texts, contents)] += 1
                     seen[host, node, "page", whole] += 1

@@ -89,6 +89,22 @@ def test_repeated_notice_in_an_article_is_cut(spark, tag):
     assert _texts(spark, pages[:1] * 40) == ["Call us\nBuy now\nStory 0 0"] * 40  # copies do not show what is furniture
 
 
+@pytest.mark.parametrize("byline", ["<p>By Jane Doe</p>", "<div class='byline vcard'>By Jane Doe</div>", "<header><p>By Jane Doe</p><h1>{}</h1></header>"])
+@pytest.mark.parametrize("n", [4, 40])
+def test_repeated_byline_stays_on_sites_of_any_size(spark, byline, n):
+    # Made up: one author's articles, each with the same line about them.
+    story = "<div class=t><p>Story {} of the day</p><ul><li>Point {}</li></ul></div>"
+    pages = [f"<body><nav>Home</nav><article>{(byline + story).replace('{}', str(i * 7))}</article></body>" for i in range(n)]
+    for i, text in enumerate(_texts(spark, pages)):
+        assert text.split("\n")[0] == "By Jane Doe" and text.endswith(f"Story {i * 7} of the day\nPoint {i * 7}")
+
+
+def test_repeated_advert_without_a_telling_name_is_cut(spark):
+    advert = "<div class=k7><h4>Great shoes</h4><p>Buy them <a href=x>here</a></p></div>"
+    pages = [f"<article><p>By Jane Doe</p><p>Story {i}</p>{advert}<p>The end</p></article>" for i in range(40)]
+    assert _texts(spark, pages) == [f"By Jane Doe\nStory {i}\nThe end" for i in range(40)]
+
+
 def test_pages_with_their_number_in_marks_share_nodes(spark):
     pages = [f"<body class='postid-{i} about-{'ab'[i % 2] * (i + 1)}'><div id=post-{i}><div class=k>Buy now</div><div class=t>Story {i}</div></div>"
              for i in range(40)]
