@@ -10,7 +10,7 @@ A weight is a product over all n-grams, so it shrinks or grows with a text's
 length. Texts of all lengths are compared by what they weigh beyond the least
 that a good text of their length does. That least weight per n-gram comes from
 good texts that the target model has not seen. How many documents to select is
-given, or is the number of those that reach the least weight. The smallest draw of
+given, or is the number of those that weigh about the least or more. The smallest draw of
 that many documents is found by counting draws in ever finer ranges, without a sort.
 """
 
@@ -158,7 +158,8 @@ def fit(
     hash, are used: one half fits the target model, the other stays unseen. The raw
     model counts the whole corpus. The least weight per n-gram is one that all but
     the share ``missed`` of the unseen target exceed. Without ``k``, as many documents
-    are selected as reach that weight. Repeated rows have one draw, and those with the
+    are selected as lack no more of that weight than noise takes from a draw, but for
+    the share ``missed`` of draws. Repeated rows have one draw, and those with the
     smallest one selected are all selected. With fewer than two documents of quality 1
     there is no target: all documents weigh the same, and all are selected without ``k``.
     """
@@ -172,7 +173,7 @@ def fit(
     else:
         model = Resampler(np.zeros(1 << bits, np.float32), seed)
     drawn = materialize(_weighed(docs, model).select("beyond", "draw"), "draws")
-    k = drawn.where("beyond >= 0").count() if k is None else k
+    k = drawn.where(F.col("beyond") >= float(-np.log(-np.log(missed)))).count() if k is None else k
     return replace(model, least_draw=kth_largest(drawn.select("draw"), k))
 
 
