@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ..functions.ids import materialize
 from ..operators import load
 from ..schema import STAR_SCHEMAS, Star
-from ..sources.staged import data_lines, utc_day
+from ..sources.staged import data_lines, landed_between, utc_day
 
 # Table: its landed lines, their fields, and the id that new rows are given.
 FILE_SETS = {
@@ -45,11 +45,12 @@ def _columns(table: str) -> list[str]:
     return STAR_SCHEMAS[table].fieldNames()
 
 
-def _rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """All stored rows and rejected lines of a table, whichever batch wrote them."""
+def _rows(spark: SparkSession, folder: str, table: str, batch: int | None = None) -> DataFrame:
+    """All stored rows and rejected lines of a table, or those that one batch wrote."""
     schema = T.StructType(STAR_SCHEMAS[table].fields + T.StructType.fromDDL(SOURCE).fields)
     schema = schema.add("batch", T.IntegerType()).add("status", T.StringType())
-    return spark.read.schema(schema).parquet(f"{folder}/{table}")
+    path = f"{folder}/{table}"
+    return spark.read.schema(schema).option("basePath", path).parquet(path if batch is None else f"{path}/batch={batch}")
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +85,11 @@ def run_dates(landed: DataFrame) -> list[dt.date]:
     return sorted(r["day"] for r in days.collect())
 
 
-def _new_landings(spark: SparkSession, landed: DataFrame, folder: str, run_date: dt.date) -> DataFrame:
+def _new_landings(log: DataFrame, landed: DataFrame, run_date: dt.date) -> DataFrame:
     """Landings before ``run_date`` that no batch took; only a file's latest one is to be ``loaded``.
 
     ``first_id`` is set so that adding the line number gives each row an id of its own.
     """
-    log = _log(spark, folder)
     key = ["table_name", "file_name", "landed_at"]
     new = landed.filter(utc_day(F.col("landed_at")) < F.lit(run_date)).join(log, key, "left_anti")
     latest = new.select(key).union(log.filter("batch > 0").select(key)).groupBy("table_name", "file_name").agg(
@@ -111,19 +111,23 @@ def load_landings(
 
     New rows get ids above all earlier ones, in the order of landing, file and line,
     with gaps where lines were rejected. Repeating a run changes nothing. ``landed`` is
-    the list of ``landings``, where it is at hand.
+    the list of ``landings``, where it is at hand. A run reads few other lines than its own
+    where they are stored ``by_landing_day``.
     """
     landed = landings(staged) if landed is None else landed
-    new = materialize(_new_landings(spark, landed, folder, run_date), "new-landings")
-    tables = [r["table_name"] for r in new.select("table_name").distinct().collect()]
+    log = _log(spark, folder)
+    new = materialize(_new_landings(log, landed, run_date), "new-landings")
+    day = utc_day(F.col("landed_at"))
+    tables = new.groupBy("table_name").agg(F.min(day).alias("first"), F.max(day).alias("last")).collect()
     if not tables:
         return
-    batch = _log(spark, folder).agg(F.max("batch")).first()[0] + 1
+    batch = log.agg(F.max("batch")).first()[0] + 1
     counts = []
-    for table in tables:
+    for table, first, last in tables:
         lines, spec, key = FILE_SETS[table]
         taken = new.filter((F.col("table_name") == table) & F.col("loaded")).select("file_name", "landed_at", "first_id")
-        found = data_lines(staged[lines].join(taken.drop("first_id"), ["file_name", "landed_at"], "left_semi"))
+        recent = landed_between(staged[lines], first, last)
+        found = data_lines(recent.join(taken.drop("first_id"), ["file_name", "landed_at"], "left_semi"))
         parsed = load.parse_bursts(found) if table == "fact_orders" else load.parse_lines(found, spec)
         if key:
             parsed = parsed.join(taken, ["file_name", "landed_at"]).withColumn(key, F.col("first_id") + F.col("line_no"))
@@ -134,7 +138,7 @@ def load_landings(
             f"{folder}/{table}/batch={batch}"
         )
         counts.append(
-            _rows(spark, folder, table).filter(F.col("batch") == batch).groupBy("file_name", "landed_at").agg(
+            _rows(spark, folder, table, batch).groupBy("file_name", "landed_at").agg(
                 F.count_if(F.col("status") == "accepted").alias("accepted"),
                 F.count_if(F.col("status") == "rejected").alias("rejected"),
             ).select(F.lit(table).alias("table_name"), "*")

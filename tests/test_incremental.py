@@ -11,6 +11,7 @@ from retailmart import jobs
 from retailmart.functions.ids import scratch_path
 from retailmart.plans import incremental
 from retailmart.schema import STAGED_TABLES, read_star, read_table
+from retailmart.sources.staged import by_landing_day, landed_between
 
 DAYS = [dt.date(2024, 8, d) for d in (2, 3, 4)]
 
@@ -82,3 +83,16 @@ def test_all_runs_end_with_every_latest_landing(spark, sf01):
         "fact_orders": jobs.load_store_bursts(spark, sf01).count() + read_table(spark, sf01, "fact_orders").count(),
     }
     assert dict(map(tuple, last)) == expected
+
+
+def test_a_night_reads_only_the_days_that_landed(spark):
+    lines = spark.createDataFrame(
+        [("a.csv", n, f"line {n}", dt.datetime(2024, 8, day, 12)) for day in (1, 2, 3) for n in (1, 2)],
+        "file_name string, line_no int, line string, landed_at timestamp",
+    )
+    stored = by_landing_day(lines)
+    night = landed_between(stored, dt.date(2024, 8, 2), dt.date(2024, 8, 2))
+    expected = lines.filter("day(landed_at) = 2").collect()
+    assert sorted(night.select(lines.columns).collect()) == sorted(expected)
+    assert "PartitionFilters: [isnotnull(landed_day" in night._jdf.queryExecution().toString()
+    assert sorted(landed_between(lines, dt.date(2024, 8, 2), dt.date(2024, 8, 2)).collect()) == sorted(expected)
