@@ -195,6 +195,8 @@ def export_star_csv(star: Star, out_folder: str) -> DataFrame:
     return spark.createDataFrame(counts, _COUNTS)
 
 
+# A task writes a file per store, one after the other, which takes far longer than the few rows in it.
+STORES_PER_TASK = 200
 STORE_DAY_FIELDS = (
     "date_id", "product_id", "store_id", "customer_id", "quantity_ordered",
     "order_amount", "discount_amount", "shipping_cost", "total_amount",
@@ -220,12 +222,15 @@ def export_store_day_files(
         star.fact_orders.filter(F.col("date_id").between(first_date_id, last_date_id))
         .join(F.broadcast(days), "date_id", "left_semi")
     )
+    # Stored, so that each day need not search all orders again.
+    rows = materialize(rows.select(*STORE_DAY_FIELDS), "store-days")
+    stores = rows.agg(F.countDistinct("store_id")).first()[0]
     # One calendar day is one write, which replaces that day's location only.
     for day in sorted(r["date_id"] for r in days.distinct().collect()):
         (
             rows.filter(F.col("date_id") == day)
             .select(*STORE_DAY_FIELDS, F.col("store_id").alias("store"))
-            .repartition("store")
+            .repartition(1 + stores // STORES_PER_TASK, "store")
             .write.mode("overwrite")
             .options(**CSV_OPTIONS)
             .option("partitionOverwriteMode", "static")

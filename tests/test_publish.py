@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from retailmart.functions.ids import scratch_path
 from retailmart.operators import load, repairs
 from retailmart.plans import warehouse
 from retailmart.schema import STAR_SCHEMAS, STAR_TABLES, Star, calendar, read_star
@@ -210,3 +212,14 @@ def test_write_load_appends_and_quarantines(spark, odd):
     write_extract_csv(programs, extract)
     back = spark.read.option("header", "true").schema(programs.schema).csv(extract)
     assert _same(back, programs)
+
+
+def test_files_of_many_stores_are_written_by_several_tasks(spark, sf01):
+    star = read_star(spark, sf01)
+    order = star.fact_orders.filter("date_id = 20240102").limit(1).drop("store_id")
+    orders = order.crossJoin(spark.range(900).withColumnRenamed("id", "store_id")).select(star.fact_orders.columns)
+    out = scratch_path(spark, "many-stores")
+    assert warehouse.export_store_day_files(star.replace(fact_orders=orders), 20240102, 20240102, out).count() == 900
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out).select("path").collect()
+    tasks = {re.search(r"part-(\d+)", r["path"]).group(1) for r in files}
+    assert len(files) == 900 and len(tasks) > 3
