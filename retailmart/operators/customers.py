@@ -221,6 +221,12 @@ def last_month_start(star: Star) -> dt.date:
     return start
 
 
+def dealt_out(rows: DataFrame, per_task: int = 250_000) -> DataFrame:
+    """Rows dealt to tasks by their number; stored features take so few bytes that Spark would give a task millions."""
+    parts = 1 + rows.count() // per_task
+    return rows.repartition(parts, "customer_id") if parts > 1 else rows
+
+
 def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: int = 6) -> DataFrame:
     """Probability that each customer places no order in the month after ``cutoff``.
 
@@ -245,7 +251,7 @@ def churn_risk_scores(star: Star, cutoff: dt.date | None = None, train_months: i
     # The optimiser passes over the training rows many times; store them once.
     train_path = scratch_path(spark, "churn-train")
     train.write.parquet(train_path)
-    train = spark.read.parquet(train_path)
+    train = dealt_out(spark.read.parquet(train_path))
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=500, regParam=0.01)

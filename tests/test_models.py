@@ -134,3 +134,10 @@ def test_distinct_customers_sketch_within_band(spark, sf01):
     for r in sketch:
         e = exact[(r.store_id, r.year, r.month)]
         assert abs(r.distinct_customers - e) <= (1 if e < 20 else 0.05 * e)
+
+
+def test_training_rows_are_dealt_out_by_number(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "customer_id").coalesce(1)
+    sizes = customers.dealt_out(rows, per_task=100).rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and max(sizes) < 250
+    assert customers.dealt_out(rows).rdd.getNumPartitions() == 1
