@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailmart import jobs
 from retailmart.functions import csvline
+from retailmart.operators import load
 
 from . import brute_force_loads as ref
 
@@ -301,3 +302,19 @@ def test_late_file_impact(spark, folder):
         assert (r.files, r.late_files, r.landed_sales, r.late_sales) == (files, late_files, landed_sales, late_sales)
         if landed_sales:
             assert abs(r.late_share - float(late_sales or 0) / float(landed_sales)) < 1e-9
+
+
+def test_order_history_is_numbered_without_sorting_all_orders(spark, monkeypatch):
+    def sort(*_):
+        raise AssertionError("sorted all orders")
+
+    monkeypatch.setattr(load, "consecutive_ids", sort)
+    line = "20240101,{},3,4,1,5.00,0.00,1.00,6.00"
+    # Invented for the test: the first file by name landed last, and one line is broken.
+    lines = [("b.csv", 2, line.format(30), 1), ("b.csv", 70_000, line.format(40), 1), ("a.csv", 2, line.format(10), 9),
+             ("a.csv", 3, "20240101,1", 9), ("a.csv", 4, line.format(20), 9)]
+    made = spark.createDataFrame(lines, "file_name string, line_no int, line string, day int").selectExpr(
+        "file_name", "line_no", "line", "timestamp_seconds(day * 86400) AS landed_at"
+    )
+    rows = load.load_order_history(made).rows.orderBy("order_id").select("order_id", "product_id", "store_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 10, 3), (2, 20, 3), (3, 30, 3), (4, 40, 3)]
