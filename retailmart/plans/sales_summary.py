@@ -21,7 +21,7 @@ from ..functions.dates import DEFAULT_AS_OF, lookback_start
 from ..functions.ids import materialize
 from ..operators import load
 from ..schema import SUM_MONEY, Star
-from ..sources.staged import data_lines, utc_day
+from ..sources.staged import data_lines, landed_between, utc_day
 
 KEYS = ["date_id", "region", "category"]
 SUMS = "date_id int, region string, category string, order_count bigint, amount_count bigint, total_sales decimal(38,2)"
@@ -74,7 +74,8 @@ def update(
     """Take in the order files that landed before ``run_date`` (00:00 UTC) and that no earlier update took.
 
     Of several landings of a file only the latest counts. Repeating an update changes nothing.
-    ``landed`` is the list of landings in ``lines``, where it is at hand.
+    ``landed`` is the list of landings in ``lines``, where it is at hand. An update reads few other
+    lines than its own where they are stored ``by_landing_day``.
     """
     files = _read(spark, folder, "files")
     last = files.agg(F.max("batch")).first()[0]
@@ -86,10 +87,12 @@ def update(
     new = landed.filter(utc_day(F.col("landed_at")) < F.lit(run_date)).join(taken, key, "left_anti")
     latest = new.union(taken).groupBy("file_name").agg(F.max("landed_at").alias("latest"))
     new = materialize(new.join(latest, "file_name").withColumn("counts", F.expr("landed_at = latest")), "new-landings")
-    if new.isEmpty():
+    day = utc_day(F.col("landed_at"))
+    span = new.agg(F.min(day), F.max(day)).first()
+    if span[0] is None:
         return
     counted, new = new.filter("counts").select(key), new.select(key)
-    parsed = load.parse_bursts(data_lines(lines.join(counted, key, "left_semi")))
+    parsed = load.parse_bursts(data_lines(landed_between(lines, *span).join(counted, key, "left_semi")))
     added = _sums(load.accepted(parsed), star, *key)
     # All that a file has added and lost so far comes to what its last landing gave.
     before = _added(files.filter("date_id is not null").join(counted, "file_name", "left_semi"), "file_name").join(counted, "file_name")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from retailmart import jobs
 from retailmart.functions.ids import scratch_path
 from retailmart.operators import analytics, load
-from retailmart.plans import sales_summary
+from retailmart.plans import incremental, sales_summary
 from retailmart.schema import read_star, read_table
+from retailmart.sources.staged import landed_between
 
 
 def _afresh(star, lines):
@@ -66,3 +67,17 @@ def test_corrected_files_and_stopped_updates(spark, sf001, monkeypatch):
     assert sales() == [(1, 70)]
     update(5)
     assert sales() == []
+
+
+def test_an_update_reads_only_the_days_that_landed(spark, sf001, monkeypatch):
+    spans = []
+
+    def record(lines, first, last):
+        spans.append((first, last))
+        return landed_between(lines, first, last)
+
+    monkeypatch.setattr(sales_summary, "landed_between", record)
+    landed = read_table(spark, sf001, "staged_burst_lines").select("file_name", "landed_at").distinct()
+    dates = incremental.run_dates(landed)[:3]
+    jobs.update_sales_summary(spark, sf001, dates)
+    assert spans == [(date - dt.timedelta(days=1),) * 2 for date in dates] and spans
