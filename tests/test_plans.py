@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from retailmart import jobs
+from retailmart.operators import load
+from retailmart.sources.staged import read_staged
 
 # Jobs that write outputs or train models when called; their plans are
 # covered by the library functions they call.
@@ -54,3 +56,9 @@ def test_fact_is_aggregated_before_its_first_shuffle(spark, sf001, name):
     first_exchange = next(i for i, line in enumerate(above) if "Exchange" in line and "Broadcast" not in line)
     partial = next(i for i, line in enumerate(above) if "HashAggregate" in line and "partial_" in line)
     assert partial < first_exchange
+
+
+def test_each_amount_of_an_order_line_is_read_once(spark, sf001):
+    report = load.load_report(load.parse_bursts(load.load_lines(read_staged(spark, sf001, "staged_burst_lines"))))
+    amounts = [f for f in load.BURST_SPEC.fields if f.kind == "money"]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("as decimal(38,18)") == len(amounts)
