@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions import csvline
 from ..functions.ids import materialize
 from ..operators import load
 from ..schema import FACT_COLUMNS
-from ..sources.staged import TEXT_OPTIONS, burst_file_date, data_lines, number_file_lines, source_lines
+from ..sources.staged import TEXT_OPTIONS, burst_file_date, source_lines, store_file_lines, with_line_numbers
 
 BATCH = "batch_id"
 LANDING_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSSX"
@@ -47,7 +48,7 @@ def landed_files(
     max_files_per_trigger: int = 1000,
     landed_at_from: str = "mtime",
 ) -> DataFrame:
-    """Stream of the lines of landed files, for :func:`retailmart.sources.staged.number_file_lines`.
+    """Stream of the lines of landed files, in the columns of :func:`retailmart.sources.staged.source_lines`.
 
     ``landed_at_from="mtime"`` takes the landing time from the file's
     modification time. ``"folder"`` reads it from the name of the folder the
@@ -72,9 +73,9 @@ def landed_files(
     raise ValueError(f"unknown landed_at_from {landed_at_from!r}")
 
 
-def _handed_on(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+def _handed_on(spark: SparkSession, state: str, batch_id: int, schema: str) -> DataFrame | None:
     """What the batch before left; None for the first one."""
-    return spark.read.parquet(f"{state}/batch_id={batch_id - 1}") if batch_id else None
+    return spark.read.schema(schema).parquet(f"{state}/batch_id={batch_id - 1}") if batch_id else None
 
 
 def _hand_on(df: DataFrame, state: str, batch_id: int) -> None:
@@ -91,30 +92,46 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     )
 
 
-def new_files(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Lines of the files of a batch whose name was not taken before; the first landing wins.
+def new_files(files: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Those of a batch's files whose name was not taken before; the first landing wins.
 
+    ``files`` has ``file_name`` and ``landed_at``, and must be stored, as it is read several times.
     Taken names are recorded under ``<state>/taken`` by the day they cover, and only those of
     the batch's own days are read.
     """
-    spark = batch.sparkSession
+    spark = files.sparkSession
     day = F.coalesce(F.date_format(burst_file_date(F.col("file_name")), "yyyyMMdd").cast("int"), F.lit(0))
-    first = materialize(
-        batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).withColumn("day", day), "batch-files"
-    )
-    days = ",".join(str(r["day"]) for r in first.select("day").distinct().collect())
+    first = files.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).withColumn("day", day)
+    days = ",".join(str(r["day"]) for r in files.select(day.alias("day")).distinct().collect())
     try:
-        taken = spark.read.option("basePath", f"{state}/taken").parquet(f"{state}/taken/day={{{days}}}")
+        taken = (
+            spark.read.schema(f"file_name string, day int, {BATCH} long")
+            .option("basePath", f"{state}/taken")
+            .parquet(f"{state}/taken/day={{{days}}}")
+        )
         first = first.join(taken.filter(F.col(BATCH) < batch_id).select("file_name"), "file_name", "left_anti")
     except AnalysisException:  # no file of these days yet
         pass
+    first = materialize(first, "new-files")
     _write_batch(first.select("file_name", "day"), f"{state}/taken", batch_id, "day")
-    return batch.join(first.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
+    return first.select("file_name", "landed_at")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Check every data line of the given files against the burst load's rules."""
-    return load.parse_bursts(data_lines(lines, blank="trim"))
+def new_lines(batch: DataFrame, batch_id: int, state: str) -> tuple[DataFrame, DataFrame]:
+    """The new files of a batch, and their data lines checked against the burst load's rules.
+
+    Lines are checked while their files are read, and stored once. Which files are new, and the
+    numbers of their lines, then follow from one row per file split. As in
+    :func:`retailmart.operators.load.parse_once`, only rejected lines keep their text.
+    """
+    found = batch.withColumn("text", csvline.strip_cr(F.col("line")))
+    checked = load.without_accepted_text(load.parse_bursts(found, keep=batch.columns))
+    stored, splits = store_file_lines(checked)
+    files = new_files(splits, batch_id, state)
+    lines = with_line_numbers(stored, splits.join(files, ["file_name", "landed_at"], "left_semi"))
+    # A blank line has too few fields, so it is among the rejected ones.
+    blank = F.col("reason").isNotNull() & csvline.is_blank(F.col("line"))
+    return files, lines.filter((F.col("line_no") > 1) & ~blank)
 
 
 def _run(
@@ -123,10 +140,7 @@ def _run(
     checkpoint: str,
     until_caught_up: bool = True,
 ):
-    def once(batch: DataFrame, batch_id: int) -> None:
-        handler(number_file_lines(batch), batch_id)
-
-    writer = files.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -156,9 +170,9 @@ def ingest_store_bursts(
     after_fact = load.next_id(fact, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = load.parse_once(parsed_lines(new_files(batch, batch_id, state)))
+        _, parsed = new_lines(batch, batch_id, state)
         good = load.accepted(parsed).select(*load.BURST_COLUMNS, "landed_at")
-        last = _handed_on(spark, f"{state}/next_id", batch_id)
+        last = _handed_on(spark, f"{state}/next_id", batch_id, "next_id long")
         start = max(after_fact, last.first()["next_id"] if last else 0)
         rows = load.number_lines(good, start, "order_id")
         _write_batch(
@@ -189,9 +203,8 @@ def stream_store_day_totals(
     state = f"{checkpoint.rstrip('/')}/_files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(batch, batch_id, state)
-        good = load.accepted(parsed_lines(files))
-        part = good.groupBy("store_id", "date_id").agg(
+        _, parsed = new_lines(batch, batch_id, state)
+        part = load.accepted(parsed).groupBy("store_id", "date_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("line_count"),
             F.sum("total_amount").alias("total_amount"),
         )
@@ -226,11 +239,10 @@ def stream_reject_monitor(
     state = f"{checkpoint.rstrip('/')}/_files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(batch, batch_id, state)
-        report = load.load_report(parsed_lines(files)).drop("too_long")
+        files, parsed = new_lines(batch, batch_id, state)
+        report = load.load_report(parsed).drop("too_long")
         # Files with a header only still get a row of zeros.
-        all_files = files.select("file_name", "landed_at").distinct()
-        out = all_files.join(report, ["file_name", "landed_at"], "left").select(
+        out = files.join(report, ["file_name", "landed_at"], "left").select(
             "file_name",
             "landed_at",
             *[
@@ -264,9 +276,10 @@ def stream_late_files(
     earlier = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(batch, batch_id, state).select("file_name", "landed_at").distinct()
+        landed = materialize(batch.select("file_name", "landed_at").distinct(), "batch-files")
+        files = new_files(landed, batch_id, state)
         files = files.withColumn("file_date", burst_file_date(F.col("file_name"))).filter("file_date is not null")
-        known = _handed_on(spark, f"{state}/newest", batch_id)
+        known = _handed_on(spark, f"{state}/newest", batch_id, "file_date date, landed_at timestamp")
         if known:
             files = files.unionByName(known, allowMissingColumns=True)
         seen = materialize(files.withColumn("newest_seen_date", F.max("file_date").over(earlier)), "seen-files")
