store_sales_since_opening: compare orders with opening dates before summing

Symptom: the query shuffled more than it read, in two steps, because it first summed orders per store and day.
Evidence: over 4.5 million orders and 400 stores (0.08 GB), the sums per store and day shuffled 3.5 million rows and then 1.4 million: 100 MB.
Fix: orders get their store's opening date first and are summed per store within each task. Spark broadcasts the store table only while it is small; a larger one is joined by a shuffle of the orders, which was not measured.
Effect: at 1 GB of input CPU 162 -> 88 s, shuffle 0.82 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 34 MB; at 6 GB of input CPU 601 -> 190 s, shuffle 5.80 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 437 -> 101 MB; with hot keys, at 1 GB of input CPU 162 -> 89 s, shuffle 0.83 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -290,24 +290,25 @@ def daily_store_sales(star: Star) -> DataFrame:
 
 
 def store_sales_since_opening(star: Star) -> DataFrame:
-    """Per store, orders and sales before and since its opening date."""
-    per_day = (
-        star.fact_orders.groupBy("store_id", "date_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s"))
-    )
-    dated = per_day.join(F.broadcast(calendar(star.dim_date).select("date_id", "date")), "date_id")
-    joined = star.dim_store.select("store_id", "store_opening_date").join(
-        dated, "store_id", "left"
-    )
+    """Per store, orders and sales before and since its opening date.
+
+    Orders meet their store's opening date before they are summed, so what is
+    shuffled is one row per store and task, not one per store and day.
+    """
+    stores = star.dim_store.select("store_id", "store_opening_date")
+    orders = dated_orders(star, day_columns=("date",)).join(stores, "store_id")
     before = F.col("store_opening_date").isNotNull() & (
         F.col("date") < F.col("store_opening_date")
     )
     since = F.col("date").isNotNull() & ~before
-    return joined.groupBy("store_id").agg(
-        F.sum(F.when(before, F.col("n")).otherwise(0)).cast("bigint").alias("orders_before"),
-        F.sum(F.when(before, F.col("s"))).cast(SUM_MONEY).alias("sales_before"),
-        F.sum(F.when(since, F.col("n")).otherwise(0)).cast("bigint").alias("orders_since"),
-        F.sum(F.when(since, F.col("s"))).cast(SUM_MONEY).alias("sales_since"),
+    sums = orders.groupBy("store_id").agg(
+        F.count(F.when(before, 1)).alias("orders_before"),
+        F.sum(F.when(before, F.col("total_amount"))).cast(SUM_MONEY).alias("sales_before"),
+        F.count(F.when(since, 1)).alias("orders_since"),
+        F.sum(F.when(since, F.col("total_amount"))).cast(SUM_MONEY).alias("sales_since"),
+    )
+    return stores.select("store_id").distinct().join(sums, "store_id", "left").fillna(
+        0, ["orders_before", "orders_since"]
     )
 
 

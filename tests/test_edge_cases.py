@@ -149,3 +149,28 @@ def test_only_the_stated_stores_count_as_recent(spark):
     )
     moved = {r.store_id for r in repairs.mark_recent_stores(stores).collect() if r.store_opening_date != old}
     assert moved == set(range(91, 101))
+
+
+def test_sales_since_opening_of_odd_stores(spark):
+    orders = [
+        _o(1, 20240109, 1, 1, 1, 1, "1.00", None, None, "1.00"),
+        _o(2, 20240110, 1, 1, 1, 1, "2.00", None, None, "2.00"),
+        _o(3, 20240111, 1, 1, 1, 1, None, None, None, None),
+        _o(4, 20240110, 1, 4, 1, 1, "4.00", None, None, "4.00"),
+        _o(5, 20240110, 1, 5, 1, 1, "5.00", None, None, "5.00"),
+        _o(6, 20240110, 1, None, 1, 1, "6.00", None, None, "6.00"),  # no store
+        _o(7, 20240110, 1, 77, 1, 1, "7.00", None, None, "7.00"),  # unknown store
+        _o(8, None, 1, 1, 1, 1, "8.00", None, None, "8.00"),
+        _o(9, 19990101, 1, 1, 1, 1, "9.00", None, None, "9.00"),  # not in the calendar
+    ]
+    opened = [(1, dt.date(2024, 1, 10)), (2, dt.date(2024, 1, 1)), (4, None), (None, dt.date(2024, 1, 1)),
+              (5, dt.date(2024, 1, 1)), (5, dt.date(2024, 2, 1))]  # store 5 comes twice
+    stores = spark.createDataFrame([(i, None, None, day, *[None] * 5) for i, day in opened], "store_id long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in DIM_STORE.fields[1:]
+    ))
+    got = analytics.store_sales_since_opening(_star(spark, orders).replace(dim_store=stores)).collect()
+    assert {tuple(r) for r in got} == {
+        (1, 1, D("1.00"), 2, D("2.00")), (2, 0, None, 0, None), (4, 0, None, 1, D("4.00")),
+        (None, 0, None, 0, None), (5, 1, D("5.00"), 1, D("5.00")),
+    }
+    assert len(got) == 5

@@ -58,6 +58,12 @@ def test_fact_is_aggregated_before_its_first_shuffle(spark, sf001, name):
     assert partial < first_exchange
 
 
+def test_orders_before_opening_are_not_shuffled_by_day(spark, sf001):
+    plan = jobs.store_sales_since_opening(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("date_id" in line for line in shuffles)
+
+
 def test_each_amount_of_an_order_line_is_read_once(spark, sf001):
     report = load.load_report(load.parse_bursts(load.load_lines(read_staged(spark, sf001, "staged_burst_lines"))))
     amounts = [f for f in load.BURST_SPEC.fields if f.kind == "money"]
