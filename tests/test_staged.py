@@ -318,3 +318,22 @@ def test_order_history_is_numbered_without_sorting_all_orders(spark, monkeypatch
     )
     rows = load.load_order_history(made).rows.orderBy("order_id").select("order_id", "product_id", "store_id").collect()
     assert [tuple(r) for r in rows] == [(1, 10, 3), (2, 20, 3), (3, 30, 3), (4, 40, 3)]
+
+
+def test_order_history_counts_its_lines_once(spark):
+    line = "20240101,{},3,4,1,5.00,0.00,1.00,6.00"
+    # Invented for the test: a.csv landed twice, has a broken line, and a line that comes twice.
+    lines = [("a.csv", 2, line.format(9), 1), ("a.csv", 2, line.format(10), 2), ("a.csv", 3, "20240101,1", 2),
+             ("a.csv", 4, line.format(20), 2), ("a.csv", 4, line.format(20), 2), ("a.csv", 70_000, "x" + line.format(1), 2),
+             ("b.csv", 2, line.format(30), 1), ("b.csv", 3, " ", 1), ("c.csv", 1, "header", 1), (None, 2, line.format(1), 1)]
+    made = spark.createDataFrame(lines, "file_name string, line_no int, line string, day int").selectExpr(
+        "file_name", "line_no", "line", "timestamp_seconds(day * 86400) AS landed_at"
+    )
+    found = load.load_order_history(made, 5)
+    got = found.rows.orderBy("order_id").select("order_id", "product_id").collect()
+    assert [tuple(r) for r in got] == [(5, 10), (6, 20), (7, 20), (8, 30)]
+    report = found.report.drop("landed_at").orderBy("file_name").collect()
+    assert [tuple(r) for r in report] == [("a.csv", 5, 3, 1, 1, 0, 0), ("b.csv", 1, 1, None, None, None, None)]
+    # The checked lines themselves are read once for the orders and not at all for the report.
+    reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [file_name#")
+    assert (reads(found.rows), reads(found.report)) == (1, 0)
