op8_shingle_join: store looked-up shingles with their counts

Symptom: the data shuffled by the near-duplicate join grew faster than the documents.
Evidence: three steps each joined the looked-up shingles with their nodes' counts again. Spark broadcast the counts over 0.1 GB but shuffled all 3.6 million shingles each time over 0.5 GB. The search for groups also summed up the shingles of groups twice.
Fix: that join is done once and stored, and the groups' shingles are summed up once.
Effect: at 0.6 GB of input CPU 1294 -> 987 s, shuffle 2.06 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9235 -> 4622 s, shuffle 29.13 -> 27.88 GB, spill 0.14 -> 0.32 GB, read 34.44 -> 34.44 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 1057 -> 1342 MB; with hot keys, at 0.6 GB of input CPU 928 -> 416 s, shuffle 1.02 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.12 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 724 -> 710 MB.

@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.ids import scratch_path
@@ -275,13 +275,14 @@ class ShingleJoin:
             active().select("node", "doc_id"), "doc_id"
         ).dropDuplicates(["doc_id"]).select("node", "members")
         members = stored(members, "members")
-        postings_of = lambda: postings().join(active().select("node", "count"), "node")
+        # Stored with their counts, as every later step needs both.
+        postings = stored(postings().join(active().select("node", "count"), "node"), "active-postings")
 
         # The node with the fewest shingles of its own is the family's centre.
         own = F.round(1 - F.col("count") / F.col("size"), 3)
-        centre = postings_of().groupBy("token").agg(F.min(F.struct(own.alias("own"), "node")).getField("node").alias("centre"))
+        centre = postings().groupBy("token").agg(F.min(F.struct(own.alias("own"), "node")).getField("node").alias("centre"))
         near = (
-            postings_of().join(centre, "token").where("node <> centre").groupBy("node", "size", "centre").count()
+            postings().join(centre, "token").where("node <> centre").groupBy("node", "size", "centre").count()
             .where(F.col("count") >= enough).groupBy("node").agg(F.max(F.struct("count", "centre"))["centre"].alias("centre"))
         )
         near = stored(near, "near")
@@ -291,7 +292,7 @@ class ShingleJoin:
         joined = stored(connected_components(linked()), "joined")
 
         grouped = stored(self.groups(active(), near(), joined()), "groups")
-        opened = stored(self.open_groups(postings_of(), grouped()), "opened")
+        opened = stored(self.open_groups(postings(), grouped()), "opened")
         further = self.search_groups(opened, grouped, members)
         component = connected_components(linked().union(further))
         return self.label(documents, first, component)
@@ -334,8 +335,9 @@ class ShingleJoin:
             F.min("component").alias("low"), F.max("component").alias("high")
         ).withColumnRenamed("group", "other")
         # Shingles that only one component looks up cannot lead to another.
-        mixed = union.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("token")
-        shared = rows.join(mixed, "token").join(union, "token").where(
+        everywhere = Window.partitionBy("token")
+        mixed = union.select("*", F.min("low").over(everywhere).alias("l"), F.max("high").over(everywhere).alias("h")).where("l < h")
+        shared = rows.join(mixed.drop("l", "h"), "token").where(
             "group <= other and (low <> component or high <> component)"
         )
         return shared.groupBy("node", "size", "other").count().where(

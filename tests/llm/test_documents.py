@@ -260,6 +260,15 @@ def test_shingle_join_matches_all_pairs(docs, rows, size, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_shingle_join_sums_up_groups_once(spark):
+    postings = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (2, 11), (3, 30)], "token long, node long")
+    nodes = [(10, 4, 10, 1), (11, 4, 10, 1), (20, 4, 20, 2), (30, 4, 30, 3)]
+    grouped = spark.createDataFrame(nodes, "node long, size long, component long, group long")
+    opened = shingle_join.ShingleJoin().open_groups(postings, grouped)
+    assert opened._jdf.queryExecution().executedPlan().toString().count("partial_min(component") == 1
+    assert [tuple(r) for r in opened.collect()] == [(10, 2)]
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert mix_sources.mix_report(none).count() == mix_sources.mix(none).count() == 0
